@@ -80,3 +80,36 @@ def max_before(
         .withColumn(name, F.greatest(F.max(value_col).over(earlier_rows), F.col("_carried")))
         .drop("_bucket", "_carried")
     )
+
+
+def previous_row(
+    df: DataFrame,
+    key_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_cols: Sequence[str],
+    bucket: Column,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each ``c`` in ``value_cols``: that value on the row just before,
+    within the key, in ``order_cols`` order (NULL on the key's first row).
+
+    Like ``lag``, but a key is split into buckets (``bucket`` must not decrease
+    along the order).  The last row of every bucket comes from a grouped
+    ``max_by``; a short window over the key's buckets hands it to the next
+    bucket, whose first row takes it.
+    """
+    keys = list(key_cols)
+    order = list(order_cols)
+    vals = list(value_cols)
+    b = df.withColumn("_bucket", bucket)
+    last = b.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.struct(*vals), F.struct(*order)).alias("_last"))
+    w_b = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(w_b).alias("_carried"))
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    out = b.join(carried, [*keys, "_bucket"]).withColumn("_rn", F.row_number().over(w))
+    for c in vals:
+        out = out.withColumn(
+            prefix + c,
+            F.when(F.col("_rn") == 1, F.col("_carried")[c]).otherwise(F.lag(c).over(w)))
+    return out.drop("_bucket", "_carried", "_rn")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagehand.operators import capacity, customers, finance, lineups
+from stagehand.operators import audits, capacity, customers, finance, lineups
 from stagehand.sources.tables import load_tables
 
 
@@ -95,3 +95,80 @@ def seats_remaining(spark: SparkSession, path: str) -> DataFrame:
 
 def sold_out_gigs(spark: SparkSession, path: str) -> DataFrame:
     return capacity.sold_out_gigs(_t(spark, path))
+
+
+# Rule audits
+def audit_columns(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_columns(_t(spark, path))
+
+
+def audit_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_primary_keys(_t(spark, path))
+
+
+def audit_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_foreign_keys(_t(spark, path))
+
+
+def audit_set_length(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_set_length(_t(spark, path))
+
+
+def audit_start_window(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_start_window(_t(spark, path))
+
+
+def audit_first_set(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_first_set(_t(spark, path))
+
+
+def audit_set_overlap(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_set_overlap(_t(spark, path))
+
+
+def audit_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_intervals(_t(spark, path))
+
+
+def audit_same_act_break(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_same_act_break(_t(spark, path))
+
+
+def audit_act_double_booking(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_act_double_booking(_t(spark, path))
+
+
+def audit_act_travel(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_act_travel(_t(spark, path))
+
+
+def audit_venue_turnaround(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_venue_turnaround(_t(spark, path))
+
+
+def audit_min_length(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_min_length(_t(spark, path))
+
+
+def audit_curfew(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_curfew(_t(spark, path))
+
+
+def audit_single_fee(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_single_fee(_t(spark, path))
+
+
+def audit_ticket_cost(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_ticket_cost(_t(spark, path))
+
+
+def audit_capacity(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_capacity(_t(spark, path))
+
+
+def audit_all(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_all(_t(spark, path))
+
+
+def violation_summary(spark: SparkSession, path: str) -> DataFrame:
+    return audits.violation_summary(_t(spark, path))

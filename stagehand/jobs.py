@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.operators import audits, capacity, customers, finance, lineups
-from stagehand.sources.tables import load_tables
+from stagehand.plans import ids, sales
+from stagehand.sources.tables import load_requests, load_tables
 
 
 def _t(spark: SparkSession, path: str):
@@ -172,3 +173,16 @@ def audit_all(spark: SparkSession, path: str) -> DataFrame:
 
 def violation_summary(spark: SparkSession, path: str) -> DataFrame:
     return audits.violation_summary(_t(spark, path))
+
+
+# Purchases and ids
+def dedupe_purchase_requests(spark: SparkSession, path: str) -> DataFrame:
+    return sales.dedupe_purchase_requests(load_requests(spark, path).purchase_request)
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    return ids.assign_gig_ids(_t(spark, path).gig, load_requests(spark, path).gig_proposal)
+
+
+def sell_tickets(spark: SparkSession, path: str) -> DataFrame:
+    return sales.sell_tickets(_t(spark, path), load_requests(spark, path).purchase_request).outcomes

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.operators import audits, capacity, customers, finance, lineups
-from stagehand.plans import ids, sales
+from stagehand.plans import cancellations, ids, sales
 from stagehand.sources.tables import load_requests, load_tables
 
 
@@ -186,3 +186,20 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
 
 def sell_tickets(spark: SparkSession, path: str) -> DataFrame:
     return sales.sell_tickets(_t(spark, path), load_requests(spark, path).purchase_request).outcomes
+
+
+# Cancellations
+def cancellation_precheck(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.cancellation_precheck(_t(spark, path), load_requests(spark, path).cancel_request)
+
+
+def reschedule_lineup(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.reschedule_lineup(_t(spark, path), load_requests(spark, path).cancel_request)
+
+
+def cancel_gigs(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.cancel_gigs(_t(spark, path), load_requests(spark, path).cancel_request).refunds
+
+
+def cancel_acts(spark: SparkSession, path: str) -> DataFrame:
+    return cancellations.cancel_acts(_t(spark, path), load_requests(spark, path).cancel_request).outcomes

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.functions import (
-    band_join, epoch_minutes, is_blank, key_text, max_before, minutes_between, plus_minutes,
+    band_join, epoch_minutes, key_text, max_before, minutes_between, plus_minutes,
     previous_row, set_end,
 )
 from stagehand.model import BASE_SCHEMAS, KEYS, MONEY, NULLABLE, ONE_CHAR, RULES, TEXT_LIMIT, Rules, Tables
@@ -143,7 +143,12 @@ def audit_first_set(t: Tables) -> DataFrame:
 
 
 def _sets(t: Tables) -> DataFrame:
-    return (t.act_gig.select("actid", "gigid", "ontime", "duration").distinct()
+    return sets_of(t.act_gig)
+
+
+def sets_of(act_gig: DataFrame) -> DataFrame:
+    """Distinct sets (actid, gigid, ontime, duration) with their ``endtime``."""
+    return (act_gig.select("actid", "gigid", "ontime", "duration").distinct()
             .withColumn("endtime", set_end()))
 
 
@@ -151,20 +156,24 @@ def _side(df: DataFrame, suffix: str, keep: list[str]) -> DataFrame:
     return df.select(*keep, *[F.col(c).alias(c + suffix) for c in df.columns if c not in keep])
 
 
-def audit_set_overlap(t: Tables) -> DataFrame:
+def overlapping_sets(sets: DataFrame) -> DataFrame:
     """Unordered pairs of sets in one gig whose playing times overlap; touching ends pass.
 
-    A band join on (gigid, hour): the set that starts later (or equal, with the
-    larger actid) must start inside the earlier set.
+    A band join on (gigid, hour): the set that starts later (or at the same
+    time, with the larger actid) must start inside the earlier set.
     """
-    s = _sets(t)
-    a, b = _side(s, "_a", ["gigid"]), _side(s, "_b", ["gigid"])
+    a, b = _side(sets, "_a", ["gigid"]), _side(sets, "_b", ["gigid"])
     pairs = band_join(a, b, ["gigid"], F.col("ontime_a"), F.col("endtime_a"), F.col("ontime_b"),
                       HOUR)
     first = (F.col("ontime_a") < F.col("ontime_b")) | (
         (F.col("ontime_a") == F.col("ontime_b")) & (F.col("actid_a") < F.col("actid_b")))
     overlap = (F.col("ontime_a") < F.col("endtime_b")) & (F.col("ontime_b") < F.col("endtime_a"))
-    return (pairs.where(first & overlap)
+    return pairs.where(first & overlap)
+
+
+def audit_set_overlap(t: Tables) -> DataFrame:
+    """Unordered pairs of sets within one gig whose playing times overlap."""
+    return (overlapping_sets(_sets(t))
             .select("gigid", "actid_a", "ontime_a", "actid_b", "ontime_b"))
 
 

@@ -20,10 +20,9 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.warehouse.dir", f"{work}/warehouse")
+         .config("spark.checkpoint.dir", f"{work}/checkpoints")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{work}/checkpoints")
     yield s
     s.stop()
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.operators import audits, capacity, customers, finance, lineups
-from stagehand.plans import cancellations, ids, sales
-from stagehand.sources.tables import load_requests, load_tables
+from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
+from stagehand.session import new_work_dir
+from stagehand.sources import export
+from stagehand.sources.tables import load_requests, load_tables, table_counts, write_tables
 
 
 def _t(spark: SparkSession, path: str):
@@ -203,3 +205,61 @@ def cancel_gigs(spark: SparkSession, path: str) -> DataFrame:
 
 def cancel_acts(spark: SparkSession, path: str) -> DataFrame:
     return cancellations.cancel_acts(_t(spark, path), load_requests(spark, path).cancel_request).outcomes
+
+
+# Proposals
+def screen_gig_proposals(spark: SparkSession, path: str) -> DataFrame:
+    return proposals.screen_gig_proposals(_t(spark, path), load_requests(spark, path).gig_proposal)
+
+
+def proposal_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return proposals.proposal_conflicts(_t(spark, path), load_requests(spark, path).gig_proposal)
+
+
+def create_gigs(spark: SparkSession, path: str) -> DataFrame:
+    return proposals.create_gigs(_t(spark, path), load_requests(spark, path).gig_proposal).outcomes
+
+
+# Housekeeping
+def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+    """Delete venues without capacity and all that depends on them; write the remaining
+    tables to a fresh folder and return the rows deleted per table."""
+    t = _t(spark, path)
+    result = maintenance.cascade_delete(t, maintenance.venues_without_capacity(t))
+    write_tables(result.tables, new_work_dir(spark, "cascade_delete"))
+    return result.counts
+
+
+def quarantine_bad_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Write clean tables and quarantined rows to a fresh folder; return the quarantined rows."""
+    q = maintenance.quarantine_bad_rows(_t(spark, path))
+    out = new_work_dir(spark, "quarantine")
+    q.rows.write.parquet(f"{out}/quarantined")
+    write_tables(q.clean, f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantined")
+
+
+# Data sets
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Read the six tables with their declared schema, save them to a fresh folder, and
+    count the rows read back from there."""
+    out = new_work_dir(spark, "load_tables")
+    write_tables(_t(spark, path), out)
+    return table_counts(_t(spark, out))
+
+
+def export_report(spark: SparkSession, path: str) -> DataFrame:
+    """Write gig_lineup as ordered text lines to a fresh folder and return the numbered lines."""
+    lines = export.lineup_lines(lineups.gig_lineup(_t(spark, path)))
+    export.write_lines(lines, new_work_dir(spark, "export_report"))
+    return lines
+
+
+# The daily run
+def daily_change_run(spark: SparkSession, path: str) -> DataFrame:
+    """Apply proposals, cancellations and purchases in order and publish the new data set."""
+    work = new_work_dir(spark, "daily_change_run")
+    run = daily.daily_change_run(_t(spark, path), load_requests(spark, path), f"{work}/steps",
+                                 f"{work}/published")
+    run.audit.write.parquet(f"{work}/audit")
+    return run.outcomes

@@ -37,8 +37,9 @@ def _gig_col(table: str) -> Column:
     return F.col(g) if g else F.lit(None).cast("long")
 
 
-def column_violations(table: str, df: DataFrame) -> DataFrame:
-    """(row_key, gigid, column_name, check) for every declared column rule a row breaks."""
+def column_checks(table: str) -> list[Column]:
+    """One expression per declared column rule of ``table``: a struct(column_name, check)
+    when the row breaks it, else NULL."""
     checks: list[Column] = []
 
     def add(cond: Column, column: str, check: str) -> None:
@@ -59,7 +60,12 @@ def column_violations(table: str, df: DataFrame) -> DataFrame:
         add(F.col("capacity") <= 0, "capacity", "capacity")
     if table == "gig":
         add(~F.col("gigstatus").isin("G", "C"), "gigstatus", "status")
-    found = F.explode(F.array_compact(F.array(*checks))).alias("v")
+    return checks
+
+
+def column_violations(table: str, df: DataFrame) -> DataFrame:
+    """(row_key, gigid, column_name, check) for every declared column rule a row breaks."""
+    found = F.explode(F.array_compact(F.array(*column_checks(table)))).alias("v")
     return (df.select(row_key(table).alias("row_key"), _gig_col(table).alias("gigid"), found)
             .select("row_key", "gigid", "v.column_name", "v.check"))
 

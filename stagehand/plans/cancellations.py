@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from stagehand.functions import band_join, is_blank, minutes_between, plus_minutes, set_end
 from stagehand.model import RULES, Rules, Tables
+from stagehand.session import ensure_checkpointing
 from stagehand.operators.audits import (
     DAY, double_bookings, interval_gaps, overlapping_sets, same_act_breaks, sets_of, travel_gaps,
 )
@@ -243,7 +244,7 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
     settled at the end from when their gig was cancelled.
     """
     spark = t.gig.sparkSession
-    spark.sparkContext.getCheckpointDir() or _ensure_checkpoint_dir(spark)
+    ensure_checkpointing(spark)
     sets = sets_of(t.act_gig)
     full_sets = t.act_gig.select("actid", "gigid", "actgigfee", "ontime", "duration").distinct()
     gigs = t.gig.select("gigid", "gigstatus", F.col("gigdatetime").alias("_start"))
@@ -365,8 +366,3 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
     dropped_gigs = decided.where(F.col("outcome") == "act_dropped").select("gigid").distinct()
     lineup_rows = gig_lineup(new.with_(act_gig=new.act_gig.join(dropped_gigs, "gigid", "left_semi")))
     return ActCancellation(new, outcomes, lineup_rows, customers_of(new, gone))
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    from stagehand.session import checkpoint_root
-    checkpoint_root(spark)

@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Intermediate tables and stream state go under it, so they survive the loss
     of an executor.  Raises when the session names no such folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "no shared folder for intermediate data: set spark.checkpoint.dir on the session")
@@ -42,3 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder of the session."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        checkpoint_root(spark)

@@ -13,11 +13,12 @@ from stagehand.operators import audits, capacity, customers, finance, lineups
 from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
 from stagehand.sources import export
-from stagehand.sources.tables import load_requests, load_tables, table_counts, write_tables
+from stagehand.sources import tables as tables_io
+from stagehand.sources.tables import load_requests, table_counts, write_tables
 
 
 def _t(spark: SparkSession, path: str):
-    return load_tables(spark, path)
+    return tables_io.load_tables(spark, path)
 
 
 # Line-ups and spans

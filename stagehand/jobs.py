@@ -13,6 +13,7 @@ from stagehand.operators import audits, capacity, customers, finance, lineups
 from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
 from stagehand.sources import export
+from stagehand import streaming
 from stagehand.sources import tables as tables_io
 from stagehand.sources.tables import load_requests, table_counts, write_tables
 
@@ -191,6 +192,36 @@ def sell_tickets(spark: SparkSession, path: str) -> DataFrame:
     return sales.sell_tickets(_t(spark, path), load_requests(spark, path).purchase_request).outcomes
 
 
+# Purchases as a stream
+def _request_source(path: str) -> str:
+    """A stream source path matching ``purchase_request.parquet`` whether it is one file or a
+    folder of files (a file stream source needs a folder or a glob)."""
+    return f"{path.rstrip('/')}/purchase_request.parque[t]"
+
+
+def _run_sales_stream(spark: SparkSession, path: str) -> str:
+    """Run the sales stream over the stored purchase requests until they are all processed;
+    return the folder holding its state."""
+    work = new_work_dir(spark, "sales_stream")
+    q = streaming.sell_tickets_stream(
+        _t(spark, path), streaming.purchase_stream(spark, _request_source(path)),
+        f"{work}/state", f"{work}/checkpoint")
+    q.awaitTermination()
+    return f"{work}/state"
+
+
+def sell_tickets_stream(spark: SparkSession, path: str) -> DataFrame:
+    return streaming.stream_outcomes(spark, _run_sales_stream(spark, path))
+
+
+def seats_remaining_stream(spark: SparkSession, path: str) -> DataFrame:
+    return streaming.seats_remaining_live(spark, _run_sales_stream(spark, path))
+
+
+def purchase_outcome_counts_stream(spark: SparkSession, path: str) -> DataFrame:
+    return streaming.purchase_outcome_counts_live(spark, _run_sales_stream(spark, path))
+
+
 # Cancellations
 def cancellation_precheck(spark: SparkSession, path: str) -> DataFrame:
     return cancellations.cancellation_precheck(_t(spark, path), load_requests(spark, path).cancel_request)

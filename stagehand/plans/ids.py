@@ -24,8 +24,14 @@ def assign_ids(rows: DataFrame, existing: DataFrame, id_col: str, new_col: str,
     key and adds running offsets, so no single task sees all rows.  The base is
     one aggregated row, broadcast.
     """
+    return assign_ids_from(rows, next_id_base(existing, id_col, floor), new_col, order_col)
+
+
+def assign_ids_from(rows: DataFrame, base: DataFrame, new_col: str,
+                    order_col: str = "request_id") -> DataFrame:
+    """Like ``assign_ids`` with the base given as a one-row DataFrame with column ``_base``."""
     ranked = ordinal(rows, order_col, (), "_k")
-    return (ranked.crossJoin(F.broadcast(next_id_base(existing, id_col, floor)))
+    return (ranked.crossJoin(F.broadcast(base.select("_base")))
             .withColumn(new_col, F.col("_base") + F.col("_k"))
             .drop("_base", "_k"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagehand.functions import is_bad_text, ordinal
 from stagehand.model import Tables
 from stagehand.operators.capacity import tickets_per_gig
-from stagehand.plans.ids import assign_ids
+from stagehand.plans.ids import assign_ids_from, next_id_base
 
 OUTCOMES = ("bad_input", "unknown_gig", "cancelled_gig", "unknown_tier", "sold_out", "accepted")
 
@@ -40,20 +40,26 @@ def gig_seats(t: Tables) -> DataFrame:
     )
 
 
-def sell_tickets(t: Tables, requests: DataFrame) -> SaleResult:
-    """Judge each purchase request in request_id order and sell seats at list price.
+def tier_prices(gig_ticket: DataFrame) -> DataFrame:
+    """(gigid, pricetype, price): one row per tier; repeated identical tier rows count once."""
+    return gig_ticket.groupBy("gigid", "pricetype").agg(F.min("price").alias("price"))
+
 
-    The first failing check names the outcome: bad_input, unknown_gig,
-    cancelled_gig, unknown_tier, sold_out; else accepted.  Seats go to the
-    earliest requests that pass the other checks.  That position is counted
-    per gig with ``ordinal``, which splits a gig's requests into id ranges, so
-    one stadium gig drawing a large share of all requests is still spread over
-    many tasks.  Accepted requests get new ticket ids above max(10000, the
-    largest id in use), ascending in request order.
+def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
+                    id_base: DataFrame) -> DataFrame:
+    """Outcome, cost and new ticket id of each (already de-duplicated) purchase request.
+
+    ``seats`` is (gigid, gigstatus, seats) with the seats still free, ``tiers``
+    is ``tier_prices`` and ``id_base`` one row ``_base`` above which new ticket
+    ids start.  The first failing check names the outcome: bad_input,
+    unknown_gig, cancelled_gig, unknown_tier, sold_out; else accepted.  Seats go
+    to the earliest requests that pass the other checks.  That position is
+    counted per gig with ``ordinal``, which splits a gig's requests into id
+    ranges, so one stadium gig drawing a large share of all requests is still
+    spread over many tasks.  Returns the request columns plus outcome, cost and
+    ticketid.
     """
-    reqs = dedupe_purchase_requests(requests)
-    tiers = t.gig_ticket.groupBy("gigid", "pricetype").agg(F.min("price").alias("price"))
-    j = (reqs.join(gig_seats(t), "gigid", "left")
+    j = (requests.join(seats, "gigid", "left")
          .join(tiers.withColumn("_tier", F.lit(True)), ["gigid", "pricetype"], "left"))
     bad = (is_bad_text("customername") | is_bad_text("customeremail")
            | F.col("pricetype").isNull() | (F.length("pricetype") != 1))
@@ -67,16 +73,29 @@ def sell_tickets(t: Tables, requests: DataFrame) -> SaleResult:
     decided = candidates.withColumn(
         "outcome", F.when(F.col("_pos") <= F.col("seats"), F.lit("accepted"))
         .otherwise(F.lit("sold_out")))
-    accepted = assign_ids(decided.where(F.col("outcome") == "accepted"), t.ticket,
-                          "ticketid", "ticketid")
+    accepted = assign_ids_from(decided.where(F.col("outcome") == "accepted"), id_base, "ticketid")
     cols = ["request_id", "gigid", "customername", "customeremail", "pricetype"]
     sold = accepted.select(*cols, "outcome", F.col("price").alias("cost"), "ticketid")
     others = (rejected.select(*cols, "outcome")
               .unionByName(decided.where(F.col("outcome") == "sold_out").select(*cols, "outcome"))
               .withColumn("cost", F.lit(None).cast("long"))
               .withColumn("ticketid", F.lit(None).cast("long")))
-    full = sold.unionByName(others)
-    outcomes = full.select("request_id", "gigid", "outcome", "cost", "ticketid")
-    new_tickets = sold.select("ticketid", "gigid", "customername", "customeremail",
-                              "pricetype", "cost")
+    return sold.unionByName(others)
+
+
+TICKET_COLUMNS = ("ticketid", "gigid", "customername", "customeremail", "pricetype", "cost")
+OUTCOME_COLUMNS = ("request_id", "gigid", "outcome", "cost", "ticketid")
+
+
+def sell_tickets(t: Tables, requests: DataFrame) -> SaleResult:
+    """Judge each purchase request in request_id order and sell seats at list price.
+
+    Repeated deliveries of a request count once.  Accepted requests get new
+    ticket ids above max(10000, the largest id in use), ascending in request
+    order, and are charged the tier's list price.
+    """
+    full = judge_purchases(dedupe_purchase_requests(requests), gig_seats(t),
+                           tier_prices(t.gig_ticket), next_id_base(t.ticket, "ticketid"))
+    outcomes = full.select(*OUTCOME_COLUMNS)
+    new_tickets = full.where(F.col("outcome") == "accepted").select(*TICKET_COLUMNS)
     return SaleResult(t.with_(ticket=t.ticket.unionByName(new_tickets)), outcomes, new_tickets)

@@ -13,6 +13,9 @@ _PACKAGES = ("stagehand.operators", "stagehand.plans")
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL text for job ``name``, or None when it has none."""
+    from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
+    if name in STREAM_REFERENCE_SQL:
+        return STREAM_REFERENCE_SQL[name]
     for pkg in _PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
         if f.is_file():
@@ -27,4 +30,6 @@ def all_reference_sql() -> dict[str, str]:
         for f in resources.files(pkg).iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[:-4]] = f.read_text()
+    from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
+    out.update(STREAM_REFERENCE_SQL)
     return out

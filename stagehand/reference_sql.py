@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("stagehand.operators", "stagehand.plans")
+_PACKAGES = ("stagehand.operators", "stagehand.plans", "stagehand.sources")
 
 
 def reference_sql(name: str) -> str | None:

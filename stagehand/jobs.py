@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagehand.operators import audits, capacity, customers, finance, lineups
 from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
-from stagehand.sources import export
+from stagehand.sources import export, generate
 from stagehand import streaming
 from stagehand.sources import tables as tables_io
 from stagehand.sources.tables import load_requests, table_counts, write_tables
@@ -287,6 +287,18 @@ def export_report(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
+def generate_dataset(spark: SparkSession, path: str, seed: int = 42) -> DataFrame:
+    """Generate as many gigs as the stored data set holds, booked at its venues with its acts,
+    write them to a fresh folder and count the rows written per table."""
+    t = _t(spark, path)
+    acts, venues = t.act.dropDuplicates(["actid"]), t.venue.dropDuplicates(["venueid"])
+    ds = generate.generate_dataset(spark, t.gig.count(), seed, acts, venues,
+                                   n_acts=acts.count(), n_venues=venues.count())
+    out = new_work_dir(spark, "generated")
+    write_tables(ds, out)
+    return table_counts(_t(spark, out))
+
+
 # The daily run
 def daily_change_run(spark: SparkSession, path: str) -> DataFrame:
     """Apply proposals, cancellations and purchases in order and publish the new data set."""

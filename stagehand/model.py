@@ -91,6 +91,15 @@ class Tables:
     gig_ticket: DataFrame
     ticket: DataFrame
 
+    def __post_init__(self) -> None:
+        # Joins move their keys to the front; keep every table in declared column order
+        # (a projection only) so tables compare and union by position as well as by name.
+        for name, schema in BASE_SCHEMAS.items():
+            df = getattr(self, name)
+            declared = schema.fieldNames()
+            if df.columns != declared and sorted(df.columns) == sorted(declared):
+                object.__setattr__(self, name, df.select(*declared))
+
     def items(self):
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 

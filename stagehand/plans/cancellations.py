@@ -354,7 +354,8 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
             .select("request_id", "gigid", F.lit("rejected").alias("outcome"),
                     F.when(F.col("by_request") < F.col("request_id"), F.lit("cancelled_gig"))
                     .otherwise(F.col("_late_reason")).alias("reason")))
-    decided = reduce(DataFrame.unionByName, judged_parts)
+    decided = (reduce(DataFrame.unionByName, judged_parts) if judged_parts else spark.createDataFrame(
+        [], "request_id bigint, gigid bigint, outcome string, reason string"))
     outcomes = reduce(DataFrame.unionByName, [fixed, late, decided])
 
     lineups = latest_lineups().drop("_round")

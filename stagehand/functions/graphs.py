@@ -1,0 +1,39 @@
+"""Connected components of a graph held as an edge DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stagehand.session import ensure_checkpointing
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
+                         max_iterations: int = 1000) -> DataFrame:
+    """(node, component) for every node on an edge; component is the smallest node id
+    connected to it (edges are undirected).
+
+    Each iteration lowers every node's label to the smallest label among its
+    neighbours: one join and one grouped minimum, so no node's neighbourhood is
+    ever gathered in one place.  It stops when no label changes, after as many
+    iterations as the longest shortest path in a component.  Labels are cut from
+    the lineage with ``checkpoint()`` each iteration.
+    """
+    ensure_checkpointing(edges.sparkSession)
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = both.where(F.col("a") != F.col("b")).checkpoint()
+    labels = (both.groupBy(F.col("a").alias("node"))
+              .agg(F.least(F.min("b"), F.col("node")).alias("component"))).checkpoint()
+    for _ in range(max_iterations):
+        offered = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
+                   .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("_offer")))
+        moved = (labels.join(offered, "node", "left")
+                 .select("node", F.least("component", F.coalesce("_offer", "component"))
+                         .alias("component"),
+                         (F.col("_offer") < F.col("component")).alias("_moved"))
+                 .checkpoint())
+        labels = moved.select("node", "component")
+        if moved.where(F.col("_moved")).isEmpty():
+            return labels
+    raise RuntimeError("connected_components did not converge within max_iterations")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.functions import band_join, is_bad_text, minutes_between, plus_minutes, set_end
+from stagehand.functions.graphs import connected_components
 from stagehand.model import RULES, Rules, Tables
 from stagehand.operators.audits import (
     DAY, curfew_of, interval_gaps, overlapping_sets, same_act_breaks,
@@ -192,9 +193,11 @@ def create_gigs(t: Tables, proposals: DataFrame, rules: Rules = RULES) -> GigCre
     ('clash_stored'), or clashes with an accepted proposal of smaller
     request_id ('clash_batch').  Screened proposals start at 09:00 or later
     and end by 01:00, so with the 180- and 60-minute margins they can only
-    clash with proposals of the same start date.  Per date, the proposals that
-    clash with others are folded in request order with ``aggregate``: each is
-    kept when none of its earlier neighbours was kept.
+    clash with proposals of the same start date.  Clashes between candidates
+    form a graph; within each connected component the proposals are folded in
+    request order with ``aggregate``: each is kept when none of its earlier
+    neighbours was kept.  A component is a chain of actual clashes, so even a
+    date holding a large share of all proposals is split by venue and act.
     """
     ensure_checkpointing(proposals.sparkSession)
     p = distinct_proposals(proposals)
@@ -202,22 +205,23 @@ def create_gigs(t: Tables, proposals: DataFrame, rules: Rules = RULES) -> GigCre
     screened = _screened(p, screen)
     stored = _conflicts_with_stored(t, screened, rules).select("request_id").distinct().checkpoint()
     cands = screened.join(stored, "request_id", "left_anti")
-    edges = _batch_edges(cands, rules)
+    edges = _batch_edges(cands, rules).checkpoint()
     earlier = edges.groupBy(F.col("second").alias("request_id")).agg(
         F.collect_list("first").alias("earlier"))
-    linked = (edges.select(F.col("first").alias("request_id"))
-              .unionByName(edges.select(F.col("second").alias("request_id"))).distinct())
-    nodes = (cands.join(linked, "request_id", "left_semi")
-             .join(earlier, "request_id", "left")
-             .select(F.to_date("start").alias("_day"), "request_id",
+    # Proposals in different connected components of the clash graph never
+    # affect each other, so each component is folded on its own.
+    component = connected_components(edges, "first", "second").withColumnRenamed(
+        "node", "request_id")
+    nodes = (component.join(earlier, "request_id", "left")
+             .select("component", "request_id",
                      F.coalesce("earlier", F.array().cast("array<bigint>")).alias("earlier")))
-    folded = (nodes.groupBy("_day")
+    folded = (nodes.groupBy("component")
               .agg(F.sort_array(F.collect_list(F.struct("request_id", "earlier"))).alias("items"))
               .select(F.explode(F.aggregate(
                   "items", F.array().cast("array<bigint>"),
                   lambda acc, x: F.when(F.arrays_overlap(acc, x["earlier"]), acc)
                   .otherwise(F.array_append(acc, x["request_id"])))).alias("request_id")))
-    batch_ok = (cands.join(linked, "request_id", "left_anti").select("request_id")
+    batch_ok = (cands.join(component, "request_id", "left_anti").select("request_id")
                 .unionByName(folded))
     accepted = assign_ids(cands.join(batch_ok, "request_id", "left_semi")
                           .select("request_id", "venueid"), t.gig, "gigid", "gigid")

@@ -1,0 +1,38 @@
+"""Connected components by label propagation equal those found by a plain Python search."""
+
+import random
+
+from stagehand.functions.graphs import connected_components
+
+
+def _python_components(edges):
+    adj = {}
+    for a, b in edges:
+        adj.setdefault(a, set()).add(b)
+        adj.setdefault(b, set()).add(a)
+    out = {}
+    for start in sorted(adj):
+        if start in out:
+            continue
+        stack, seen = [start], {start}
+        while stack:
+            n = stack.pop()
+            for m in adj[n]:
+                if m not in seen:
+                    seen.add(m)
+                    stack.append(m)
+        for n in seen:
+            out[n] = min(seen)
+    return out
+
+
+def test_components_match_search(spark):
+    rnd = random.Random(5)
+    # A long chain, a star, a cycle, self loops and random sparse edges.
+    edges = [(i, i + 1) for i in range(100, 130)] + [(200, j) for j in range(201, 210)]
+    edges += [(300, 301), (301, 302), (302, 300), (400, 400), (401, 402)]
+    edges += [(rnd.randrange(500, 600), rnd.randrange(500, 600)) for _ in range(60)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    want = {n: c for n, c in _python_components(edges).items() if n != 400}
+    assert got == want

@@ -171,8 +171,10 @@ def overlapping_sets(sets: DataFrame) -> DataFrame:
     a, b = _side(sets, "_a", ["gigid"]), _side(sets, "_b", ["gigid"])
     pairs = band_join(a, b, ["gigid"], F.col("ontime_a"), F.col("endtime_a"), F.col("ontime_b"),
                       HOUR)
-    first = (F.col("ontime_a") < F.col("ontime_b")) | (
-        (F.col("ontime_a") == F.col("ontime_b")) & (F.col("actid_a") < F.col("actid_b")))
+    same_start = F.col("ontime_a") == F.col("ontime_b")
+    first = (F.col("ontime_a") < F.col("ontime_b")) | (same_start & (
+        (F.col("actid_a") < F.col("actid_b"))
+        | ((F.col("actid_a") == F.col("actid_b")) & (F.col("duration_a") < F.col("duration_b")))))
     overlap = (F.col("ontime_a") < F.col("endtime_b")) & (F.col("ontime_b") < F.col("endtime_a"))
     return pairs.where(first & overlap)
 
@@ -189,8 +191,8 @@ def _hour_bucket(ts: str) -> Column:
 
 def interval_gaps(sets: DataFrame) -> DataFrame:
     """Sets with ``gap_minutes``: start minus the latest end of all earlier sets of the gig
-    (by ontime, actid); NULL for a gig's first set."""
-    ordered = max_before(sets, ["gigid"], ["ontime", "actid"], "endtime",
+    (by ontime, actid, duration); NULL for a gig's first set."""
+    ordered = max_before(sets, ["gigid"], ["ontime", "actid", "duration"], "endtime",
                          _hour_bucket("ontime"), "prev_end")
     return ordered.withColumn("gap_minutes", minutes_between("prev_end", "ontime"))
 
@@ -205,7 +207,7 @@ def audit_intervals(t: Tables, rules: Rules = RULES) -> DataFrame:
 
 def same_act_breaks(sets: DataFrame) -> DataFrame:
     """Sets whose immediate predecessor in the gig is the same act, ending exactly at its start."""
-    prev = previous_row(sets, ["gigid"], ["ontime", "actid"], ["actid", "endtime"],
+    prev = previous_row(sets, ["gigid"], ["ontime", "actid", "duration"], ["actid", "endtime"],
                         _hour_bucket("ontime"))
     return prev.where((F.col("prev_actid") == F.col("actid"))
                       & (F.col("prev_endtime") == F.col("ontime")))

@@ -13,9 +13,9 @@ _PACKAGES = ("stagehand.operators", "stagehand.plans", "stagehand.sources")
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL text for job ``name``, or None when it has none."""
-    from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
-    if name in STREAM_REFERENCE_SQL:
-        return STREAM_REFERENCE_SQL[name]
+    composed = _composed()
+    if name in composed:
+        return composed[name]
     for pkg in _PACKAGES:
         f = resources.files(pkg) / f"{name}.sql"
         if f.is_file():
@@ -30,6 +30,12 @@ def all_reference_sql() -> dict[str, str]:
         for f in resources.files(pkg).iterdir():
             if f.name.endswith(".sql"):
                 out[f.name[:-4]] = f.read_text()
-    from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
-    out.update(STREAM_REFERENCE_SQL)
+    out.update(_composed())
     return out
+
+
+def _composed() -> dict[str, str]:
+    """Statements built from other jobs' SQL, kept as constants beside their jobs."""
+    from stagehand.plans.proposal_sql import PROPOSAL_REFERENCE_SQL
+    from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
+    return {**PROPOSAL_REFERENCE_SQL, **STREAM_REFERENCE_SQL}

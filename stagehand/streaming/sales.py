@@ -8,8 +8,8 @@ exactly its own output and nothing is sold or counted twice:
 
 ``base/``      seats per gig, tier prices and the id base, computed once
 ``outcomes/``  one row per request (``batch_id=N`` sub-folders)
-``sold/``      tickets sold per gig in the batch
-``counts/``    requests and money per (gig, outcome) in the batch
+``counts/``    requests and money per (gig, outcome) in the batch; the accepted
+               count is the batch's seats sold per gig
 ``alerts/``    gigs whose last seat went in the batch
 ``batches/``   one row per batch: request id range, accepted count, largest ticket id
 
@@ -85,9 +85,6 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Judge one micro-batch of purchase requests against the state of earlier batches."""
     spark = batch.sparkSession
     reqs = dedupe_purchase_requests(batch.select(*PURCHASE_REQUEST.fieldNames()))
-    lo = reqs.agg(F.min("request_id")).first()[0]
-    if lo is None:
-        return
     seats = spark.read.parquet(f"{out}/base/seats")
     tiers = spark.read.parquet(f"{out}/base/tiers")
     id_base = spark.read.parquet(f"{out}/base/id")
@@ -95,15 +92,14 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     if batches is not None:
         # Only earlier batches whose id range reaches this batch's smallest id
         # can hold the same request ids; the rest are pruned by folder.
+        lo = reqs.agg(F.min("request_id")).first()[0]
         overlapping = [r.batch_id for r in batches.where(F.col("max_request_id") >= lo)
-                       .select("batch_id").collect()]
+                       .select("batch_id").collect()] if lo is not None else []
         if overlapping:
             done = (spark.read.parquet(f"{out}/outcomes")
                     .where(F.col("batch_id").isin(overlapping)).select("request_id"))
             reqs = reqs.join(done, "request_id", "left_anti")
-        sold_before = (_earlier(spark, out, "sold", batch_id)
-                       .groupBy("gigid").agg(F.sum("sold").alias("_streamed")))
-        seats = (seats.join(sold_before, "gigid", "left")
+        seats = (seats.join(_sold(_earlier(spark, out, "counts", batch_id)), "gigid", "left")
                  .withColumn("sold", F.col("sold") + F.coalesce("_streamed", F.lit(0)))
                  .drop("_streamed"))
         top = batches.agg(F.max("max_ticketid").alias("_top"))
@@ -117,21 +113,18 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     judged.write.mode("overwrite").parquet(f"{out}/outcomes/{part}")
 
     done_now = spark.read.parquet(f"{out}/outcomes/{part}")
-    accepted = done_now.where(F.col("outcome") == "accepted")
-    sold_now = accepted.groupBy("gigid").agg(F.count(F.lit(1)).alias("sold"))
-    sold_now.write.mode("overwrite").parquet(f"{out}/sold/{part}")
     (done_now.groupBy("gigid", "outcome")
      .agg(F.count(F.lit(1)).alias("requests"),
           F.coalesce(F.sum(F.when(F.col("outcome") == "accepted", F.col("cost"))), F.lit(0))
           .cast("long").alias("amount"))
      .write.mode("overwrite").parquet(f"{out}/counts/{part}"))
     before = seats.select("gigid", "capacity", "sold").where(F.col("gigstatus") == "G")
-    (spark.read.parquet(f"{out}/sold/{part}").withColumnRenamed("sold", "_new")
+    (_sold(spark.read.parquet(f"{out}/counts/{part}"))
      .join(before, "gigid")
      .where((F.col("sold") < F.col("capacity"))
-            & (F.col("sold") + F.col("_new") >= F.col("capacity")))
-     .select("gigid", "capacity", (F.col("sold") + F.col("_new")).alias("sold"),
-             (F.col("capacity") - F.col("sold") - F.col("_new")).alias("seats_left"))
+            & (F.col("sold") + F.col("_streamed") >= F.col("capacity")))
+     .select("gigid", "capacity", (F.col("sold") + F.col("_streamed")).alias("sold"),
+             (F.col("capacity") - F.col("sold") - F.col("_streamed")).alias("seats_left"))
      .write.mode("overwrite").parquet(f"{out}/alerts/{part}"))
     (done_now.agg(F.min("request_id").alias("min_request_id"),
                   F.max("request_id").alias("max_request_id"),
@@ -141,6 +134,12 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
      .write.mode("overwrite").parquet(f"{out}/batches/{part}"))
 
 
+def _sold(counts: DataFrame) -> DataFrame:
+    """(gigid, _streamed): tickets sold per gig in the given per-batch counts."""
+    return (counts.where(F.col("outcome") == "accepted")
+            .groupBy("gigid").agg(F.sum("requests").alias("_streamed")))
+
+
 def sell_tickets_stream(t: Tables, requests: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Start selling tickets for the streaming DataFrame ``requests``.
@@ -182,8 +181,9 @@ def stream_tickets(spark: SparkSession, out: str) -> DataFrame:
 def seats_remaining_live(spark: SparkSession, out: str) -> DataFrame:
     """(gigid, capacity, sold, seats_left) for going-ahead gigs at known venues: stored
     tickets plus those the stream has sold so far."""
-    sold = (_read_state(spark, out, "sold", "gigid bigint, sold bigint, batch_id int")
-            .groupBy("gigid").agg(F.sum("sold").alias("_streamed")))
+    sold = _sold(_read_state(spark, out, "counts",
+                             "gigid bigint, outcome string, requests bigint, amount bigint, "
+                             "batch_id int"))
     return (spark.read.parquet(f"{out}/base/seats")
             .where((F.col("gigstatus") == "G") & F.col("capacity").isNotNull())
             .join(sold, "gigid", "left")

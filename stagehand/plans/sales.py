@@ -11,6 +11,7 @@ from stagehand.functions import is_bad_text, ordinal
 from stagehand.model import Tables
 from stagehand.operators.capacity import tickets_per_gig
 from stagehand.plans.ids import assign_ids_from, next_id_base
+from stagehand.session import ensure_checkpointing
 
 OUTCOMES = ("bad_input", "unknown_gig", "cancelled_gig", "unknown_tier", "sold_out", "accepted")
 
@@ -58,7 +59,13 @@ def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
     ranges, so one stadium gig drawing a large share of all requests is still
     spread over many tasks.  Returns the request columns plus outcome, cost and
     ticketid.
+
+    The judged requests and the seat decisions are each read by several
+    branches (counts per id range, the join back, the two outcome kinds), so
+    both are materialised with ``checkpoint()``: the request table is then
+    scanned and de-duplicated once, not once per branch.
     """
+    ensure_checkpointing(requests.sparkSession)
     j = (requests.join(seats, "gigid", "left")
          .join(tiers.withColumn("_tier", F.lit(True)), ["gigid", "pricetype"], "left"))
     bad = (is_bad_text("customername") | is_bad_text("customeremail")
@@ -67,12 +74,14 @@ def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
              .when(F.col("gigid").isNull() | F.col("gigstatus").isNull(), F.lit("unknown_gig"))
              .when(F.col("gigstatus") != "G", F.lit("cancelled_gig"))
              .when(F.col("_tier").isNull(), F.lit("unknown_tier")))
-    judged = j.withColumn("_early", early)
+    judged = j.withColumn("_early", early).select(
+        "request_id", "gigid", "customername", "customeremail", "pricetype", "seats", "price",
+        "_early").checkpoint()
     rejected = judged.where(F.col("_early").isNotNull()).withColumn("outcome", F.col("_early"))
     candidates = ordinal(judged.where(F.col("_early").isNull()), "request_id", ["gigid"], "_pos")
     decided = candidates.withColumn(
         "outcome", F.when(F.col("_pos") <= F.col("seats"), F.lit("accepted"))
-        .otherwise(F.lit("sold_out")))
+        .otherwise(F.lit("sold_out"))).checkpoint()
     accepted = assign_ids_from(decided.where(F.col("outcome") == "accepted"), id_base, "ticketid")
     cols = ["request_id", "gigid", "customername", "customeremail", "pricetype"]
     sold = accepted.select(*cols, "outcome", F.col("price").alias("cost"), "ticketid")

@@ -12,8 +12,14 @@ exactly its own output and nothing is sold or counted twice:
                count is the batch's seats sold per gig
 ``alerts/``    gigs whose last seat went in the batch
 ``batches/``   one row per batch: request id range, accepted count, largest ticket id
-
-A batch reads only the sub-folders of earlier batches (``batch_id < N``).
+``rollup/``    every ``rollup_every`` batches, the counts and batch rows of all
+               batches so far in one place
+
+A batch reads only state of earlier batches (``batch_id < N``): the latest
+roll-up and the few batch folders after it, named explicitly, so the work per
+batch does not grow with the number of batches the stream has run.  Spark
+numbers micro-batches 0, 1, 2, ... without gaps, and every batch writes its
+folders, which is what lets a batch name them.
 Seats sold in earlier batches count against capacity; repeated deliveries of
 a request id, in the same or a later batch, keep their first outcome.
 Requests are taken in ``request_id`` order within a batch and batches arrive
@@ -74,32 +80,60 @@ def _prepare_base(t: Tables, out: str) -> None:
         next_id_base(t.ticket, "ticketid").write.mode("overwrite").parquet(id_path)
 
 
-def _earlier(spark: SparkSession, out: str, name: str, batch_id: int) -> DataFrame | None:
-    path = f"{out}/{name}"
-    if not _exists(spark, path):
+def _parts(spark: SparkSession, out: str, name: str, ids: range) -> DataFrame | None:
+    """The per-batch folders of ``name`` for the given batch ids, read without listing."""
+    if not ids:
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return (spark.read.option("basePath", f"{out}/{name}")
+            .parquet(*[f"{out}/{name}/batch_id={b}" for b in ids]))
+
+
+_COUNT_COLUMNS = ("gigid", "outcome", "requests", "amount")
+_BATCH_COLUMNS = ("batch_id", "min_request_id", "max_request_id", "requests", "accepted",
+                  "max_ticketid")
+
+
+def _state(spark: SparkSession, out: str, rollup: int | None, upto: int
+           ) -> tuple[DataFrame | None, DataFrame | None]:
+    """(batch rows, counts) of every batch before ``upto``: the roll-up written after batch
+    ``rollup`` (if any) plus the per-batch folders after it."""
+    first = 0 if rollup is None else rollup + 1
+    batches = _parts(spark, out, "batches", range(first, upto))
+    counts = _parts(spark, out, "counts", range(first, upto))
+    batches = batches.select(F.col("batch_id").cast("int"), *_BATCH_COLUMNS[1:]) \
+        if batches is not None else None
+    counts = counts.select(*_COUNT_COLUMNS) if counts is not None else None
+    if rollup is not None:
+        rb = spark.read.parquet(f"{out}/rollup/batch_id={rollup}/batches")
+        rc = spark.read.parquet(f"{out}/rollup/batch_id={rollup}/counts")
+        batches = rb if batches is None else rb.unionByName(batches)
+        counts = rc if counts is None else rc.unionByName(counts)
+    return batches, counts
+
+
+def _last_rollup_before(batch_id: int, every: int) -> int | None:
+    r = (batch_id // every) * every - 1
+    return r if r >= 0 else None
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: str, rollup_every: int = 64) -> None:
     """Judge one micro-batch of purchase requests against the state of earlier batches."""
     spark = batch.sparkSession
     reqs = dedupe_purchase_requests(batch.select(*PURCHASE_REQUEST.fieldNames()))
     seats = spark.read.parquet(f"{out}/base/seats")
     tiers = spark.read.parquet(f"{out}/base/tiers")
     id_base = spark.read.parquet(f"{out}/base/id")
-    batches = _earlier(spark, out, "batches", batch_id)
+    batches, counts = _state(spark, out, _last_rollup_before(batch_id, rollup_every), batch_id)
     if batches is not None:
         # Only earlier batches whose id range reaches this batch's smallest id
-        # can hold the same request ids; the rest are pruned by folder.
+        # can hold the same request ids; only their outcome folders are read.
         lo = reqs.agg(F.min("request_id")).first()[0]
         overlapping = [r.batch_id for r in batches.where(F.col("max_request_id") >= lo)
                        .select("batch_id").collect()] if lo is not None else []
         if overlapping:
-            done = (spark.read.parquet(f"{out}/outcomes")
-                    .where(F.col("batch_id").isin(overlapping)).select("request_id"))
-            reqs = reqs.join(done, "request_id", "left_anti")
-        seats = (seats.join(_sold(_earlier(spark, out, "counts", batch_id)), "gigid", "left")
+            done = spark.read.parquet(*[f"{out}/outcomes/batch_id={b}" for b in overlapping])
+            reqs = reqs.join(done.select("request_id"), "request_id", "left_anti")
+        seats = (seats.join(_sold(counts), "gigid", "left")
                  .withColumn("sold", F.col("sold") + F.coalesce("_streamed", F.lit(0)))
                  .drop("_streamed"))
         top = batches.agg(F.max("max_ticketid").alias("_top"))
@@ -132,6 +166,15 @@ def process_batch(batch: DataFrame, batch_id: int, out: str) -> None:
                   F.count(F.col("ticketid")).alias("accepted"),
                   F.max("ticketid").alias("max_ticketid"))
      .write.mode("overwrite").parquet(f"{out}/batches/{part}"))
+    if (batch_id + 1) % rollup_every == 0:
+        previous = batch_id - rollup_every
+        all_batches, all_counts = _state(spark, out, previous if previous >= 0 else None,
+                                         batch_id + 1)
+        (all_counts.groupBy("gigid", "outcome")
+         .agg(F.sum("requests").cast("long").alias("requests"),
+              F.sum("amount").cast("long").alias("amount"))
+         .write.mode("overwrite").parquet(f"{out}/rollup/{part}/counts"))
+        all_batches.write.mode("overwrite").parquet(f"{out}/rollup/{part}/batches")
 
 
 def _sold(counts: DataFrame) -> DataFrame:
@@ -141,7 +184,7 @@ def _sold(counts: DataFrame) -> DataFrame:
 
 
 def sell_tickets_stream(t: Tables, requests: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, rollup_every: int = 64) -> StreamingQuery:
     """Start selling tickets for the streaming DataFrame ``requests``.
 
     ``out`` receives the state folders described above and ``checkpoint`` the
@@ -152,7 +195,7 @@ def sell_tickets_stream(t: Tables, requests: DataFrame, out: str, checkpoint: st
     """
     _prepare_base(t, out)
     return (requests.writeStream
-            .foreachBatch(lambda df, bid: process_batch(df, bid, out))
+            .foreachBatch(lambda df, bid: process_batch(df, bid, out, rollup_every))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())

@@ -49,13 +49,18 @@ def test_stream_equals_batch_across_restart_and_redelivery(spark):
     src, out, ck = f"{work}/src", f"{work}/state", f"{work}/ck"
     # First run: three micro-batches, the last delivering request 2 again.
     _write_parts(spark, src, reqs[:6] + [reqs[1]], [2, 4])
-    sell_tickets_stream(t, purchase_stream(spark, f"{src}/*", 1), out, ck).awaitTermination()
+    sell_tickets_stream(t, purchase_stream(spark, f"{src}/*", 1), out, ck,
+                        rollup_every=2).awaitTermination()
     assert spark.read.parquet(f"{out}/batches").count() == 3
     # Restart on the same folders with the rest, and request 9 delivered twice.
     more = reqs[6:] + [reqs[8]]
     purchases(spark, more[:3]).coalesce(1).write.parquet(f"{src}/part100")
     purchases(spark, more[3:]).coalesce(1).write.parquet(f"{src}/part101")
-    sell_tickets_stream(t, purchase_stream(spark, f"{src}/*", 1), out, ck).awaitTermination()
+    sell_tickets_stream(t, purchase_stream(spark, f"{src}/*", 1), out, ck,
+                        rollup_every=2).awaitTermination()
+    assert spark.read.parquet(f"{out}/batches").count() == 5
+    # Roll-ups after batches 1 and 3 hold the batch rows of all batches up to them.
+    assert spark.read.parquet(f"{out}/rollup/batch_id=3/batches").count() == 4
     got = rows(stream_outcomes(spark, out), "request_id")
     assert got == want
     assert [r[2] for r in got[:4]] == ["accepted", "accepted", "accepted", "sold_out"]

@@ -8,12 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.model import Requests, Tables
+from stagehand.model import BASE_SCHEMAS, Requests, Tables
 from stagehand.operators.audits import audit_all
 from stagehand.plans.cancellations import cancel_acts
 from stagehand.plans.proposals import create_gigs
 from stagehand.plans.sales import sell_tickets
-from stagehand.sources.tables import load_tables, write_tables
+from stagehand.sources.tables import read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -26,28 +26,39 @@ class DailyRun:
 def daily_change_run(t: Tables, requests: Requests, work: str, out: str) -> DailyRun:
     """Run create_gigs, then cancel_acts on its result, then sell_tickets on that.
 
-    Each step's tables and outcomes are written under ``work`` (a shared,
-    fresh folder) and read back, so the next step starts from short lineage
-    and a lost executor never forces the earlier steps to run again.  The
-    final six tables are published to ``out``, which must be a new location;
-    the input is never overwritten.
+    Each step's outcomes and the tables it changed are written under ``work``
+    (a shared, fresh folder) and read back, so the next step starts from short
+    lineage and a lost executor never forces the earlier steps to run again;
+    tables a step leaves alone are not copied.  The last step writes all six
+    tables straight to ``out``, which must be a new location; the input is
+    never overwritten.
     """
     spark = t.gig.sparkSession
 
-    def settle(step: str, tables: Tables, outcomes: DataFrame) -> tuple[Tables, DataFrame]:
-        write_tables(tables, f"{work}/{step}/tables")
+    def settle(step: str, before: Tables, after: Tables, outcomes: DataFrame,
+               folder: str | None = None) -> tuple[Tables, DataFrame]:
+        # Only tables the step changed are written (a step returns the very same
+        # DataFrame for a table it leaves alone); the others keep pointing at
+        # where they were last written.  ``folder`` set means write all six there.
+        target = folder or f"{work}/{step}/tables"
+        kept = {}
+        for name, df in after.items():
+            if folder is None and df is getattr(before, name):
+                kept[name] = df
+            else:
+                write_table(df, name, target)
+                kept[name] = read_table(spark, target, name, BASE_SCHEMAS[name])
         outcomes.write.parquet(f"{work}/{step}/outcomes")
-        return load_tables(spark, f"{work}/{step}/tables"), spark.read.parquet(f"{work}/{step}/outcomes")
+        return Tables(**kept), spark.read.parquet(f"{work}/{step}/outcomes")
 
     created = create_gigs(t, requests.gig_proposal)
-    t1, o1 = settle("proposals", created.tables, created.outcomes.select("request_id", "outcome"))
+    t1, o1 = settle("proposals", t, created.tables, created.outcomes.select("request_id", "outcome"))
     cancelled = cancel_acts(t1, requests.cancel_request)
-    t2, o2 = settle("cancellations", cancelled.tables,
+    t2, o2 = settle("cancellations", t1, cancelled.tables,
                     cancelled.outcomes.select("request_id", "outcome"))
     sold = sell_tickets(t2, requests.purchase_request)
-    t3, o3 = settle("purchases", sold.tables, sold.outcomes.select("request_id", "outcome"))
-    write_tables(t3, out)
-    published = load_tables(spark, out)
+    published, o3 = settle("purchases", t2, sold.tables,
+                           sold.outcomes.select("request_id", "outcome"), folder=out)
     outcomes = reduce(DataFrame.unionByName, [
         o1.withColumn("kind", F.lit("proposal")),
         o2.withColumn("kind", F.lit("cancellation")),

@@ -62,6 +62,13 @@ _FILE_ORDER = {
 }
 
 
+def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet",
+                mode: str = "errorifexists") -> None:
+    """Save one base table as ``<path>/<name>.<fmt>``, rows sorted within files for skipping."""
+    (df.sortWithinPartitions(*_FILE_ORDER[name])
+       .write.mode(mode).format(fmt).save(f"{path.rstrip('/')}/{name}.{fmt}"))
+
+
 def write_tables(t: Tables, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Save the six tables as ``<path>/<table>.<fmt>``, loadable again by ``load_tables``.
 
@@ -69,8 +76,7 @@ def write_tables(t: Tables, path: str, fmt: str = "parquet", mode: str = "errori
     new location and switch readers over afterwards.
     """
     for name, df in t.items():
-        (df.sortWithinPartitions(*_FILE_ORDER[name])
-           .write.mode(mode).format(fmt).save(f"{path.rstrip('/')}/{name}.{fmt}"))
+        write_table(df, name, path, fmt, mode)
 
 
 def table_counts(t: Tables) -> DataFrame:

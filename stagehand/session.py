@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at any scale.  AQE coalesces small shuffles,
 # splits skewed join partitions (one stadium gig can hold a large share of
 # purchase requests) and turns joins into broadcasts only after measuring the
-# small side at run time.
+# small side at run time.  Shuffle partitions of about 128 MB and scan splits of
+# 256 MB keep tasks well inside executor memory on large inputs; set
+# spark.sql.shuffle.partitions high (AQE merges the small ones) on a cluster.
+# Times are zoneless wall-clock values, so the session zone is pinned to UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -19,13 +19,17 @@ def going_ahead(t: Tables) -> DataFrame:
     return t.gig.where(F.col("gigstatus") == "G").select("gigid")
 
 
-def gig_lineup(t: Tables) -> DataFrame:
-    """Every set of every gig with the act's name and 'HH:mm' start and finish.
+def gig_lineup(t: Tables, gig_ids: DataFrame | None = None) -> DataFrame:
+    """Every set of every gig (or of the gigs in ``gig_ids``) with the act's name and
+    'HH:mm' start and finish.
 
     Ordered by gig, then the real start timestamp (a set at 23:30 precedes one
-    at 00:10 the next day), then act.  Sets of unknown acts are left out.
+    at 00:10 the next day), then act.  Sets of unknown acts are left out; an
+    unknown gig id gives no rows.
     """
     sets = t.act_gig.select("gigid", "actid", "ontime", "duration").distinct()
+    if gig_ids is not None:
+        sets = sets.join(gig_ids.select("gigid").distinct(), "gigid", "left_semi")
     return (
         sets.join(t.act.select("actid", "actname"), "actid")
         .orderBy("gigid", "ontime", "actid")

@@ -20,32 +20,56 @@ class Deletion:
 
 def cascade_delete(t: Tables, venues: DataFrame) -> Deletion:
     """Delete the given venues and everything that depends on them: their gigs and those
-    gigs' sets, tiers and tickets.  No rule is re-checked.
+    gigs' sets, tiers and tickets.  No rule is re-checked."""
+    return delete_with_dependants(t, "venue", venues)
+
+
+# What deleting a row of each table removes besides: (child table, shared columns).
+_CHILDREN = {
+    "venue": [("gig", ["venueid"])],
+    "gig": [("act_gig", ["gigid"]), ("gig_ticket", ["gigid"]), ("ticket", ["gigid"])],
+    "act": [("act_gig", ["actid"])],
+    "gig_ticket": [("ticket", ["gigid", "pricetype"])],
+    "act_gig": [],
+    "ticket": [],
+}
+
+
+def delete_with_dependants(t: Tables, table: str, keys: DataFrame) -> Deletion:
+    """Delete the rows of ``table`` whose key columns match a row of ``keys``, and every row
+    that depends on them: venue -> gigs -> sets, tiers, tickets; act -> sets; tier -> tickets.
 
-    Children are found with semi joins on the deleted keys and dropped with anti
-    joins, so the large tables are each shuffled once by gigid.
+    Each level is found with a semi join on the deleted keys and removed with
+    an anti join.  A table is visited once, at the first level that reaches
+    it: a later path (tickets of the tiers of deleted gigs) only leads to rows
+    already removed, so every table is shuffled at most once.  Counts give the
+    rows deleted per table (repeated rows each counted, 0 when none).  No rule
+    is re-checked.
     """
-    v = venues.select("venueid").distinct()
-    gigs = t.gig.join(v, "venueid", "left_semi").select("gigid").distinct()
-    gone = {
-        "venue": t.venue.join(v, "venueid", "left_semi"),
-        "gig": t.gig.join(v, "venueid", "left_semi"),
-        "act_gig": t.act_gig.join(gigs, "gigid", "left_semi"),
-        "gig_ticket": t.gig_ticket.join(gigs, "gigid", "left_semi"),
-        "ticket": t.ticket.join(gigs, "gigid", "left_semi"),
-    }
+    key_cols = {"venue": ["venueid"], "gig": ["gigid"], "act": ["actid"],
+                "gig_ticket": ["gigid", "pricetype"], "act_gig": ["actid", "gigid", "ontime"],
+                "ticket": ["ticketid"]}
+    current = dict(t.items())
+    gone: dict[str, DataFrame] = {}
+    level = [(table, keys.select(*key_cols[table]).distinct())]
+    while level:
+        following: list[tuple[str, DataFrame]] = []
+        reached = {name for name, _ in level} | set(gone)
+        for name, k in level:
+            cols = list(k.columns)
+            removed = current[name].join(k, cols, "left_semi")
+            gone[name] = removed
+            current[name] = current[name].join(k, cols, "left_anti")
+            for child, shared in _CHILDREN[name]:
+                if child not in reached:
+                    reached.add(child)
+                    following.append((child, removed.select(*shared).distinct()))
+        level = following
     counts = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows_deleted")).select(
             F.lit(name).alias("table_name"), "rows_deleted")
         for name, df in gone.items()])
-    kept = t.with_(
-        venue=t.venue.join(v, "venueid", "left_anti"),
-        gig=t.gig.join(v, "venueid", "left_anti"),
-        act_gig=t.act_gig.join(gigs, "gigid", "left_anti"),
-        gig_ticket=t.gig_ticket.join(gigs, "gigid", "left_anti"),
-        ticket=t.ticket.join(gigs, "gigid", "left_anti"),
-    )
-    return Deletion(kept, counts)
+    return Deletion(Tables(**current), counts)
 
 
 def venues_without_capacity(t: Tables) -> DataFrame:

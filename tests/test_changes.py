@@ -5,7 +5,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stagehand.plans.cancellations import cancel_acts, reschedule
-from stagehand.plans.maintenance import cascade_delete, venues_without_capacity
+from stagehand.plans.maintenance import (
+    cascade_delete, delete_with_dependants, venues_without_capacity,
+)
 from stagehand.plans.proposals import create_gigs
 from stagehand.plans.sales import sell_tickets
 from stagehand.sources.tables import load_requests, load_tables, write_tables
@@ -160,3 +162,18 @@ def test_cascade_delete(spark):
                                       "ticket": 1}
     assert rows(res.tables.act_gig.select("gigid")) == [(2,)]
     assert rows(res.tables.ticket.select("ticketid")) == [(2,)]
+
+
+def test_delete_act_and_tier_cascade(spark):
+    gigs = [(1, 1, "a", ts("2024-05-01 19:00"), "G")]
+    sets = sets_of_gig(1, "2024-05-01 19:00", (1, 0, 30), (2, 40, 30))
+    t = tables(spark, ACTS, VENUES, gigs, sets, [(1, "A", 5), (1, "C", 2)],
+               [(1, 1, "x", "x@x", "A", 5), (2, 1, "y", "y@x", "C", 2), (3, 1, "z", "z@x", "C", 2)])
+    by_act = delete_with_dependants(t, "act", spark.createDataFrame([(2,)], "actid bigint"))
+    assert dict(rows(by_act.counts)) == {"act": 1, "act_gig": 1}
+    assert rows(by_act.tables.act_gig.select("actid")) == [(1,)]
+    tier = spark.createDataFrame([(1, "C")], "gigid bigint, pricetype string")
+    by_tier = delete_with_dependants(t, "gig_ticket", tier)
+    assert dict(rows(by_tier.counts)) == {"gig_ticket": 1, "ticket": 2}
+    by_gig = delete_with_dependants(t, "gig", spark.createDataFrame([(1,)], "gigid bigint"))
+    assert dict(rows(by_gig.counts)) == {"gig": 1, "act_gig": 2, "gig_ticket": 2, "ticket": 3}

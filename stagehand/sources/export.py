@@ -29,6 +29,22 @@ def number_lines(ordered: DataFrame, line: F.Column) -> DataFrame:
             .orderBy("line_no"))
 
 
+def report_lines(report: DataFrame) -> DataFrame:
+    """(line_no, line) for any report already in its order: every column as text joined by
+    ',', NULL as an empty field, no quoting."""
+    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                              for c in report.columns])
+    return number_lines(report, text)
+
+
+def export_report(report: DataFrame, path: str) -> DataFrame:
+    """Write an ordered report as headerless comma-separated lines to the new folder ``path``
+    and return the numbered lines."""
+    lines = report_lines(report)
+    write_lines(lines, path)
+    return lines
+
+
 def lineup_lines(lineup: DataFrame) -> DataFrame:
     """gig_lineup rows as 'gigid,actname,ontime,offtime', no quoting, names as stored."""
     text = F.concat_ws(",", F.col("gigid").cast("string"), "actname", "ontime", "offtime")

@@ -7,7 +7,7 @@ import pytest
 from stagehand.model import BASE_SCHEMAS
 from stagehand.operators.lineups import gig_lineup
 from stagehand.sources.database import jdbc_options
-from stagehand.sources.export import lineup_lines, write_lines
+from stagehand.sources.export import export_report, lineup_lines, write_lines
 from stagehand.sources.tables import load_tables, read_table, write_tables
 from tests.builders import rows, sets_of_gig, tables, ts
 from tests.conftest import data_root
@@ -52,3 +52,11 @@ def test_jdbc_options_split_on_key_range():
     assert o["partitionColumn"] == "ticketid"
     assert (o["lowerBound"], o["upperBound"], o["numPartitions"]) == ("5", "6", "1")
     assert o["user"] == "u" and o["preferTimestampNTZ"] == "true"
+
+
+def test_any_report_exports_in_order_with_empty_nulls(spark):
+    report = spark.createDataFrame([(2, None, 7), (1, "b,c", None)], "a int, b string, c int")
+    out = tempfile.mkdtemp(prefix="export-") + "/lines"
+    lines = export_report(report.orderBy("a"), out)
+    assert rows(lines, "line_no") == [(1, "1,b,c,"), (2, "2,,7")]
+    assert [r.value for r in spark.read.text(out).collect()] == ["1,b,c,", "2,,7"]

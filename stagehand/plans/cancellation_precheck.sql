@@ -1,4 +1,4 @@
--- Each act cancellation judged alone, as the original system coded the decision.
+-- Each act cancellation judged alone by the quick single-gap rule.
 WITH r AS (SELECT DISTINCT request_id, gigid, actname FROM cancel_request),
 names AS (SELECT actname, MIN(actid) AS actid FROM act GROUP BY actname),
 s AS (SELECT DISTINCT actid, gigid, ontime, duration, ontime + duration * INTERVAL 1 MINUTE AS endtime FROM act_gig),

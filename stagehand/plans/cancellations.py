@@ -32,7 +32,7 @@ def _requests(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- precheck
 
 def cancellation_precheck(t: Tables, requests: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Decide, as the original system coded it, between dropping the act and cancelling the gig.
+    """Decide by the quick single-gap rule between dropping the act and cancelling the gig.
 
     Each request is judged alone against the stored tables.  With D the act's
     minutes in the gig, L its latest set end, P the latest end <= L and N the

@@ -48,7 +48,7 @@ def test_export_lines_in_lineup_order(spark):
 
 
 def test_jdbc_options_split_on_key_range():
-    o = jdbc_options("jdbc:postgresql://db/x", "ticket", "ticketid", 5, 5, 0, {"user": "u"})
+    o = jdbc_options("jdbc:vendor://db/x", "ticket", "ticketid", 5, 5, 0, {"user": "u"})
     assert o["partitionColumn"] == "ticketid"
     assert (o["lowerBound"], o["upperBound"], o["numPartitions"]) == ("5", "6", "1")
     assert o["user"] == "u" and o["preferTimestampNTZ"] == "true"

@@ -93,14 +93,24 @@ class Quarantine:
     rows: DataFrame     # table_name, row_key, copy, reason
 
 
-def quarantine_bad_rows(t: Tables) -> Quarantine:
+COPY_CHUNK = 1 << 16
+
+
+def quarantine_bad_rows(t: Tables, chunk: int = COPY_CHUNK) -> Quarantine:
     """Split each table into clean rows and rows set aside, with a reason per row.
 
     'column': the row breaks a declared column rule.  'duplicate': its key is
     held by other rows; when all rows of a key are identical copies, the first
     copy stays clean.  'missing_parent': a reference has no parent row.  A
-    row's ``copy`` numbers the rows sharing its key (identical copies count
-    1, 2, ...).  Nothing cascades: a clean child of a quarantined parent stays.
+    row's ``copy`` numbers the rows sharing its key, distinct rows in column
+    order and identical copies one after another.  Nothing cascades: a clean
+    child of a quarantined parent stays.
+
+    Identical rows are first counted with a grouped aggregate, so the checks
+    and reference joins run once per distinct row and a row repeated millions
+    of times is one row with its count.  Copy numbers of set-aside copies are
+    then generated in ranges of ``chunk``: the ranges are spread over tasks
+    before each is expanded, so no task produces all copies of a hot row.
     """
     parents = dict(t.items())
     clean: dict[str, DataFrame] = {}
@@ -108,25 +118,44 @@ def quarantine_bad_rows(t: Tables) -> Quarantine:
     for name, df in t.items():
         key = list(KEYS[name])
         cols = df.columns
-        x = (df.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(*cols)))
-             .withColumn("_nkey", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-             .withColumn("_nrow", F.count(F.lit(1)).over(Window.partitionBy(*cols))))
+        d = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        by_key = Window.partitionBy(*key)
+        before = by_key.orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+        d = (d.withColumn("_nkey", F.sum("_n").over(by_key))
+             .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
         missing = F.lit(False)
         for i, (ccols, parent, pcols) in enumerate(_REFERENCES.get(name, [])):
             flag = f"_parent{i}"
             keys = (parents[parent].select(*[F.col(p).alias(c) for p, c in zip(pcols, ccols)])
                     .distinct().withColumn(flag, F.lit(True)))
-            x = x.join(keys, ccols, "left")
+            d = d.join(keys, ccols, "left")
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ccols])
             missing = missing | (present & F.col(flag).isNull())
         bad_column = F.size(F.array_compact(F.array(*column_checks(name)))) > 0
-        duplicate = (F.col("_nkey") > 1) & ((F.col("_nkey") != F.col("_nrow")) | (F.col("_copy") > 1))
+        d = (d.withColumn("_bad", bad_column).withColumn("_missing", missing)
+             # Different rows share the key: every copy of every one of them is set aside.
+             .withColumn("_shared", F.col("_nkey") != F.col("_n")))
+        clean[name] = d.where(~F.col("_bad") & ~F.col("_missing") & ~F.col("_shared")).select(*cols)
+        # Copies set aside: all of them when a reason holds for the row, else copies 2.. of
+        # a key made only of identical copies.
+        whole = F.col("_bad") | F.col("_missing") | F.col("_shared")
+        first = F.col("_offset") + F.when(whole, F.lit(1)).otherwise(F.lit(2))
+        last = F.col("_offset") + F.col("_n")
+        ranges = (d.where(first <= last)
+                  .select(row_key(name).alias("row_key"), "_bad", "_missing", "_shared",
+                          first.alias("_first"), last.alias("_last"))
+                  .withColumn("_chunk", F.explode(F.sequence(
+                      F.call_function("div", "_first", F.lit(chunk)),
+                      F.call_function("div", "_last", F.lit(chunk)))))
+                  .repartition("row_key", "_chunk"))
+        lo = F.greatest("_first", F.col("_chunk") * chunk)
+        hi = F.least("_last", F.col("_chunk") * chunk + (chunk - 1))
+        copies = ranges.withColumn("copy", F.explode(F.sequence(lo, hi)))
         reasons = F.array_compact(F.array(
-            F.when(bad_column, F.lit("column")), F.when(duplicate, F.lit("duplicate")),
-            F.when(missing, F.lit("missing_parent"))))
-        x = x.withColumn("_reasons", reasons)
-        clean[name] = x.where(F.size("_reasons") == 0).select(*cols)
-        parts.append(x.where(F.size("_reasons") > 0).select(
-            F.lit(name).alias("table_name"), row_key(name).alias("row_key"),
-            F.col("_copy").cast("long").alias("copy"), F.explode("_reasons").alias("reason")))
+            F.when(F.col("_bad"), F.lit("column")),
+            F.when(F.col("_shared") | (F.col("copy") > 1), F.lit("duplicate")),
+            F.when(F.col("_missing"), F.lit("missing_parent"))))
+        parts.append(copies.select(
+            F.lit(name).alias("table_name"), "row_key", F.col("copy").cast("long").alias("copy"),
+            F.explode(reasons).alias("reason")))
     return Quarantine(Tables(**clean), reduce(DataFrame.unionByName, parts))

@@ -78,7 +78,7 @@ def _columns_detail(t: Tables) -> DataFrame:
 def audit_columns(t: Tables) -> DataFrame:
     """(table_name, row_key, column_name, check): NULLs, negative money, capacity <= 0,
     unknown status and over-long text, one row per distinct violation."""
-    return _columns_detail(t).select("table_name", "row_key", "column_name", "check")
+    return _columns_detail(t).select("table_name", "row_key", "column_name", "check").distinct()
 
 
 def _primary_key_detail(t: Tables) -> DataFrame:
@@ -125,7 +125,7 @@ def _foreign_key_detail(t: Tables) -> DataFrame:
 
 def audit_foreign_keys(t: Tables) -> DataFrame:
     """(table_name, row_key, reference) for child rows whose parent row is missing."""
-    return _foreign_key_detail(t).select("table_name", "row_key", "reference")
+    return _foreign_key_detail(t).select("table_name", "row_key", "reference").distinct()
 
 
 def audit_set_length(t: Tables, rules: Rules = RULES) -> DataFrame:

@@ -222,6 +222,13 @@ def purchase_outcome_counts_stream(spark: SparkSession, path: str) -> DataFrame:
     return streaming.purchase_outcome_counts_live(spark, _run_sales_stream(spark, path))
 
 
+def sold_out_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Gigs whose last seat went during the sales stream, with the micro-batch that sold it,
+    as a feed for notifications."""
+    return streaming.sold_out_alerts(spark, _run_sales_stream(spark, path)).select(
+        "batch_id", "gigid", "capacity", "sold", "seats_left")
+
+
 # Cancellations
 def cancellation_precheck(spark: SparkSession, path: str) -> DataFrame:
     return cancellations.cancellation_precheck(_t(spark, path), load_requests(spark, path).cancel_request)

@@ -221,12 +221,37 @@ def stream_tickets(spark: SparkSession, out: str) -> DataFrame:
             .select(*TICKET_COLUMNS))
 
 
+def _completed_rollups(spark: SparkSession, out: str) -> list[int]:
+    """Batch ids after which a complete roll-up was written (one folder per roll-up)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{out}/rollup")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+           if st.getPath().getName().startswith("batch_id=")]
+    return sorted(i for i in ids if _exists(spark, f"{out}/rollup/batch_id={i}/batches/_SUCCESS"))
+
+
+def _counts_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of every batch so far: the latest complete roll-up plus the batches after it,
+    found by probing their folders one by one (at most one roll-up interval of them)."""
+    done = _completed_rollups(spark, out)
+    rollup = done[-1] if done else None
+    upto = 0 if rollup is None else rollup + 1
+    while _exists(spark, f"{out}/batches/batch_id={upto}/_SUCCESS"):
+        upto += 1
+    _, counts = _state(spark, out, rollup, upto)
+    if counts is None:
+        return spark.createDataFrame([], "gigid bigint, outcome string, requests bigint, "
+                                         "amount bigint")
+    return counts
+
+
 def seats_remaining_live(spark: SparkSession, out: str) -> DataFrame:
     """(gigid, capacity, sold, seats_left) for going-ahead gigs at known venues: stored
     tickets plus those the stream has sold so far."""
-    sold = _sold(_read_state(spark, out, "counts",
-                             "gigid bigint, outcome string, requests bigint, amount bigint, "
-                             "batch_id int"))
+    sold = _sold(_counts_so_far(spark, out))
     return (spark.read.parquet(f"{out}/base/seats")
             .where((F.col("gigstatus") == "G") & F.col("capacity").isNotNull())
             .join(sold, "gigid", "left")
@@ -244,8 +269,7 @@ def sold_out_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 def purchase_outcome_counts_live(spark: SparkSession, out: str) -> DataFrame:
     """(gigid, outcome, requests, amount): running totals over all batches so far."""
-    return (_read_state(spark, out, "counts",
-                        "gigid bigint, outcome string, requests bigint, amount bigint, batch_id int")
+    return (_counts_so_far(spark, out)
             .groupBy("gigid", "outcome")
             .agg(F.sum("requests").cast("long").alias("requests"),
                  F.sum("amount").cast("long").alias("amount")))

@@ -63,6 +63,11 @@ def test_stream_equals_batch_across_restart_and_redelivery(spark):
     assert spark.read.parquet(f"{out}/rollup/batch_id=3/batches").count() == 4
     got = rows(stream_outcomes(spark, out), "request_id")
     assert got == want
+    # The live views read the roll-up after batch 3 plus batch 4.
+    board = purchase_outcome_counts_live(spark, out)
+    assert board.agg(F.sum("requests")).first()[0] == len(want)
+    sold = {r.gigid: r.sold for r in seats_remaining_live(spark, out).collect()}
+    assert sold == {10: 3, 11: 2}
     assert [r[2] for r in got[:4]] == ["accepted", "accepted", "accepted", "sold_out"]
 
 

@@ -1,0 +1,53 @@
+"""Reference SQL for the violation summary, built from the single audits' SQL."""
+
+from importlib import resources
+
+
+def _audit(name: str) -> str:
+    return (resources.files("stagehand.operators") / f"audit_{name}.sql").read_text()
+
+
+def _gig_of_key(table: str) -> str:
+    """The gig a row key of ``table`` concerns, as the audits attach it (NULL for act, venue)."""
+    return {
+        "gig": "TRY_CAST(row_key AS BIGINT)",
+        "act_gig": "TRY_CAST(split_part(row_key, '|', 2) AS BIGINT)",
+        "gig_ticket": "TRY_CAST(split_part(row_key, '|', 1) AS BIGINT)",
+        "ticket": "(SELECT MIN(t.gigid) FROM ticket t WHERE CAST(t.ticketid AS VARCHAR) = row_key)",
+    }.get(table, "CAST(NULL AS BIGINT)")
+
+
+def _keyed(rule: str) -> str:
+    """Rules whose rows name their table and key: gig from the key, per table."""
+    gig = "CASE table_name " + " ".join(
+        f"WHEN '{t}' THEN {_gig_of_key(t)}" for t in ("gig", "act_gig", "gig_ticket", "ticket")
+    ) + " END"
+    return (f"SELECT '{rule}' AS rule, table_name, {gig} AS gigid "
+            f"FROM ({_audit(rule)}) x")
+
+
+# (rule, table the rows live in, column holding the gig)
+_FIXED = [
+    ("set_length", "act_gig", "gigid"), ("start_window", "gig", "gigid"),
+    ("first_set", "gig", "gigid"), ("set_overlap", "act_gig", "gigid"),
+    ("intervals", "act_gig", "gigid"), ("same_act_break", "act_gig", "gigid"),
+    ("act_double_booking", "act_gig", "gigid_a"), ("act_travel", "act_gig", "gigid_a"),
+    ("venue_turnaround", "gig", "gigid_a"), ("min_length", "gig", "gigid"),
+    ("curfew", "gig", "gigid"), ("single_fee", "act_gig", "gigid"),
+    ("ticket_cost", "ticket", "gigid"), ("capacity", "gig", "gigid"),
+]
+
+_ROWS = " UNION ALL ".join(
+    [_keyed(r) for r in ("columns", "primary_keys", "foreign_keys")]
+    + [f"SELECT '{r}' AS rule, '{t}' AS table_name, {g} AS gigid FROM ({_audit(r)}) x"
+       for r, t, g in _FIXED])
+
+# Violations and distinct gigs per rule and table.
+VIOLATION_SUMMARY_SQL = f"""
+SELECT rule, table_name, CAST(COUNT(*) AS BIGINT) AS violations,
+       CAST(COUNT(DISTINCT gigid) AS BIGINT) AS gigs
+FROM ({_ROWS}) v
+GROUP BY rule, table_name
+"""
+
+SUMMARY_REFERENCE_SQL = {"violation_summary": VIOLATION_SUMMARY_SQL}

@@ -36,7 +36,7 @@ def all_reference_sql() -> dict[str, str]:
 
 def _composed() -> dict[str, str]:
     """Statements built from other jobs' SQL, kept as constants beside their jobs."""
-    from stagehand.operators.summary_sql import SUMMARY_REFERENCE_SQL
+    from stagehand.operators.audit_all_sql import AUDIT_REFERENCE_SQL
     from stagehand.plans.proposal_sql import PROPOSAL_REFERENCE_SQL
     from stagehand.streaming.reference_sql import STREAM_REFERENCE_SQL
-    return {**SUMMARY_REFERENCE_SQL, **PROPOSAL_REFERENCE_SQL, **STREAM_REFERENCE_SQL}
+    return {**AUDIT_REFERENCE_SQL, **PROPOSAL_REFERENCE_SQL, **STREAM_REFERENCE_SQL}

@@ -31,8 +31,24 @@ SELECT gigid, outcome, CAST(COUNT(DISTINCT request_id) AS BIGINT) AS requests,
 FROM s GROUP BY gigid, outcome
 """
 
+# Gigs whose last seat went while the stored requests were sold as one micro-batch (batch 0).
+SOLD_OUT_ALERTS_SQL = f"""
+WITH s AS ({_SELL}),
+stored AS (SELECT gigid, COUNT(*) AS c FROM ticket GROUP BY gigid),
+sold AS (SELECT gigid, COUNT(*) AS c FROM s WHERE outcome = 'accepted' GROUP BY gigid)
+SELECT CAST(0 AS INTEGER) AS batch_id, g.gigid, v.capacity,
+       CAST(COALESCE(stored.c, 0) + sold.c AS BIGINT) AS sold,
+       CAST(v.capacity - COALESCE(stored.c, 0) - sold.c AS BIGINT) AS seats_left
+FROM gig g JOIN venue v ON v.venueid = g.venueid
+LEFT JOIN stored ON stored.gigid = g.gigid
+JOIN sold ON sold.gigid = g.gigid
+WHERE g.gigstatus = 'G' AND COALESCE(stored.c, 0) < v.capacity
+  AND COALESCE(stored.c, 0) + sold.c >= v.capacity
+"""
+
 STREAM_REFERENCE_SQL = {
     "sell_tickets_stream": SELL_TICKETS_STREAM_SQL,
     "seats_remaining_stream": SEATS_REMAINING_STREAM_SQL,
     "purchase_outcome_counts_stream": PURCHASE_OUTCOME_COUNTS_STREAM_SQL,
+    "sold_out_alerts": SOLD_OUT_ALERTS_SQL,
 }

@@ -176,3 +176,13 @@ def test_lineup_order_across_midnight_and_tied_headliners(spark):
     t = tables(spark, ACTS, VENUES, [_gig(1, "2024-05-01 23:30")], sets)
     assert [r.ontime for r in gig_lineup(t).collect()] == ["23:30", "23:50", "00:10"]
     assert rows(headline_acts(t).select("actid"), "actid") == [(1,), (3,)]
+
+
+def test_lineup_of_chosen_gigs(spark):
+    sets = (sets_of_gig(1, "2024-05-01 19:00", (1, 0, 30))
+            + sets_of_gig(2, "2024-05-02 19:00", (2, 0, 30), (3, 40, 30)))
+    gigs = [_gig(1, "2024-05-01 19:00"), _gig(2, "2024-05-02 19:00")]
+    t = tables(spark, ACTS, VENUES, gigs, sets)
+    chosen = spark.createDataFrame([(2,), (2,), (99,)], "gigid bigint")
+    got = [(r.gigid, r.actname, r.ontime, r.offtime) for r in gig_lineup(t, chosen).collect()]
+    assert got == [(2, "Two", "19:00", "19:30"), (2, "Three", "19:40", "20:10")]

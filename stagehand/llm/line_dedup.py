@@ -89,8 +89,9 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.xxhash64(x))).alias("lines"),
         F.transform(lines, F.length).alias("sizes")), "lines")
     each = texts.select("id", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
-    first = (each.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
+    # Stored, so that the join below has its own shuffle and can split a very frequent line.
+    first = saved(each.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                  .where("n > 1"), "first-lines")
     shared = each.join(first, "line").where("first < id") \
         .withColumn("rarest", F.min("n").over(Window.partitionBy("id")))
     pairs = shared.where((F.col("n") <= rare) | (F.col("n") == F.col("rarest"))) \

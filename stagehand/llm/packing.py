@@ -35,7 +35,7 @@ class WordTokenizer:
     ordinary text.
     """
 
-    def __init__(self, definition: str, remember: int = 1_000_000):
+    def __init__(self, definition: str, remember: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)

@@ -151,8 +151,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
 
     ``tokenizer`` is the path of a vocabulary file that drops white space.  A document is its
     token ids followed by ``end_id``; a null or empty text is that id alone.  Every id lies in
-    exactly one piece and every sequence but the last of each task is full.  Tasks pack on
-    their own, ``block`` tokens at a time, so memory doesn't grow with the table; sequence ids
+    exactly one piece, and all sequences of a task together leave less than one sequence's room
+    free.  Tasks pack on their own, ``block`` tokens at a time, so memory doesn't grow with the table; sequence ids
     start at a task's number times 2^40.  Repeated rows are packed as often as they occur.
     An empty table gives no rows.  Returns the id column and ``PIECES``.
     """

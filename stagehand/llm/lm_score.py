@@ -150,9 +150,9 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_col: str = "do
     never count for it.  Without target documents, and for texts without words, the score is 0.
     Null texts have no words; ids should be unique.
     """
-    target = target_ids.toDF("__target").distinct()
+    target = target_ids.toDF("__target").distinct()  # grows with the corpus: never broadcast it
     flagged = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text")) \
-        .join(target, F.col("__id") == F.col("__target"), "left") \
+        .join(target.hint("merge"), F.col("__id") == F.col("__target"), "left") \
         .select("text", F.col("__target").isNotNull().alias("is_target"))
     counts = count_models(flagged)
     losses = cross_entropy_difference(docs, counts, id_col=id_col, text_col=text_col) \

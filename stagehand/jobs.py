@@ -15,7 +15,8 @@ from stagehand.session import new_work_dir
 from stagehand.sources import export, generate
 from stagehand import streaming
 from stagehand.sources import tables as tables_io
-from stagehand.sources.tables import load_requests, table_counts, write_tables
+from stagehand.model import Tables
+from stagehand.sources.tables import load_requests, table_counts, write_table, write_tables
 
 
 def _t(spark: SparkSession, path: str):
@@ -188,8 +189,22 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
     return ids.assign_gig_ids(_t(spark, path).gig, load_requests(spark, path).gig_proposal)
 
 
+def _saved(spark: SparkSession, job: str, tables: Tables, changed: tuple[str, ...],
+           **results: DataFrame) -> DataFrame:
+    """Write the changed tables and a job's results to a fresh folder; return the first result
+    as read back from there."""
+    out = new_work_dir(spark, job)
+    for name, df in results.items():
+        df.write.parquet(f"{out}/{name}")
+    for name in changed:
+        write_table(getattr(tables, name), name, out)
+    return spark.read.parquet(f"{out}/{next(iter(results))}")
+
+
 def sell_tickets(spark: SparkSession, path: str) -> DataFrame:
-    return sales.sell_tickets(_t(spark, path), load_requests(spark, path).purchase_request).outcomes
+    """Sell the requested tickets, save the new ticket table and return each request's outcome."""
+    sale = sales.sell_tickets(_t(spark, path), load_requests(spark, path).purchase_request)
+    return _saved(spark, "sell_tickets", sale.tables, ("ticket",), outcomes=sale.outcomes)
 
 
 # Purchases as a stream
@@ -239,11 +254,19 @@ def reschedule_lineup(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cancel_gigs(spark: SparkSession, path: str) -> DataFrame:
-    return cancellations.cancel_gigs(_t(spark, path), load_requests(spark, path).cancel_request).refunds
+    """Cancel gigs whose headliner withdraws; save the new tables and the customers to contact,
+    and return the refunds."""
+    done = cancellations.cancel_gigs(_t(spark, path), load_requests(spark, path).cancel_request)
+    return _saved(spark, "cancel_gigs", done.tables, ("gig", "ticket"), refunds=done.refunds,
+                  customers=done.customers)
 
 
 def cancel_acts(spark: SparkSession, path: str) -> DataFrame:
-    return cancellations.cancel_acts(_t(spark, path), load_requests(spark, path).cancel_request).outcomes
+    """Apply act cancellations; save the new tables, the changed line-ups and the customers of
+    cancelled gigs, and return each request's outcome."""
+    done = cancellations.cancel_acts(_t(spark, path), load_requests(spark, path).cancel_request)
+    return _saved(spark, "cancel_acts", done.tables, ("gig", "act_gig", "ticket"),
+                  outcomes=done.outcomes, lineups=done.lineups, customers=done.customers)
 
 
 # Proposals
@@ -256,7 +279,10 @@ def proposal_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def create_gigs(spark: SparkSession, path: str) -> DataFrame:
-    return proposals.create_gigs(_t(spark, path), load_requests(spark, path).gig_proposal).outcomes
+    """Accept or reject proposed gigs, save the new tables and return each proposal's outcome."""
+    done = proposals.create_gigs(_t(spark, path), load_requests(spark, path).gig_proposal)
+    return _saved(spark, "create_gigs", done.tables, ("gig", "act_gig", "gig_ticket"),
+                  outcomes=done.outcomes)
 
 
 # Housekeeping
@@ -270,12 +296,15 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Write clean tables and quarantined rows to a fresh folder; return the quarantined rows."""
+    """Write the clean tables and, whole, the rows set aside to a fresh folder; return why each
+    row was set aside."""
     q = maintenance.quarantine_bad_rows(_t(spark, path))
     out = new_work_dir(spark, "quarantine")
-    q.rows.write.parquet(f"{out}/quarantined")
     write_tables(q.clean, f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantined")
+    for name, df in q.set_aside.items():
+        df.write.parquet(f"{out}/set_aside/{name}")
+    return maintenance.quarantine_report(
+        {name: spark.read.parquet(f"{out}/set_aside/{name}") for name in q.set_aside})
 
 
 # Data sets

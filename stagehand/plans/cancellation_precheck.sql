@@ -37,9 +37,7 @@ x AS (
 SELECT request_id,
        CASE WHEN headliner OR (n IS NOT NULL AND (gap < 10 OR gap > 30)) OR (n IS NULL AND p IS NOT NULL AND gap < 60)
             THEN 'cancel_gig' ELSE 'drop_act' END AS decision,
-       CASE WHEN headliner THEN 'headliner'
-            WHEN n IS NOT NULL AND (gap < 10 OR gap > 30) THEN 'interval'
-            WHEN n IS NULL AND p IS NOT NULL AND gap < 60 THEN 'min_length' END AS reason,
+       CASE WHEN headliner THEN 'headliner' END AS reason,
        CAST(d AS BIGINT) AS cancelled_minutes,
        CAST(CASE WHEN NOT headliner THEN gap END AS BIGINT) AS gap_minutes
 FROM x

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +76,7 @@ def cancellation_precheck(t: Tables, requests: DataFrame, rules: Rules = RULES)
                    headliner | (n.isNotNull() & outside)
                    | (n.isNull() & p.isNotNull() & (F.col("gap_minutes") < rules.min_gig_length)),
                    F.lit("cancel_gig")).otherwise(F.lit("drop_act")))
-               .withColumn("reason", F.when(headliner, F.lit("headliner"))
-                           .when((F.col("decision") == "cancel_gig") & n.isNotNull(), F.lit("interval"))
-                           .when(F.col("decision") == "cancel_gig", F.lit("min_length")))
+               .withColumn("reason", F.when(headliner, F.lit("headliner")))
                .select("request_id", "decision", "reason", d.alias("cancelled_minutes"),
                        F.col("gap_minutes").cast("long")))
     rejected = judged.where(F.col("_reason").isNotNull()).select(
@@ -225,8 +224,7 @@ def _travel_clashes(moved: DataFrame, others: DataFrame, rules: Rules) -> DataFr
     return reduce(DataFrame.unionByName, hits).distinct()
 
 
-def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
-                max_rounds: int = 10_000) -> ActCancellation:
+def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES) -> ActCancellation:
     """Apply act cancellations with the result of taking them one at a time in request_id order.
 
     A valid request cancels its gig when the act headlines, or when dropping
@@ -292,7 +290,7 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
                 .where(F.col("outcome") == "gig_cancelled")
                 .select("gigid", F.col("request_id").alias("by_request")))
 
-    for round_no in range(max_rounds):
+    for round_no in count():  # each round settles at least one request
         if pending.isEmpty():
             break
         lineups = latest_lineups().drop("_round")
@@ -346,8 +344,6 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES,
         passive_parts.append(remaining.join(left_bill, ["gigid", "actid"], "left_semi").select(
             "request_id", "gigid", F.lit("not_on_bill").alias("_late_reason")))
         pending = remaining.join(left_bill, ["gigid", "actid"], "left_anti").checkpoint()
-    else:
-        raise RuntimeError("cancel_acts did not finish within max_rounds")
 
     cancelled = cancelled_so_far()
     late = (reduce(DataFrame.unionByName, passive_parts).join(cancelled, "gigid", "left")

@@ -90,7 +90,18 @@ _REFERENCES = {
 @dataclass(frozen=True)
 class Quarantine:
     clean: Tables
-    rows: DataFrame     # table_name, row_key, copy, reason
+    set_aside: dict[str, DataFrame]   # per table: row (all its columns), row_key, copy, reasons
+
+    @property
+    def rows(self) -> DataFrame:
+        return quarantine_report(self.set_aside)
+
+
+def quarantine_report(set_aside: dict[str, DataFrame]) -> DataFrame:
+    """table_name, row_key, copy, reason: one row for each reason of each row set aside."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), "row_key", "copy", F.explode("reasons").alias("reason"))
+        for name, df in set_aside.items()])
 
 
 COPY_CHUNK = 1 << 16
@@ -114,7 +125,7 @@ def quarantine_bad_rows(t: Tables, chunk: int = COPY_CHUNK) -> Quarantine:
     """
     parents = dict(t.items())
     clean: dict[str, DataFrame] = {}
-    parts = []
+    set_aside: dict[str, DataFrame] = {}
     for name, df in t.items():
         key = list(KEYS[name])
         cols = df.columns
@@ -142,7 +153,7 @@ def quarantine_bad_rows(t: Tables, chunk: int = COPY_CHUNK) -> Quarantine:
         first = F.col("_offset") + F.when(whole, F.lit(1)).otherwise(F.lit(2))
         last = F.col("_offset") + F.col("_n")
         ranges = (d.where(first <= last)
-                  .select(row_key(name).alias("row_key"), "_bad", "_missing", "_shared",
+                  .select(F.struct(*cols).alias("row"), row_key(name).alias("row_key"), "_bad", "_missing", "_shared",
                           first.alias("_first"), last.alias("_last"))
                   .withColumn("_chunk", F.explode(F.sequence(
                       F.call_function("div", "_first", F.lit(chunk)),
@@ -155,7 +166,6 @@ def quarantine_bad_rows(t: Tables, chunk: int = COPY_CHUNK) -> Quarantine:
             F.when(F.col("_bad"), F.lit("column")),
             F.when(F.col("_shared") | (F.col("copy") > 1), F.lit("duplicate")),
             F.when(F.col("_missing"), F.lit("missing_parent"))))
-        parts.append(copies.select(
-            F.lit(name).alias("table_name"), "row_key", F.col("copy").cast("long").alias("copy"),
-            F.explode(reasons).alias("reason")))
-    return Quarantine(Tables(**clean), reduce(DataFrame.unionByName, parts))
+        set_aside[name] = copies.select("row", "row_key", F.col("copy").cast("long").alias("copy"),
+                                        reasons.alias("reasons"))
+    return Quarantine(Tables(**clean), set_aside)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.functions import band_join, is_bad_text, minutes_between, plus_minutes, set_end
-from stagehand.functions.graphs import connected_components
 from stagehand.model import RULES, Rules, Tables
 from stagehand.operators.audits import (
     DAY, curfew_of, interval_gaps, overlapping_sets, same_act_breaks,
@@ -18,10 +17,6 @@ from stagehand.operators.lineups import gig_spans, going_ahead
 from stagehand.plans.ids import assign_ids
 from stagehand.session import ensure_checkpointing
 
-SCREEN_ORDER = ("bad_input", "unknown_venue", "unknown_act", "start_window", "set_length",
-                "first_set", "overlap", "interval", "same_act_break", "min_length", "curfew",
-                "single_fee")
-
 
 def distinct_proposals(proposals: DataFrame) -> DataFrame:
     return proposals.dropDuplicates(["request_id"])
@@ -180,6 +175,25 @@ def _batch_edges(cands: DataFrame, rules: Rules) -> DataFrame:
                        F.greatest("request_id_l", "request_id_r").alias("second")).distinct()
 
 
+def _lost_clashes(edges: DataFrame) -> DataFrame:
+    """Request ids of proposals that clash with an accepted earlier one.
+
+    ``edges`` has each clash as (first, second).  A proposal without undecided earlier neighbours
+    is accepted, and all its later neighbours are lost; both leave the graph, and so on until no
+    clash is left.  Every round decides at least the smallest request id of each group of clashes.
+    """
+    lost = edges.select(F.col("second").alias("request_id")).limit(0)
+    while not edges.isEmpty():
+        accepted = edges.select("first").distinct().join(
+            edges.select(F.col("second").alias("first")), "first", "left_anti")
+        new = edges.join(accepted, "first", "left_semi").select("second").distinct().checkpoint()
+        lost = lost.unionByName(new.select(F.col("second").alias("request_id")))
+        edges = (edges.join(new, "second", "left_anti")
+                 .join(new.select(F.col("second").alias("first")), "first", "left_anti")
+                 .select("first", "second").checkpoint())
+    return lost
+
+
 @dataclass(frozen=True)
 class GigCreation:
     tables: Tables
@@ -194,10 +208,7 @@ def create_gigs(t: Tables, proposals: DataFrame, rules: Rules = RULES) -> GigCre
     request_id ('clash_batch').  Screened proposals start at 09:00 or later
     and end by 01:00, so with the 180- and 60-minute margins they can only
     clash with proposals of the same start date.  Clashes between candidates
-    form a graph; within each connected component the proposals are folded in
-    request order with ``aggregate``: each is kept when none of its earlier
-    neighbours was kept.  A component is a chain of actual clashes, so even a
-    date holding a large share of all proposals is split by venue and act.
+    are settled in rounds over all dates at once.
     """
     ensure_checkpointing(proposals.sparkSession)
     p = distinct_proposals(proposals)
@@ -206,23 +217,8 @@ def create_gigs(t: Tables, proposals: DataFrame, rules: Rules = RULES) -> GigCre
     stored = _conflicts_with_stored(t, screened, rules).select("request_id").distinct().checkpoint()
     cands = screened.join(stored, "request_id", "left_anti")
     edges = _batch_edges(cands, rules).checkpoint()
-    earlier = edges.groupBy(F.col("second").alias("request_id")).agg(
-        F.collect_list("first").alias("earlier"))
-    # Proposals in different connected components of the clash graph never
-    # affect each other, so each component is folded on its own.
-    component = connected_components(edges, "first", "second").withColumnRenamed(
-        "node", "request_id")
-    nodes = (component.join(earlier, "request_id", "left")
-             .select("component", "request_id",
-                     F.coalesce("earlier", F.array().cast("array<bigint>")).alias("earlier")))
-    folded = (nodes.groupBy("component")
-              .agg(F.sort_array(F.collect_list(F.struct("request_id", "earlier"))).alias("items"))
-              .select(F.explode(F.aggregate(
-                  "items", F.array().cast("array<bigint>"),
-                  lambda acc, x: F.when(F.arrays_overlap(acc, x["earlier"]), acc)
-                  .otherwise(F.array_append(acc, x["request_id"])))).alias("request_id")))
-    batch_ok = (cands.join(component, "request_id", "left_anti").select("request_id")
-                .unionByName(folded))
+    lost = _lost_clashes(edges)
+    batch_ok = cands.select("request_id").join(lost, "request_id", "left_anti")
     accepted = assign_ids(cands.join(batch_ok, "request_id", "left_semi")
                           .select("request_id", "venueid"), t.gig, "gigid", "gigid")
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))

@@ -13,8 +13,6 @@ from stagehand.operators.capacity import tickets_per_gig
 from stagehand.plans.ids import assign_ids_from, next_id_base
 from stagehand.session import ensure_checkpointing
 
-OUTCOMES = ("bad_input", "unknown_gig", "cancelled_gig", "unknown_tier", "sold_out", "accepted")
-
 
 def dedupe_purchase_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id; repeated deliveries are identical, so any copy serves."""

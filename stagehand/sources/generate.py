@@ -54,14 +54,16 @@ def generate_venues(spark: SparkSession, n: int, seed: int) -> DataFrame:
 def generate_dataset(spark: SparkSession, n_gigs: int, seed: int = 0,
                      acts: DataFrame | None = None, venues: DataFrame | None = None,
                      n_acts: int | None = None, n_venues: int | None = None,
-                     customers: int = 10, max_tickets_per_gig: int = 100,
-                     partitions: int | None = None) -> Tables:
+                     customers: int | None = None, partitions: int | None = None) -> Tables:
     """A data set of ``n_gigs`` gigs with their sets, tiers and tickets.
 
     Acts and venues are taken from ``acts`` and ``venues`` when given (their
     counts ``n_acts`` / ``n_venues`` are then required), else generated: one
-    act per two gigs and one venue per ten, at least one of each.
+    act per two gigs and one venue per ten, at least one of each.  A gig sells
+    any number of its venue's seats.  Tickets are held by ``customers`` people,
+    by default as many as there are gigs, at least ten.
     """
+    customers = customers or max(10, n_gigs)
     if acts is None:
         n_acts = max(1, n_gigs // 2)
         acts = generate_acts(spark, n_acts, seed)
@@ -104,14 +106,14 @@ def generate_dataset(spark: SparkSession, n_gigs: int, seed: int = 0,
 
     gig_ticket = gigs.select("gigid", F.lit("A").alias("pricetype"),
                              F.lit(ADULT_PRICE).cast("long").alias("price"))
-    most = F.greatest(F.lit(0), F.least(F.col("capacity"), F.lit(max_tickets_per_gig)))
+    most = F.greatest(F.lit(0), F.col("capacity"))
     j = F.col("j")
     who = _h(seed, "customer", customers, g, j)
     tickets = (gigs.select("gigid", "gigstatus",
                            F.explode(F.sequence(F.lit(0).cast("long"), _h(seed, "sold", most + 1, g)))
                            .alias("j"))
                .where(j > 0)
-               .select((g * (max_tickets_per_gig + 1) + j).alias("ticketid"), "gigid",
+               .select(F.shiftleft(g, 32).bitwiseOR(j).alias("ticketid"), "gigid",
                        F.concat(F.lit("Customer "), who.cast("string")).alias("customername"),
                        F.concat(F.lit("customer"), who.cast("string"), F.lit("@example.com"))
                        .alias("customeremail"),

@@ -85,7 +85,3 @@ def table_counts(t: Tables) -> DataFrame:
                .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in t.items()]
     return reduce(DataFrame.unionByName, parts)
-
-
-def key_columns(name: str) -> tuple[str, ...]:
-    return KEYS[name]

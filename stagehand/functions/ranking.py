@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+# Buckets whose counts are carried forward in one task; ids of 63 bits make at most half as many spans.
+DEFAULT_SPAN = 1 << 24
 
 
 def ordinal(
@@ -25,6 +27,7 @@ def ordinal(
     group_cols: Sequence[str] = (),
     name: str = "ordinal",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    span: int = DEFAULT_SPAN,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group, by ``order_col``.
 
@@ -32,16 +35,28 @@ def ordinal(
     group (a request id, a key).  Rows are bucketed by ``order_col div
     bucket_width``; a bucket therefore holds at most ``bucket_width`` rows of a
     group however skewed the group is.  Per-bucket row counts (a partial
-    aggregate, tiny) are turned into running offsets per group, joined back, and
-    a ``row_number`` inside each (group, bucket) adds the local position.
+    aggregate) are turned into running offsets, joined back, and a ``row_number``
+    inside each (group, bucket) adds the local position.  Sparse ids make many
+    buckets, so offsets run within spans of ``span`` buckets, and over the spans.
     """
     groups = list(group_cols)
     b = df.withColumn("_bucket", F.call_function("div", F.col(order_col), F.lit(bucket_width)))
     counts = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *groups, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = counts.withColumn("_span", F.call_function("div", F.col("_bucket"), F.lit(span)))
+
+    def before(n: str, keys: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(earlier), F.lit(0))
+
+    spans = counts.groupBy(*groups, "_span").agg(F.sum("_n").alias("_n")).select(
+        *[F.col(g).alias(f"_group{i}") for i, g in enumerate(groups)], F.col("_span").alias("_s"),
+        before("_n", groups, "_span").alias("_earlier"))
+    same = F.col("_span") == F.col("_s")
+    for i, g in enumerate(groups):
+        same = same & (F.col(g) == F.col(f"_group{i}"))
+    offsets = counts.join(spans, same).select(
+        *groups, "_bucket",
+        (F.col("_earlier") + before("_n", [*groups, "_span"], "_bucket")).alias("_offset"))
     within = Window.partitionBy(*groups, "_bucket").orderBy(order_col)
     return (
         b.join(offsets, [*groups, "_bucket"])

@@ -20,7 +20,7 @@ from stagehand.sources.tables import load_requests, table_counts, write_table, w
 
 
 def _t(spark: SparkSession, path: str):
-    return tables_io.load_tables(spark, path)
+    return tables_io.StoredTables(spark, path)
 
 
 # Line-ups and spans
@@ -86,6 +86,16 @@ def every_year_customers(spark: SparkSession, path: str) -> DataFrame:
     return customers.every_year_customers(_t(spark, path))
 
 
+def headliner_loyalty_by_year(spark: SparkSession, path: str) -> DataFrame:
+    return customers.headliner_loyalty_by_year(_t(spark, path))
+
+
+def customer_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Build the table of ticket buyers, save it to a fresh folder and return it."""
+    t = _t(spark, path)
+    return _saved(spark, "customer_directory", t, (), customer=customers.customer_directory(t))
+
+
 def affected_customers(spark: SparkSession, path: str) -> DataFrame:
     return customers.affected_customers(_t(spark, path))
 
@@ -244,6 +254,22 @@ def sold_out_alerts(spark: SparkSession, path: str) -> DataFrame:
         "batch_id", "gigid", "capacity", "sold", "seats_left")
 
 
+def demand_by_hour_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Count the stored purchase requests per gig and hour as a stream; return the final counts."""
+    work = new_work_dir(spark, "demand_by_hour")
+    requests = streaming.purchase_stream(spark, _request_source(path))
+    streaming.demand_by_hour_stream(requests, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return streaming.demand_by_hour_live(spark, f"{work}/counts")
+
+
+def stream_replay_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Sell all stored requests as a stream and as one batch; return every difference."""
+    t, requests = _t(spark, path), load_requests(spark, path).purchase_request
+    state = streaming.stream_in_slices(t, requests, new_work_dir(spark, "stream_replay"))
+    return streaming.outcome_differences(streaming.stream_outcomes(spark, state),
+                                         sales.sell_tickets(t, requests).outcomes)
+
+
 # Cancellations
 def cancellation_precheck(spark: SparkSession, path: str) -> DataFrame:
     return cancellations.cancellation_precheck(_t(spark, path), load_requests(spark, path).cancel_request)
@@ -312,7 +338,7 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     """Read the six tables with their declared schema, save them to a fresh folder, and
     count the rows read back from there."""
     out = new_work_dir(spark, "load_tables")
-    write_tables(_t(spark, path), out)
+    write_tables(tables_io.load_tables(spark, path), out)
     return table_counts(_t(spark, out))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -104,7 +104,7 @@ class Tables:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
     def with_(self, **changes: DataFrame) -> "Tables":
-        return replace(self, **changes)
+        return Tables(**{**dict(self.items()), **changes})
 
 
 @dataclass(frozen=True)

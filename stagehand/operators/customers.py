@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +42,18 @@ def headline_sales_by_year(t: Tables) -> DataFrame:
     )
 
 
-def _with_none_rows(t: Tables, found: DataFrame) -> DataFrame:
-    names = headline_acts(t).select("actname").distinct()
-    missing = names.join(found, "actname", "left_anti").select(
+def _with_none_rows(gigs: DataFrame, found: DataFrame) -> DataFrame:
+    names = gigs.select("actname").distinct()
+    missing = names.join(found.select("actname").distinct(), "actname", "left_anti").select(
         "actname", F.lit(NONE_LABEL).alias("customername"),
         F.lit(None).cast("long").alias("ticket_count"))
     return (found.unionByName(missing)
             .orderBy("actname", F.col("ticket_count").desc_nulls_last(), "customername"))
 
 
-def _tickets_per_name_customer(t: Tables) -> DataFrame:
+def _tickets_per_name_customer(t: Tables, gigs: DataFrame) -> DataFrame:
     per_gig = t.ticket.groupBy("gigid", "customername").agg(F.count(F.lit(1)).alias("n"))
-    return (_headlined_gigs(t).join(per_gig, "gigid")
+    return (gigs.join(per_gig, "gigid")
             .groupBy("actname", "customername")
             .agg(F.sum("n").cast("long").alias("ticket_count"),
                  F.count_distinct("year").alias("years")))
@@ -59,19 +62,63 @@ def _tickets_per_name_customer(t: Tables) -> DataFrame:
 def repeat_customers(t: Tables, min_tickets: int = RULES.min_repeat_tickets) -> DataFrame:
     """(actname, customername, ticket_count) for customers with at least ``min_tickets`` tickets
     to gigs the name headlines; a name with none gets one '[None]' row."""
-    found = (_tickets_per_name_customer(t).where(F.col("ticket_count") >= min_tickets)
+    gigs = _headlined_gigs(t)
+    found = (_tickets_per_name_customer(t, gigs).where(F.col("ticket_count") >= min_tickets)
              .select("actname", "customername", "ticket_count"))
-    return _with_none_rows(t, found)
+    return _with_none_rows(gigs, found)
 
 
 def every_year_customers(t: Tables) -> DataFrame:
     """Customers with a ticket in every calendar year the name headlined (years without
     sales count too); a name with none gets one '[None]' row."""
-    years = _headlined_gigs(t).groupBy("actname").agg(F.count_distinct("year").alias("need"))
-    found = (_tickets_per_name_customer(t).join(years, "actname")
+    gigs = _headlined_gigs(t)
+    years = gigs.groupBy("actname").agg(F.count_distinct("year").alias("need"))
+    found = (_tickets_per_name_customer(t, gigs).join(years, "actname")
              .where(F.col("years") == F.col("need"))
              .select("actname", "customername", "ticket_count"))
-    return _with_none_rows(t, found)
+    return _with_none_rows(gigs, found)
+
+
+def headliner_loyalty_by_year(t: Tables) -> DataFrame:
+    """(actname, year, customername) for customers with a ticket to the name's gigs in that year
+    and in the year before.
+
+    Each year a customer came also counts as "the year before" of the next one, so one
+    grouping finds both without joining the tickets to themselves.
+    """
+    came = (_headlined_gigs(t).join(t.ticket.select("gigid", "customername").distinct(), "gigid")
+            .select("actname", "customername", F.explode(F.create_map(
+                F.col("year"), F.lit(True), F.col("year") + 1, F.lit(False))).alias("year", "now")))
+    return (came.groupBy("actname", "year", "customername")
+            .agg(F.bool_or("now").alias("now"), F.bool_and("now").alias("only_now"))
+            .where("now and not only_now").select("actname", "year", "customername"))
+
+
+def _compared(column: str) -> F.Column:
+    """Text in the form in which spellings are compared: lower case, composed characters (NFC),
+    single spaces, none at the ends.  Spark has no function for composition."""
+    def compared(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: " ".join(unicodedata.normalize("NFC", x.lower()).split()),
+                         na_action="ignore")
+
+    return F.pandas_udf(compared, "string")(column)
+
+
+def customer_directory(t: Tables) -> DataFrame:
+    """One row per ticket buyer, however name and email were spelled, with what they bought.
+
+    Tickets are first summed per stored spelling and gig, so a text is brought into its
+    compared form once for each of those and not for each ticket.
+    """
+    bought = t.ticket.groupBy("customername", "customeremail", "gigid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cost").alias("paid"))
+    return (bought.withColumn("name_key", _compared("customername"))
+            .withColumn("email_key", _compared("customeremail"))
+            .groupBy("name_key", "email_key")
+            .agg(F.min("customername").alias("customername"),
+                 F.count_distinct(F.struct("customername", "customeremail")).alias("spellings"),
+                 F.sum("n").alias("tickets"), F.count_distinct("gigid").alias("gigs"),
+                 F.sum("paid").alias("amount_paid")))
 
 
 def _cancelled_tickets(t: Tables) -> DataFrame:

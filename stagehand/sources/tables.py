@@ -10,18 +10,13 @@ from pyspark.sql import types as T
 
 from stagehand.model import BASE_SCHEMAS, KEYS, REQUEST_SCHEMAS, Requests, Tables
 
-# Widening casts accepted when a stored column is narrower than declared.
-_WIDENINGS = {(T.IntegerType(), T.LongType()), (T.ShortType(), T.LongType()),
-              (T.ShortType(), T.IntegerType())}
-
-
 def _check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
     have = {f.name: f.dataType for f in found.fields}
     for f in declared.fields:
         if f.name not in have:
             raise ValueError(f"table {name}: missing column {f.name}")
         t = have[f.name]
-        if t != f.dataType and (t, f.dataType) not in _WIDENINGS:
+        if t != f.dataType:
             raise ValueError(
                 f"table {name}: column {f.name} is {t.simpleString()}, "
                 f"declared {f.dataType.simpleString()}")
@@ -37,7 +32,7 @@ def read_table(spark: SparkSession, path: str, name: str, schema: T.StructType,
     """
     df = spark.read.format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
     _check_schema(name, df.schema, schema)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*schema.fieldNames())
 
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
@@ -45,6 +40,21 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
     return Tables(**{n: read_table(spark, path, n, s, fmt) for n, s in BASE_SCHEMAS.items()})
 
 
+class StoredTables(Tables):
+    """The base tables under ``path``, each opened and checked when it is first used."""
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet") -> None:
+        object.__setattr__(self, "_source", (spark, path, fmt))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in BASE_SCHEMAS:
+            raise AttributeError(name)
+        spark, path, fmt = self._source
+        df = read_table(spark, path, name, BASE_SCHEMAS[name], fmt)
+        object.__setattr__(self, name, df)
+        return df
+
+
 def load_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> Requests:
     """The three raw request tables under ``path``, typed as declared."""
     return Requests(**{n: read_table(spark, path, n, s, fmt) for n, s in REQUEST_SCHEMAS.items()})

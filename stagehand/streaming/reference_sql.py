@@ -1,6 +1,6 @@
-"""Reference SQL for the streaming jobs.  Whatever the split into micro-batches, the
-stream's final state equals the batch sale over all requests, so each statement
-wraps the batch sale's SQL."""
+"""Reference SQL for the streaming jobs.  Whatever the split into micro-batches, a sales
+stream's final state equals the batch sale over all requests, so those statements wrap
+the batch sale's SQL."""
 
 from importlib import resources
 
@@ -46,7 +46,15 @@ WHERE g.gigstatus = 'G' AND COALESCE(stored.c, 0) < v.capacity
   AND COALESCE(stored.c, 0) + sold.c >= v.capacity
 """
 
+# Different requests per gig and clock hour.
+DEMAND_BY_HOUR_STREAM_SQL = """
+SELECT gigid, CAST(DATE_TRUNC('hour', requested_at) AS TIMESTAMP) AS hour,
+       COUNT(DISTINCT request_id) AS requests
+FROM purchase_request GROUP BY 1, 2
+"""
+
 STREAM_REFERENCE_SQL = {
+    "demand_by_hour_stream": DEMAND_BY_HOUR_STREAM_SQL,
     "sell_tickets_stream": SELL_TICKETS_STREAM_SQL,
     "seats_remaining_stream": SEATS_REMAINING_STREAM_SQL,
     "purchase_outcome_counts_stream": PURCHASE_OUTCOME_COUNTS_STREAM_SQL,

@@ -116,6 +116,18 @@ def _last_rollup_before(batch_id: int, every: int) -> int | None:
     return r if r >= 0 else None
 
 
+def batches_near(batches: DataFrame, reqs: DataFrame, width: int = 1 << 16) -> DataFrame:
+    """Ids of the earlier batches that can hold one of these requests already.
+
+    Request ids are compared in ranges of ``width``, so one very old id delivered again
+    leads to the batches around it and not to all batches since.
+    """
+    ranges = reqs.select(F.call_function("div", F.col("request_id"), F.lit(width)).alias("r")).distinct()
+    return batches.join(ranges, (F.col("max_request_id") >= F.col("r") * width)
+                        & (F.col("min_request_id") < (F.col("r") + 1) * width), "left_semi") \
+        .select("batch_id")
+
+
 def process_batch(batch: DataFrame, batch_id: int, out: str, rollup_every: int = 64) -> None:
     """Judge one micro-batch of purchase requests against the state of earlier batches."""
     spark = batch.sparkSession
@@ -125,11 +137,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, rollup_every: int =
     id_base = spark.read.parquet(f"{out}/base/id")
     batches, counts = _state(spark, out, _last_rollup_before(batch_id, rollup_every), batch_id)
     if batches is not None:
-        # Only earlier batches whose id range reaches this batch's smallest id
-        # can hold the same request ids; only their outcome folders are read.
-        lo = reqs.agg(F.min("request_id")).first()[0]
-        overlapping = [r.batch_id for r in batches.where(F.col("max_request_id") >= lo)
-                       .select("batch_id").collect()] if lo is not None else []
+        overlapping = [r.batch_id for r in batches_near(batches, reqs).collect()]
         if overlapping:
             done = spark.read.parquet(*[f"{out}/outcomes/batch_id={b}" for b in overlapping])
             reqs = reqs.join(done.select("request_id"), "request_id", "left_anti")

@@ -26,6 +26,15 @@ def test_ordinal_across_buckets(spark):
     assert got == want
 
 
+def test_ordinal_over_very_sparse_ids(spark):
+    ids = [0, 5, 1 << 20, (1 << 20) + 1, 3 << 40, (1 << 62) + 7, (1 << 63) - 1]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    # Spans of four buckets, so that no span sees more than its own ids.
+    for width, span in ((1 << 16, 1 << 24), (3, 4)):
+        got = ordinal(df, "id", name="pos", bucket_width=width, span=span).collect()
+        assert {r.id: r.pos for r in got} == {i: n for n, i in enumerate(ids, 1)}
+
+
 def test_max_before_and_previous_row_across_buckets(spark):
     data = _rows(2)
     df = spark.createDataFrame(data, "id bigint, k bigint, t bigint, v bigint")

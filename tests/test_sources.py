@@ -8,7 +8,7 @@ from stagehand.model import BASE_SCHEMAS
 from stagehand.operators.lineups import gig_lineup
 from stagehand.sources.database import jdbc_options
 from stagehand.sources.export import export_report, lineup_lines, write_lines
-from stagehand.sources.tables import load_tables, read_table, write_tables
+from stagehand.sources.tables import StoredTables, load_tables, read_table, write_tables
 from tests.builders import rows, sets_of_gig, tables, ts
 from tests.conftest import data_root
 
@@ -60,3 +60,14 @@ def test_any_report_exports_in_order_with_empty_nulls(spark):
     lines = export_report(report.orderBy("a"), out)
     assert rows(lines, "line_no") == [(1, "1,b,c,"), (2, "2,,7")]
     assert [r.value for r in spark.read.text(out).collect()] == ["1,b,c,", "2,,7"]
+
+
+def test_narrower_integers_are_mistyped_and_unused_tables_are_not_opened(spark):
+    folder = tempfile.mkdtemp(prefix="partial-")
+    spark.createDataFrame([(1, "a", "g", 5)], BASE_SCHEMAS["act"]).write.parquet(f"{folder}/act.parquet")
+    spark.createDataFrame([(1, "A", 5)], "gigid int, pricetype string, price bigint") \
+        .write.parquet(f"{folder}/gig_ticket.parquet")
+    t = StoredTables(spark, folder)
+    assert t.act.count() == 1
+    with pytest.raises(ValueError):
+        t.gig_ticket

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stagehand.plans.sales import sell_tickets
 from stagehand.streaming import (
-    purchase_outcome_counts_live, purchase_stream, seats_remaining_live, sell_tickets_stream,
+    demand_by_hour_live, demand_by_hour_stream, outcome_differences, purchase_outcome_counts_live, purchase_stream, seats_remaining_live, sell_tickets_stream,
     sold_out_alerts, stream_outcomes,
 )
+from stagehand.streaming.sales import batches_near
 from tests.builders import purchases, rows, tables, ts
 
 
@@ -91,3 +92,37 @@ def test_live_seats_counts_and_alerts(spark):
     assert counts[(13, "sold_out")] == (1, 0)   # unknown venue: no seats
     total = purchase_outcome_counts_live(spark, f"{work}/state").agg(F.sum("requests")).first()[0]
     assert total == len(reqs)
+
+
+def test_an_old_request_leads_only_to_the_batches_around_it(spark):
+    batches = spark.createDataFrame([(i, i * 1000, i * 1000 + 999) for i in range(50)],
+                                    "batch_id int, min_request_id bigint, max_request_id bigint")
+    reqs = spark.createDataFrame([(3_005,), (50_001,)], "request_id bigint")
+    assert rows(batches_near(batches, reqs, 10)) == [(3,)]
+
+
+def test_demand_counts_late_and_repeated_requests_once(spark):
+    def request(i, gig, at):
+        return (i, gig, " ", None, "A", ts(f"2024-04-01 {at}"))
+
+    work = tempfile.mkdtemp(prefix="demand-test-")
+    first = [request(1, 10, "10:00"), request(2, 10, "10:59"), request(3, None, "11:00")]
+    later = [request(2, 10, "10:59"), request(4, 10, "10:30"), request(5, 10, "12:00")]
+    for i, part in enumerate((first, later)):
+        purchases(spark, part).write.parquet(f"{work}/in/{i}")
+        demand_by_hour_stream(purchase_stream(spark, f"{work}/in/*"), f"{work}/out",
+                              f"{work}/checkpoint").awaitTermination()
+    assert rows(demand_by_hour_live(spark, f"{work}/out"), "gigid", "hour") == [
+        (None, ts("2024-04-01 11:00"), 1), (10, ts("2024-04-01 10:00"), 3),
+        (10, ts("2024-04-01 12:00"), 1)]
+
+
+def test_differences_between_two_sales(spark):
+    kind = "request_id bigint, gigid bigint, outcome string, cost bigint, ticketid bigint"
+    a = [(1, 10, "accepted", 5, 7), (2, None, "unknown", None, None), (3, 10, "accepted", 5, 8), (4, 1, "x", 1, 1)]
+    b = [(1, 10, "accepted", 5, 7), (2, None, "unknown", None, None), (3, 10, "sold_out", 5, None), (4, 1, "x", 1, 1),
+         (4, 1, "x", 1, 1), (5, 1, "x", 1, 1)]
+    got = outcome_differences(spark.createDataFrame(a, kind), spark.createDataFrame(b, kind))
+    assert rows(got, "request_id", "column_name") == [
+        (3, "outcome", "accepted", "sold_out"), (3, "ticketid", "8", None),
+        (4, "rows", "1", "2"), (5, "rows", "0", "1")]

@@ -63,7 +63,8 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     of their repositories do; otherwise it is an example.  Returns the id column and ``spans``:
     ``start``, ``end`` (code points), ``kind``, ``repositories``, ``owners`` and ``live``, in order of
     place.  Opaque strings are reported only if live.  Null owners count as one owner.  Null and
-    empty texts and texts without finds get an empty list.  Ids should be unique.
+    empty texts and texts without finds get an empty list.  A repeated row is returned each time with
+    the same spans; different texts should have different ids.
     """
     both = docs.withColumn("__repository", F.col(repository_col).cast("string"))
     found = saved(find_candidates(both, id_col=id_col, text_col=text_col, owner_col=owner_col)
@@ -79,7 +80,7 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
              .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
     judged = each.join(owned, "value").withColumn("live", F.col("owners") <= max_owners) \
         .where("s.kind != 'opaque' or live") \
-        .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
+        .groupBy("id").agg(F.array_sort(F.collect_set(F.struct(
             "s.start", "s.order", "s.end", "s.kind", "repositories", "owners", "live"))).alias("spans"))
     none = F.array().cast(judged.schema["spans"].dataType)
     return found.select("id").join(judged, "id", "left") \

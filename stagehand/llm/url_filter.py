@@ -53,7 +53,7 @@ def mine_rules(judged: DataFrame, *, support: float = 0.005, confidence: float =
                max_tokens: int = 3, max_urls: int = 200_000) -> DataFrame:
     """Rules ``antecedent, verdict, confidence, support, key`` from ``tokens, verdict`` rows.
 
-    Mined from about ``max_urls`` rows, chosen by a hash of their tokens' order.  As each URL has few
+    Mined from about ``max_urls`` rows, drawn at random with a fixed seed.  As each URL has few
     tokens, the least support bounds the number of rules.  ``key`` is the rarest token of a rule.
     """
     n = judged.count()

@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagehand.llm.common import map_batches, saved
@@ -75,18 +75,26 @@ def repeated_blocks(earlier: list[int], later: list[int], sizes: list[int], leas
 
 def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                    rare: int = 20, least: int = 40) -> DataFrame:
-    """The id column and ``lines``: numbers of the lines that earlier documents already have.
+    """The id column, ``version`` (the text's hash) and ``lines``: numbers of the lines that earlier
+    documents already have.
 
     Every line points to the first document that has it, so a group of copies gives one pair for
     each copy.  A document is aligned with those first documents that share a rare line with it:
-    one found in at most ``rare`` documents, or the rarest of all lines it shares.  Blocks of
-    under ``least`` characters stay.  Only documents that lose lines are returned.
+    one found in at most ``rare`` documents, or the rarest of all lines it shares.  A frequent line
+    of at least ``least`` characters leads to its first document too, as it may be a block by itself.
+    Blocks of under ``least`` characters stay.  Only documents that lose lines are returned.
     """
     text = F.col(text_col).cast("string")
     lines = F.transform(F.split(text, "\n", -1), lambda x: F.trim(F.translate(x, "\r\t", "  ")))
+
+    def number(line: Column) -> Column:
+        """Blank lines are 0; the lowest bit tells lines of at least ``least`` characters."""
+        even = F.xxhash64(line).bitwiseAND(-2)
+        return F.when(line == "", 0).otherwise(even + (F.length(line) >= least).cast("long"))
+
     texts = saved(docs.where(F.length(text) >= least).select(
-        F.col(id_col).alias("id"),
-        F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.xxhash64(x))).alias("lines"),
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
+        F.transform(lines, number).alias("lines"),
         F.transform(lines, F.length).alias("sizes")), "lines")
     each = texts.select("id", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
     # Stored, so that the join below has its own shuffle and can split a very frequent line.
@@ -94,24 +102,24 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                   .where("n > 1"), "first-lines")
     shared = each.join(first, "line").where("first < id") \
         .withColumn("rarest", F.min("n").over(Window.partitionBy("id")))
-    pairs = shared.where((F.col("n") <= rare) | (F.col("n") == F.col("rarest"))) \
+    pairs = shared.where((F.col("n") <= rare) | (F.col("n") == F.col("rarest")) | (F.col("line") % 2 != 0)) \
         .select("id", "first").distinct()
-    pairs = (pairs.join(texts, "id").select(F.col("id").alias("later"), "first", "lines", "sizes")
+    pairs = (pairs.join(texts, "id").select(F.col("id").alias("later"), "version", "first", "lines", "sizes")
              .join(texts.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-             .select("later", "earlier", "lines", "sizes"))
+             .select("later", "version", "earlier", "lines", "sizes"))
 
     def make():
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [repeated_blocks(*row, least)
-                     for row in zip(*(c.to_pylist() for c in batch.columns[1:]))]
+                     for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             return pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["id", "lines"])
+                [*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["id", "version", "lines"])
         return run
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (map_batches(pairs, make, f"id {kind}, lines array<int>").where(F.size("lines") > 0)
-            .select("id", F.explode("lines").alias("line")).distinct()
-            .groupBy("id").agg(F.collect_list("line").alias("lines")).withColumnRenamed("id", id_col))
+    return (map_batches(pairs, make, f"id {kind}, version long, lines array<int>").where(F.size("lines") > 0)
+            .select("id", "version", F.explode("lines").alias("line")).distinct()
+            .groupBy("id", "version").agg(F.collect_list("line").alias("lines")).withColumnRenamed("id", id_col))
 
 
 def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -119,15 +127,17 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """All rows and columns of ``docs``, with repeated blocks of lines taken out of the text.
 
     Adds ``lines_removed``.  Every line stays in the first document that has it (by id).  A text
-    may become empty; null and short texts stay as they are.  Ids should be unique; a row that is
-    repeated as a whole is cleaned alike each time, and rows with a null id are left alone.
+    may become empty; null and short texts stay as they are.  A row that is repeated as a whole is
+    cleaned alike each time, texts that share an id are not compared with each other, and rows with
+    a null id are left alone.
     """
     found = repeated_lines(docs, id_col=id_col, text_col=text_col, rare=rare, least=least) \
-        .select(F.col(id_col).alias("__id"), F.col("lines").alias("__lines"))
+        .select(F.col(id_col).alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines"))
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1),
                                  lambda _, i: ~F.array_contains("__lines", i)), "\n")
     removed = F.coalesce(F.size("__lines"), F.lit(0))
     columns = [F.when(F.col("__lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col
                else F.col(c) for c in docs.columns if c != "lines_removed"]
-    return docs.join(found, F.col(id_col) == F.col("__id"), "left") \
+    same = (F.col(id_col) == F.col("__id")) & (F.xxhash64(F.col(text_col).cast("string")) == F.col("__version"))
+    return docs.join(found, same, "left") \
         .select(*columns, F.when(F.col("__lines").isNull(), 0).otherwise(removed).alias("lines_removed"))

@@ -79,17 +79,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], *, id_col: s
     URLs that a fixed rule fits are the examples to learn from.  For the others, the mined rule of
     the highest confidence decides, then that of the highest support; without one, ``default``.
     Null URLs and those without ``://`` have an empty host and path.  Also returns ``mined``, the
-    deciding tokens.  Ids should be unique; an empty table gives no rows.
+    deciding tokens.  Each row is judged by its URL alone, so ids may be null or repeated; an empty table
+    gives no rows.
     """
     url = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"))
     url = url.select("id", host("url").alias("host"), path("url").alias("path"))
     url = url.withColumn("fixed", fitting_rule(F.col("host"), F.col("path"), rules)) \
         .withColumn("tokens", tokens(F.col("host"), F.col("path")))
     mined = mine_rules(url.where("fixed is not null").select("tokens", "fixed.verdict"), **mining)
-    rest = url.where("fixed is null").select("id", "tokens", F.explode("tokens").alias("key"))
+    rest = url.where("fixed is null").groupBy("host", "path").agg(F.first("tokens").alias("tokens")) \
+        .select("host", "path", "tokens", F.explode("tokens").alias("key"))
     best = (rest.join(mined, "key").where(F.size(F.array_except("antecedent", "tokens")) == 0)
-            .groupBy("id").agg(F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best")))
-    return url.join(best, "id", "left").select(
+            .groupBy("host", "path").agg(F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best")))
+    return url.join(best, ["host", "path"], "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("fixed.rule").alias("rule"),
         F.coalesce("fixed.verdict", "best.verdict", F.lit(default)).alias("verdict"),
         F.col("best.antecedent").alias("mined"))

@@ -40,19 +40,21 @@ def _spans(text: Column, kind: str, pattern: str, order: int) -> Column:
 
 
 def find_candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    owner_col: str = "source") -> DataFrame:
-    """``id``, ``owner`` and ``spans`` of every text, sorted by place.
+                    repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
+    """``id``, ``repository``, ``owner`` and ``spans`` of every text, sorted by place.
 
     Kinds are those of ``PATTERNS``, and ``opaque`` for long mixed strings that overlap none of them.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+        F.col(id_col).alias("id"),
+        *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
+          for c, name in ((repository_col, "repository"), (owner_col, "owner"))),
         F.concat(*(_spans(text, k, p, i) for i, (k, p) in enumerate(PATTERNS.items()))).alias("known"),
         _spans(text, "opaque", OPAQUE, len(PATTERNS)).alias("opaque"))
     new = F.filter("opaque", lambda o: ~F.exists(
         "known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
-    return found.select("id", "owner", F.array_sort(F.concat("known", new)).alias("spans"))
+    return found.select("id", "repository", "owner", F.array_sort(F.concat("known", new)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -62,26 +64,22 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     A value is ``live`` if at most ``max_owners`` owners have it anywhere in the corpus, however many
     of their repositories do; otherwise it is an example.  Returns the id column and ``spans``:
     ``start``, ``end`` (code points), ``kind``, ``repositories``, ``owners`` and ``live``, in order of
-    place.  Opaque strings are reported only if live.  Null owners count as one owner.  Null and
-    empty texts and texts without finds get an empty list.  A repeated row is returned each time with
-    the same spans; different texts should have different ids.
+    place.  Opaque strings are reported only if live.  Null owners count as one owner, and so do null
+    repositories.  Null and empty texts and texts without finds get an empty list.  Every row is
+    searched on its own, so ids may be null or repeated.
     """
-    both = docs.withColumn("__repository", F.col(repository_col).cast("string"))
-    found = saved(find_candidates(both, id_col=id_col, text_col=text_col, owner_col=owner_col)
-                  if repository_col == id_col else
-                  find_candidates(both, id_col=id_col, text_col=text_col, owner_col=owner_col)
-                  .join(both.select(F.col(id_col).alias("id"), "__repository"), "id"), "secrets")
-    if repository_col == id_col:
-        found = found.withColumn("__repository", F.col("id").cast("string"))
-    each = found.select("id", "owner", "__repository", F.explode("spans").alias("s")) \
-        .select("id", "owner", "__repository", "s", F.xxhash64("s.value").alias("value"))
-    owned = (each.select("value", "owner", "__repository").distinct()
+    found = saved(find_candidates(docs, id_col=id_col, text_col=text_col, repository_col=repository_col,
+                                  owner_col=owner_col)
+                  .withColumn("row", F.monotonically_increasing_id()), "secrets")
+    each = found.select("row", "owner", "repository", F.explode("spans").alias("s")) \
+        .withColumn("value", F.xxhash64("s.value"))
+    owned = (each.select("value", "owner", "repository").distinct()
              .groupBy("value", "owner").agg(F.count("*").alias("n"))
              .groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners")))
     judged = each.join(owned, "value").withColumn("live", F.col("owners") <= max_owners) \
         .where("s.kind != 'opaque' or live") \
-        .groupBy("id").agg(F.array_sort(F.collect_set(F.struct(
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
             "s.start", "s.order", "s.end", "s.kind", "repositories", "owners", "live"))).alias("spans"))
     none = F.array().cast(judged.schema["spans"].dataType)
-    return found.select("id").join(judged, "id", "left") \
+    return found.select("id", "row").join(judged, "row", "left") \
         .select(F.col("id").alias(id_col), F.coalesce("spans", none).alias("spans"))

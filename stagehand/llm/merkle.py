@@ -103,17 +103,22 @@ def compare_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     the next document (by id; the first follows the last).  Returns the id column, ``n_chars``,
     ``edited_sha256``, both fingerprints, ``near_edited`` and ``near_next`` (likeness to the edited
     text's tree and to the next document's) and ``changed``, the first section and paragraph that
-    differ.  Ids must be unique and not null; null texts count as empty.
+    differ.  Null texts count as empty.  A null id comes first, texts that share an id follow each
+    other in a fixed order, and a row that is repeated as a whole is one document, returned each time.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    order = with_neighbours(docs.select("id", F.length("text").alias("n")), "id", "n")
-    docs = docs.join(order, "id")
-    heads = docs.select(F.col("previous").alias("id"),
-                        F.expr("substring(text, 1, previous_value div 4)").alias("head"),
-                        parts(tree("text")).alias("next_parts"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    docs = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version")).alias("key"),
+                       text.alias("text"))
+    sizes = docs.select("key", F.length("text").alias("n")).distinct()
+    # Merged, so that texts are shuffled once for this join, the count of copies and the join below.
+    order = with_neighbours(sizes, "key", "n").hint("merge")
+    heads = docs.join(order, "key") \
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1") \
+        .select(F.col("previous").alias("key"), F.expr("substring(text, 1, previous_value div 4)").alias("head"),
+                parts(tree("text")).alias("next_parts"))
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 4)"), "head")
-    both = docs.select("id", "text").join(heads, "id").select(
-        "id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+    both = docs.join(heads, "key").select(
+        "key.id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         tree("text").alias("nodes"), tree(edited).alias("edited"), "next_parts")
     return both.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", fingerprint("nodes").alias("fingerprint"),

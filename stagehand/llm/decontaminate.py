@@ -95,7 +95,7 @@ def _blocks(tests: DataFrame, item_col: str, text_col: str, max_chars: int) -> I
 def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text", window: int = 10,
-                       max_chars: int = 50_000_000) -> DataFrame:
+                       max_chars: int = 2_000_000) -> DataFrame:
     """What each document shares with the tests.
 
     Returns the id column, ``n_words``, ``hits`` (runs of words inside occurring windows, as
@@ -153,7 +153,7 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_
 
 def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", window: int = 10,
-                         max_share: float = 0.5, max_chars: int = 50_000_000) -> DataFrame:
+                         max_share: float = 0.5, max_chars: int = 2_000_000) -> DataFrame:
     """The documents without passages of the tests.
 
     From each text goes everything between the first and last word of a run of hit words, again

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import stagehand
 from stagehand.session import new_work_dir
@@ -32,7 +33,7 @@ _shipped: set[str] = set()
 
 
 def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
+              schema: StructType | str) -> DataFrame:
     """``df.mapInArrow``, with this package sent to the executors once per application."""
     context, package = df.sparkSession.sparkContext, Path(stagehand.__file__).parent
     if context.applicationId not in _shipped and package.is_dir():
@@ -43,7 +44,7 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: StructType | str) -> DataFrame:
     """Run a function over the rows in small Arrow batches.
 
     ``make`` builds the function once per task, so that tables it needs are set up there.

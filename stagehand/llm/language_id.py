@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagehand.llm.common import map_arrow, map_batches
 
@@ -137,8 +138,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], *, id_co
                 [id_col, "lang_pred", "score"])
         return run
 
-    return map_batches(docs, make, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, "
-                                   "lang_pred string, score double")
+    schema = StructType(docs.schema.fields[:1]).add("lang_pred", "string").add("score", "double")
+    return map_batches(docs, make, schema)
 
 
 def held_out(id_col: str | Column, folds: int = 5) -> Column:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stagehand.llm.common import map_batches, saved
 from stagehand.llm.components import connected_components
@@ -51,7 +52,7 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                                               [id_col, "bits"])
         return run
 
-    return map_batches(docs, make, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, bits long")
+    return map_batches(docs, make, StructType(docs.schema.fields[:1]).add("bits", "long"))
 
 
 def _halves(bits: str | Column) -> Column:

@@ -110,12 +110,12 @@ def compare_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version")).alias("key"),
                        text.alias("text"))
     sizes = docs.select("key", F.length("text").alias("n")).distinct()
-    # Merged, so that texts are shuffled once for this join, the count of copies and the join below.
-    order = with_neighbours(sizes, "key", "n").hint("merge")
-    heads = docs.join(order, "key") \
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1") \
-        .select(F.col("previous").alias("key"), F.expr("substring(text, 1, previous_value div 4)").alias("head"),
-                parts(tree("text")).alias("next_parts"))
+    order = with_neighbours(sizes, "key", "n")
+    heads = docs.join(order, "key").select(
+        F.col("previous").alias("key"), F.expr("substring(text, 1, previous_value div 4)").alias("head"),
+        parts(tree("text")).alias("next_parts"))
+    # One of each repeated row; this needs the shuffle of the join below and no other.
+    heads = heads.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("copy = 1")
     edited = F.concat(F.expr("substring(text, 1, length(text) - length(text) div 4)"), "head")
     both = docs.join(heads, "key").select(
         "key.id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),

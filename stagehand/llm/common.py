@@ -32,14 +32,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 _shipped: set[str] = set()
 
 
-def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow``, with this package sent to the executors once per application."""
+def ship_package(df: DataFrame) -> None:
+    """Send this package to the executors, once per application."""
     context, package = df.sparkSession.sparkContext, Path(stagehand.__file__).parent
     if context.applicationId not in _shipped and package.is_dir():
         target = f"{tempfile.mkdtemp(prefix='package-')}/{package.name}"
         context.addPyFile(shutil.make_archive(target, "zip", package.parent, package.name))
         _shipped.add(context.applicationId)
+
+
+def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow``, with this package sent to the executors."""
+    ship_package(df)
     return df.mapInArrow(run, schema)
 
 

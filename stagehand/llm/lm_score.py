@@ -1,9 +1,14 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 One model is counted on target documents, the other on the whole corpus.  Both are interpolated
-bigram models over one hashed vocabulary, and the corpus's counts are scaled to the target's number
+bigram models over all words of the corpus, and the corpus's counts are scaled to the target's number
 of words, so that smoothing weighs alike in both.  A document's score is its loss per word under the
 target model less that under the corpus model: the lower, the more it reads like the target.
+
+Every distinct word and pair has a count of its own.  Documents are dealt into chunks that one task
+can hold; each chunk sends its counts, split by ranges of hashes, to be added up with those of the
+other chunks, and gets back the sums for the words and pairs it has.  So a very common word is one
+entry for each chunk, and no task or driver holds the counts of the whole corpus.
 """
 
 from __future__ import annotations
@@ -12,31 +17,27 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import map_arrow, map_batches
+from stagehand.llm.common import ship_package
 
 _STEP = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-class HashedBigrams:
-    """Turns a text into vocabulary slots: one for each word, then one for each pair of neighbours.
+class Bigrams:
+    """Turns a text into 64-bit hashes of its words and of its pairs of neighbours.
 
-    Slots below ``1 << words`` are for words, the next ``1 << pairs`` for pairs.
+    Hashes of words are even, those of pairs odd.
     """
 
-    def __init__(self, words: int, pairs: int):
-        self.words, self.pairs = words, pairs
+    def __init__(self):
         with np.errstate(over="ignore"):
             self.up = np.cumprod(np.full(4 * _STEP, _BASE, np.uint64))
             self.down = np.cumprod(np.full(4 * _STEP, pow(_BASE, -1, 1 << 64), np.uint64))
 
-    @property
-    def size(self) -> int:
-        return (1 << self.words) + (1 << self.pairs)
-
     def _hashes(self, text: str) -> np.ndarray:
         """A 64-bit hash of each run of characters above the space, with A-Z lower-cased."""
         b = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
@@ -47,8 +48,8 @@ class HashedBigrams:
         h ^= h >> np.uint64(32)
         return h * np.uint64(0xD6E8FEB86659FD93)
 
-    def slots(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Slots of the text's words, and of its pairs, the first of which has no left word."""
+    def grams(self, text: str | None) -> np.ndarray:
+        """The text's words in a first row, and its pairs, the first of which has no left word."""
         text, parts, start = text or "", [], 0
         while start < len(text):
             end = start + _STEP
@@ -60,103 +61,134 @@ class HashedBigrams:
         h = np.concatenate(parts) if parts else np.empty(0, np.uint64)
         before = np.concatenate((np.zeros(1, np.uint64), h[:-1]))[:len(h)]
         pair = (before * np.uint64(0xC2B2AE3D27D4EB4F) ^ h) * np.uint64(_BASE)
-        return ((h >> np.uint64(64 - self.words)).astype(np.int64),
-                (pair >> np.uint64(64 - self.pairs)).astype(np.int64) + (1 << self.words))
-
-
-def count_models(docs: DataFrame, *, text_col: str = "text", target_col: str = "is_target",
-                 words: int = 18, pairs: int = 21) -> np.ndarray:
-    """How often each slot occurs in target documents and in all: an array of two rows.
-
-    Every document is counted.  Each task sends its sums by slot; the result has a fixed size.
+        pair ^= pair >> np.uint64(32)
+        return np.stack((h & ~np.uint64(1), pair * np.uint64(_BASE) | np.uint64(1)))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second: small ones compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(8, -1).T.tobytes(), kind)
+
+
+def _chunk_counts(docs: DataFrame, target: DataFrame, chunks: int) -> DataFrame:
+    """For each chunk and range of hashes: the distinct grams in order, with their counts in target
+    documents and in all.  A chunk has a row for every range."""
+    def count(texts: pa.Table, targets: pa.Table) -> pa.Table:
+        bigrams = Bigrams()
+        chosen = pc.is_in(texts["id"], value_set=targets["id"].combine_chunks()).to_pylist()
+        found: tuple[list, list] = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
+        for text, is_target in zip(texts["text"], chosen):
+            found[is_target].append(bigrams.grams(text.as_py()).ravel())
+        (others, n_others), (wanted, n_wanted) = (
+            np.unique(np.concatenate(f), return_counts=True) for f in found)
+        grams = np.union1d(others, wanted)
+        counts = np.zeros((2, len(grams)), np.int64)
+        counts[0, np.searchsorted(grams, wanted)] = n_wanted
+        counts[1, np.searchsorted(grams, others)] = n_others
+        counts[1] += counts[0]
+        ranges = (grams >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
+        edges = np.searchsorted(ranges, np.arange(chunks + 1, dtype=np.uint64))
+        rows = [(texts["chunk"][0].as_py(), k, _packed(np.diff(grams[a:b], prepend=np.uint64(0))),
+                 _packed(counts[0, a:b]), _packed(counts[1, a:b]))
+                for k, (a, b) in enumerate(zip(edges, edges[1:]))] if len(texts) else []
+        return pa.table([pa.array(c, t) for c, t in zip(
+            list(zip(*rows)) or [[]] * 5, (pa.int64(), pa.int64(), *[pa.binary()] * 3))],
+            ["chunk", "range", "grams", "t", "b"])
+
+    return docs.groupBy("chunk").cogroup(target.groupBy("chunk")).applyInArrow(
+        count, "chunk long, range long, grams binary, t binary, b binary")
+
+
+def _corpus_counts(sent: DataFrame) -> DataFrame:
+    """The counts of ``_chunk_counts`` added up over all chunks, for the grams that each chunk has.
+
+    Adds ``size``: how many distinct words the range has, and how often they occur in target
+    documents and in all.
     """
-    texts = docs.select(F.col(text_col).cast("string"), F.coalesce(target_col, F.lit(False)))
-
-    def count(batches):
-        grams = HashedBigrams(words, pairs)
-        counts = np.zeros((2, grams.size), np.int64)
-        for batch in batches:
-            for text, is_target in zip(*(c.to_pylist() for c in batch.columns)):
-                for slots in grams.slots(text):
-                    np.add.at(counts[1], slots, 1)
-                    if is_target:
-                        np.add.at(counts[0], slots, 1)
-        used = np.flatnonzero(counts[1])
-        for part in np.array_split(used, len(used) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(counts[0, part]), pa.array(counts[1, part])], ["slot", "t", "b"])
-
-    sums = map_arrow(texts, count, "slot long, t long, b long") \
-        .groupBy("slot").agg(F.sum("t").alias("t"), F.sum("b").alias("b")) \
-        .select(F.col("slot").cast("int"), F.col("t").cast("double"), F.col("b").cast("double")).toArrow()
-    counts = np.zeros((2, (1 << words) + (1 << pairs)))
-    counts[:, sums["slot"].to_numpy()] = sums["t"].to_numpy(), sums["b"].to_numpy()
-    return counts
-
-
-def cross_entropy_difference(docs: DataFrame, counts: np.ndarray, *, id_col: str = "doc_id",
-                             text_col: str = "text", words: int = 18, pairs: int = 21,
-                             weight: float = 5.0) -> DataFrame:
-    """The id column, ``n_words`` and the losses per word.
+    def add(rows: pa.Table) -> pa.Table:
+        parts = [np.cumsum(_unpacked(g.as_py(), np.uint64), dtype=np.uint64) for g in rows["grams"]]
+        edges = np.cumsum([len(p) for p in parts])[:-1]
+        grams, at = np.unique(np.concatenate(parts), return_inverse=True)
+        words, sums, size = grams % np.uint64(2) == 0, [], []
+        for name in "tb":
+            each = np.concatenate([_unpacked(c.as_py(), np.int64) for c in rows[name]])
+            total = np.bincount(at, each, len(grams)).astype(np.int64)
+            size.append(int(total[words].sum()))
+            sums.append([_packed(p) for p in np.split(total[at], edges)])
+        return pa.table([rows["chunk"], rows["range"], pa.array(sums[0], pa.binary()), pa.array(sums[1], pa.binary()),
+                         pa.array([[int(words.sum()), *size]] * len(rows), pa.list_(pa.int64()))],
+                        ["chunk", "range", "t", "b", "size"])
+
+    return sent.groupBy("range").applyInArrow(add, "chunk long, range long, t binary, b binary, size array<long>")
+
+
+def _losses(docs: DataFrame, counts: DataFrame, weight: float) -> DataFrame:
+    """The losses per word of each document, from the counts of its chunk's grams.
 
     ``corpus_loss`` and ``target_loss`` leave the document's own words out of the counts of the
     corpus; ``own_target_loss`` does so for the target's too, which is right for documents that were
     counted there.  ``weight`` is how many words of evidence the shorter context counts for.  Texts
-    without words have losses of 0.
+    without words have losses of 0.  ``target_words`` is how many words were counted there in all.
     """
-    docs = docs.select(id_col, F.col(text_col).cast("string"))
-    n = 1 << words
-    totals = counts[:, :n].sum(1)
-    shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    def make():
-        grams, table = HashedBigrams(words, pairs), shared.value
+    def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
+        bigrams, sums = Bigrams(), sums.sort_by("range")
+        n, *totals = np.sum(sums["size"].to_pylist(), axis=0).tolist()
+        table = [np.concatenate([_unpacked(c.as_py(), np.int64) for c in sums[name]]) for name in "tb"]
         scale = totals[0] / totals[1] if totals[0] else 1.0
-
-        def loss(word, pair, row: int, own: bool, factor: float) -> float:
-            c = [table[row][s] for s in (word, pair)]
-            total = totals[row]
-            if own:
-                for i, s in enumerate((word, pair)):
-                    _, at, times = np.unique(s, return_inverse=True, return_counts=True)
-                    c[i] = np.maximum(c[i] - times[at], 0)
-                total = max(total - len(word), 0)
-            before = np.concatenate(([total], c[0][:-1])) * factor
-            single = (c[0] * factor + 1) / (total * factor + n)
-            return float(-np.log((c[1] * factor + weight * single) / (before + weight)).mean())
-
-        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                word, pair = grams.slots(text)
-                rows.append((len(word), loss(word, pair, 1, True, scale), loss(word, pair, 0, False, 1.0),
-                             loss(word, pair, 0, True, 1.0)) if len(word) else (0, 0.0, 0.0, 0.0))
-            columns = list(zip(*rows)) or [[]] * 4
-            return pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(columns[0], pa.int64()),
-                 *(pa.array(c, pa.float64()) for c in columns[1:])],
-                [id_col, "n_words", "corpus_loss", "target_loss", "own_target_loss"])
-        return run
-
-    return map_batches(docs, make, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, n_words long, "
-                                   "corpus_loss double, target_loss double, own_target_loss double")
+        each = [bigrams.grams(t.as_py()) for t in texts["text"]]
+        lengths = [g.shape[1] for g in each]
+        each = np.concatenate([g.ravel() for g in each])
+        at = np.unique(each, return_inverse=True)[1]
+
+        def loss(slots: np.ndarray, own: np.ndarray, row: int, factor: float) -> float:
+            word, pair = np.maximum(table[row][slots] - own, 0) * factor
+            total = max(totals[row] - (slots.shape[1] if own.any() else 0), 0) * factor
+            before = np.concatenate(([total], word[:-1]))
+            single = (word + 1) / (total + n)
+            return float(-np.log((pair + weight * single) / (before + weight)).mean())
+
+        rows, start = [], 0
+        for length in lengths:
+            slots, start = at[start:start + 2 * length].reshape(2, length), start + 2 * length
+            if not length:
+                rows.append((0, 0.0, 0.0, 0.0))
+                continue
+            _, which, times = np.unique(slots, return_inverse=True, return_counts=True)
+            own = times[which].reshape(slots.shape)
+            rows.append((length, loss(slots, own, 1, scale), loss(slots, own * 0, 0, 1.0), loss(slots, own, 0, 1.0)))
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.table([texts["id"], pa.array(columns[0], pa.int64()), *(pa.array(c, pa.float64()) for c in columns[1:]),
+                         pa.array([totals[0]] * len(rows), pa.int64())],
+                        ["id", "n_words", "corpus_loss", "target_loss", "own_target_loss", "target_words"])
+
+    return docs.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(
+        score, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, corpus_loss double, "
+               "target_loss double, own_target_loss double, target_words long")
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", weight: float = 5.0, chunk_bytes: int = 12_000_000) -> DataFrame:
     """The id column, ``n_words``, ``target_loss``, ``corpus_loss`` and their difference, ``score``.
 
     ``target_ids`` has the ids of the target documents in its only column.  A document's own words
     never count for it.  Without target documents, and for texts without words, the score is 0.
-    Null texts have no words; ids should be unique.
+    Null texts have no words; ids should be unique.  ``chunk_bytes`` is about how much text one task
+    holds; it does not change the result.
     """
-    target = target_ids.toDF("__target").distinct()  # grows with the corpus: never broadcast it
-    flagged = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text")) \
-        .join(target.hint("merge"), F.col("__id") == F.col("__target"), "left") \
-        .select("text", F.col("__target").isNotNull().alias("is_target"))
-    counts = count_models(flagged)
-    losses = cross_entropy_difference(docs, counts, id_col=id_col, text_col=text_col) \
-        .join(target, F.col(id_col) == F.col("__target"), "left")
+    ship_package(docs)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
+    target = target_ids.toDF("id").select(F.col("id").cast(docs.schema["id"].dataType)) \
+        .where("id is not null").distinct()  # grows with the corpus: never broadcast it
+    chunk = F.pmod(F.when(F.col("id").isNotNull(), F.xxhash64("id")), F.lit(chunks)).alias("chunk")
+    any_chunk = F.pmod(F.xxhash64("text"), F.lit(chunks))
+    docs = docs.select(F.coalesce(chunk, any_chunk).alias("chunk"), "id", "text")
+    counts = _corpus_counts(_chunk_counts(docs, target.select(chunk, "id"), chunks))
+    losses = _losses(docs, counts, weight).join(target.toDF("__target"), F.col("id") == F.col("__target"), "left")
     loss = F.when(F.col("__target").isNull(), F.col("target_loss")).otherwise(F.col("own_target_loss"))
-    score = loss - F.col("corpus_loss") if counts[0].any() else F.lit(0.0)
-    return losses.select(id_col, "n_words", loss.alias("target_loss"), "corpus_loss", score.alias("score"))
+    score = F.when(F.col("target_words") == 0, 0.0).otherwise(loss - F.col("corpus_loss"))
+    return losses.select(F.col("id").alias(id_col), "n_words", loss.alias("target_loss"), "corpus_loss", score.alias("score"))

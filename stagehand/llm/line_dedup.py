@@ -1,13 +1,16 @@
 """Delete blocks of lines that an earlier document already has.
 
 Documents that overlap are found through lines they share; each such pair is aligned line by line
-with patience diff, and the later document loses the blocks that both have in common.
+with patience diff, and the later document loses the blocks that both have in common.  What the
+alignment leaves, such as passages that stand twice or in another order, is then searched for
+blocks that stand anywhere in the earlier document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -55,22 +58,79 @@ def common_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+class LineRuns:
+    """A suffix automaton of a text's lines: knows every run of consecutive lines in it."""
+
+    def __init__(self, lines: list[int]):
+        self.next: list[dict[int, int]] = [{}]
+        self.link, self.length, last = [-1], [0], 0
+        for line in lines:
+            new, at = self._add({}, 0, self.length[last] + 1), last
+            while at >= 0 and line not in self.next[at]:
+                self.next[at][line] = new
+                at = self.link[at]
+            if at >= 0:
+                to = self.next[at][line]
+                if self.length[to] != self.length[at] + 1:
+                    old, to = to, self._add(dict(self.next[to]), self.link[to], self.length[at] + 1)
+                    self.link[old] = to
+                    while at >= 0 and self.next[at].get(line) == old:
+                        self.next[at][line] = to
+                        at = self.link[at]
+                self.link[new] = to
+            last = new
+
+    def _add(self, following: dict[int, int], link: int, length: int) -> int:
+        self.next.append(following)
+        self.link.append(link)
+        self.length.append(length)
+        return len(self.next) - 1
+
+    def longest(self, lines: list[int]) -> list[int]:
+        """For each line, how many lines up to it the longest run has that is in the text too."""
+        out, at, n = [], 0, 0
+        for line in lines:
+            while at and line not in self.next[at]:
+                at = self.link[at]
+                n = self.length[at]
+            if line in self.next[at]:
+                at, n = self.next[at][line], n + 1
+            out.append(n)
+        return out
+
+
 def repeated_blocks(earlier: list[int], later: list[int], sizes: list[int], least: int) -> list[int]:
-    """Line numbers of the later text in aligned common blocks of at least ``least`` characters.
+    """Line numbers of the later text in common blocks of at least ``least`` characters.
 
-    Blank lines have the value 0 and belong to the block around them.
+    Blank lines have the value 0 and belong to the block around them.  Without the returned lines,
+    the later text has no such block left.
     """
-    a = [i for i, line in enumerate(earlier) if line]
+    a = [line for line in earlier if line]
     b = [j for j, line in enumerate(later) if line]
-    out, block, last = [], [], (-2, -2)
-    for i, j in [*common_lines([earlier[i] for i in a], [later[j] for j in b]), (-9, -9)]:
+    out, block, last = set(), [], (-2, -2)
+    for i, j in [*common_lines(a, [later[j] for j in b]), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
             if sum(sizes[b[x]] for x in block) >= least:
-                out += range(b[block[0]], b[block[-1]] + 1)
+                out.update(range(b[block[0]], b[block[-1]] + 1))
             block = []
         block.append(j)
         last = i, j
-    return out
+    known, runs = set(a), None
+    while True:
+        b = [j for j in b if j not in out]
+        size = most = 0
+        for j in b:
+            size = size + sizes[j] if later[j] in known else 0
+            most = max(most, size)
+        if most < least:
+            return sorted(out)
+        runs, before = runs or LineRuns(a), len(out)
+        ends = [0, *accumulate(sizes[j] for j in b)]
+        for x, n in enumerate(runs.longest([later[j] for j in b]), 1):
+            if n and ends[x] - ends[x - n] >= least:
+                out.update(range(b[x - n], b[x - 1] + 1))
+        if len(out) == before:
+            return sorted(out)
 
 
 def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",

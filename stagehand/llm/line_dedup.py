@@ -12,12 +12,15 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagehand.llm.common import map_batches, saved
 
+_BASE = 0x9E3779B97F4A7C15
+
 
 def common_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Positions of aligned equal lines, by patience diff.
@@ -133,30 +136,56 @@ def repeated_blocks(earlier: list[int], later: list[int], sizes: list[int], leas
             return sorted(out)
 
 
+def linking_keys(texts: pa.RecordBatch, least: int) -> pa.RecordBatch:
+    """For each text (``id``, ``lines``, ``sizes``), the distinct hashes by which others are found.
+
+    Odd ones are for runs of lines: from each line on, and up to each line, the shortest run of at
+    least ``least`` characters.  Every line of a common block of that size is in such a run within
+    the block.  Even ones are for single lines that are shorter.
+    """
+    lines, sizes = (texts[c].flatten().to_numpy() for c in ("lines", "sizes"))
+    text = np.repeat(np.arange(len(texts)), texts["lines"].value_lengths().to_numpy())
+    lines, sizes, text = (x[lines != 0] for x in (lines.astype(np.uint64), sizes, text))
+    each, ends = np.arange(len(lines)), np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    past = np.searchsorted(ends, ends[:-1] + least)
+    begin = np.searchsorted(ends, ends[1:] - least, "right") - 1
+    on, up_to = past <= np.searchsorted(text, text, "right"), begin >= np.searchsorted(text, text)
+    start, end = np.concatenate((each[on], begin[up_to])), np.concatenate((past[on], each[up_to] + 1))
+    up, down = (np.cumprod(np.full(len(lines), x, np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines * up, dtype=np.uint64)))
+    runs = (sums[end] - sums[start]) * down[start]
+    short = sizes < least
+    keys = np.concatenate(((runs ^ runs >> np.uint64(32)) | np.uint64(1), lines[short] & ~np.uint64(1)))
+    text = np.concatenate((text[start], text[short]))
+    order = np.lexsort((keys, text))
+    keys, text = keys[order], text[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+    return pa.RecordBatch.from_arrays([texts["id"].take(pa.array(text[new])), pa.array(keys[new].view(np.int64))],
+                                      ["id", "line"])
+
+
 def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                    rare: int = 20, least: int = 40) -> DataFrame:
     """The id column, ``version`` (the text's hash) and ``lines``: numbers of the lines that earlier
     documents already have.
 
-    Every line points to the first document that has it, so a group of copies gives one pair for
-    each copy.  A document is aligned with those first documents that share a rare line with it:
-    one found in at most ``rare`` documents, or the rarest of all lines it shares.  A frequent line
-    of at least ``least`` characters leads to its first document too, as it may be a block by itself.
-    Blocks of under ``least`` characters stay.  Only documents that lose lines are returned.
+    Every line, and every run of lines that just reaches ``least`` characters, points to the first
+    document that has it, so a group of copies gives one pair for each copy.  A document is aligned
+    with the first documents of all its runs, however frequent, as each may be a block by itself.
+    Shorter lines count if they are rare: found in at most ``rare`` documents, or the rarest of all
+    that the document shares.  Blocks of under ``least`` characters stay.  Only documents that lose lines are returned.
     """
     text = F.col(text_col).cast("string")
     lines = F.transform(F.split(text, "\n", -1), lambda x: F.trim(F.translate(x, "\r\t", "  ")))
 
-    def number(line: Column) -> Column:
-        """Blank lines are 0; the lowest bit tells lines of at least ``least`` characters."""
-        even = F.xxhash64(line).bitwiseAND(-2)
-        return F.when(line == "", 0).otherwise(even + (F.length(line) >= least).cast("long"))
-
     texts = saved(docs.where(F.length(text) >= least).select(
         F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
-        F.transform(lines, number).alias("lines"),
+        F.transform(lines, lambda x: F.when(x == "", 0).otherwise(F.xxhash64(x))).alias("lines"),
         F.transform(lines, F.length).alias("sizes")), "lines")
-    each = texts.select("id", F.explode(F.array_distinct("lines")).alias("line")).where("line != 0")
+    kind = texts.schema["id"].dataType.simpleString()
+    each = map_batches(texts.select("id", "lines", "sizes"), lambda: lambda batch: linking_keys(batch, least),
+                       f"id {kind}, line long")
     # Stored, so that the join below has its own shuffle and can split a very frequent line.
     first = saved(each.groupBy("line").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                   .where("n > 1"), "first-lines")
@@ -176,7 +205,6 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 [*batch.columns[:2], pa.array(found, pa.list_(pa.int32()))], ["id", "version", "lines"])
         return run
 
-    kind = texts.schema["id"].dataType.simpleString()
     return (map_batches(pairs, make, f"id {kind}, version long, lines array<int>").where(F.size("lines") > 0)
             .select("id", "version", F.explode("lines").alias("line")).distinct()
             .groupBy("id", "version").agg(F.collect_list("line").alias("lines")).withColumnRenamed("id", id_col))

@@ -81,15 +81,70 @@ class TestWindows:
         return hit, items
 
 
-def _blocks(tests: DataFrame, item_col: str, text_col: str, max_chars: int) -> Iterator[list]:
+def _blocks(tests: DataFrame, item_col: str, text_col: str, max_chars: int) -> list[DataFrame]:
     """The tests in blocks of about ``max_chars`` characters, which is what one task can hold."""
     tests = tests.select(F.col(item_col).cast("string").alias("item"),
                          F.col(text_col).cast("string").alias("text"))
-    total = tests.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = total // max_chars + 1
-    for k in range(n):
-        rows = tests if n == 1 else tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k)
-        yield [tuple(r) for r in rows.collect()]
+    n = (tests.agg(F.sum(F.length("text"))).first()[0] or 0) // max_chars + 1
+    return [tests if n == 1 else tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
+
+
+def _runs(hit: np.ndarray) -> list[list[int]]:
+    """First and past-last number of each run of hit words."""
+    return np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0])))).reshape(-1, 2).tolist()
+
+
+def _cut(text: str, words: list[re.Match], runs: list[list[int]]) -> str:
+    """The text without what lies between the first and last word of each run."""
+    parts, last = [], 0
+    for a, b in runs:
+        parts.append(text[last:words[a].start()])
+        last = words[b - 1].end()
+    return "".join(parts) + text[last:]
+
+
+def _search(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
+    """``find_test_passages`` for tests that one task can hold; ``docs`` has an id and a text."""
+    id_col = docs.columns[0]
+    runs_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
+
+    def make():
+        windows = TestWindows(shared.value, window)
+
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            counts, hits, items = [], [], []
+            for text in batch.column(1).to_pylist():
+                words = WORD.findall(lower(text or ""))
+                hit, found = windows.find(words)
+                counts.append(len(words))
+                hits.append([{"start": a, "end": b} for a, b in _runs(hit)])
+                items.append(sorted(i for i in found if i is not None))
+            return pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, runs_type),
+                 pa.array(items, pa.list_(pa.string()))], [id_col, "n_words", "hits", "items"])
+        return run
+
+    return map_batches(docs, make, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, n_words long, "
+                                   "hits array<struct<start:int,end:int>>, items array<string>")
+
+
+def _search_all(docs: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
+    """``_search`` for several blocks, one pass each, with one result for each id.  Ids must be unique."""
+    every = saved(_search(docs, blocks[0], window), "passages")
+    for block in blocks[1:]:
+        every = every.union(saved(_search(docs, block, window).where("size(hits) > 0"), "passages"))
+    joined = every.groupBy(docs.columns[0]).agg(
+        F.first("n_words").alias("n_words"),
+        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    # Runs from different blocks may overlap: a run that begins inside the last one extends it.
+    return joined.withColumn("hits", F.expr("""
+        aggregate(hits, cast(array() as array<struct<start:int,end:int>>), (done, h) ->
+          if(size(done) > 0 and h.start <= element_at(done, -1).end,
+             concat(slice(done, 1, size(done) - 1), array(named_struct(
+               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, h.end)))),
+             concat(done, array(h))))"""))
 
 
 def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_id",
@@ -105,50 +160,11 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_
     searched in several blocks, one pass each.  Ids must be unique if there are several.  Empty
     tables of tests find nothing.
     """
-    docs = docs.select(id_col, F.col(text_col).cast("string"))
-    runs_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    schema = (f"`{id_col}` {docs.schema[0].dataType.simpleString()}, n_words long, "
-              "hits array<struct<start:int,end:int>>, items array<string>")
-
-    def search(block: list) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def make():
-            windows = TestWindows(shared.value, window)
-
-            def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-                counts, hits, items = [], [], []
-                for text in batch.column(1).to_pylist():
-                    words = WORD.findall(lower(text or ""))
-                    hit, found = windows.find(words)
-                    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
-                    counts.append(len(words))
-                    hits.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
-                    items.append(sorted(i for i in found if i is not None))
-                return pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, runs_type),
-                     pa.array(items, pa.list_(pa.string()))], [id_col, "n_words", "hits", "items"])
-            return run
-
-        return map_batches(docs, make, schema)
-
-    found = [search(block) for block in _blocks(tests, item_col, item_text_col, max_chars)]
-    if len(found) == 1:
-        return found[0]
-    every = saved(found[0], "passages")
-    for more in found[1:]:
-        every = every.union(saved(more, "passages"))
-    joined = every.groupBy(id_col).agg(
-        F.first("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    # Runs from different blocks may overlap: a run that begins inside the last one extends it.
-    return joined.withColumn("hits", F.expr("""
-        aggregate(hits, cast(array() as array<struct<start:int,end:int>>), (done, h) ->
-          if(size(done) > 0 and h.start <= element_at(done, -1).end,
-             concat(slice(done, 1, size(done) - 1), array(named_struct(
-               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, h.end)))),
-             concat(done, array(h))))"""))
+    docs = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
+    blocks = _blocks(tests, item_col, item_text_col, max_chars)
+    if len(blocks) == 1:
+        return _search(docs, blocks[0], window)
+    return _search_all(docs, blocks, window)
 
 
 def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "text",
@@ -159,37 +175,68 @@ def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "
     From each text goes everything between the first and last word of a run of hit words, again
     until no window occurs.  Documents of which more than ``max_share`` of the words were hit are
     dropped.  All other rows stay, with all their columns; texts without hits stay as they are.
+    Tests of over ``max_chars`` characters are searched in blocks, with the same result.
     """
+    blocks = _blocks(tests, item_col, item_text_col, max_chars)
+    if len(blocks) > 1:
+        return _remove_in_blocks(docs, blocks, text_col, window, max_share)
     columns, at = docs.columns, docs.columns.index(text_col)
-    for block in _blocks(tests, item_col, item_text_col, max_chars):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            windows = TestWindows(shared.value, window)
-
-            def clean(text: str | None) -> tuple[str | None, bool]:
-                before = lost = 0
-                while text:
-                    words = list(WORD.finditer(lower(text)))
-                    before = before or len(words)
-                    hit, _ = windows.find([w[0] for w in words])
-                    if not hit.any():
-                        break
-                    lost += int(hit.sum())
-                    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
-                    parts, last = [], 0
-                    for a, b in edges.reshape(-1, 2).tolist():
-                        parts.append(text[last:words[a].start()])
-                        last = words[b - 1].end()
-                    text = "".join(parts) + text[last:]
-                return text, lost <= max_share * before
-
-            for batch in batches:
-                cleaned = [clean(t) for t in batch.column(at).to_pylist()]
-                texts = pa.array([t for t, _ in cleaned], batch.schema.types[at])
-                arrays = [texts if i == at else c for i, c in enumerate(batch.columns)]
-                yield pa.RecordBatch.from_arrays(arrays, columns) \
-                    .filter(pa.array([kept for _, kept in cleaned], pa.bool_()))
-
-        docs = map_arrow(docs, run, docs.schema)
-    return docs
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in blocks[0].collect()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = TestWindows(shared.value, window)
+
+        def clean(text: str | None) -> tuple[str | None, bool]:
+            before = lost = 0
+            while text:
+                words = list(WORD.finditer(lower(text)))
+                before = before or len(words)
+                hit, _ = windows.find([w[0] for w in words])
+                if not hit.any():
+                    break
+                lost += int(hit.sum())
+                text = _cut(text, words, _runs(hit))
+            return text, lost <= max_share * before
+
+        for batch in batches:
+            cleaned = [clean(t) for t in batch.column(at).to_pylist()]
+            texts = pa.array([t for t, _ in cleaned], batch.schema.types[at])
+            arrays = [texts if i == at else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(arrays, columns) \
+                .filter(pa.array([kept for _, kept in cleaned], pa.bool_()))
+
+    return map_arrow(docs, run, docs.schema)
+
+
+def _remove_in_blocks(docs: DataFrame, blocks: list[DataFrame], text_col: str, window: int,
+                      max_share: float) -> DataFrame:
+    """``remove_test_passages`` for several blocks: a text is cut only when all have been searched.
+
+    Texts that were cut are searched again, by all blocks, until no window occurs.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "texts")
+    left = rows.select("__row", F.col(text_col).cast("string").alias("text"),
+                       F.lit(0).cast("long").alias("lost"), F.lit(None).cast("long").alias("words"))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = []
+        for text, hits in zip(batch["text"].to_pylist(), batch["hits"].to_pylist()):
+            texts.append(_cut(text, list(WORD.finditer(lower(text))), [[h["start"], h["end"]] for h in hits]))
+        return pa.RecordBatch.from_arrays([batch["__row"], pa.array(texts, pa.string()), batch["lost"], batch["words"]],
+                                          ["__row", "text", "lost", "words"])
+
+    edits = left.limit(0)
+    while True:
+        found = _search_all(left.select("__row", "text"), blocks, window).where("size(hits) > 0")
+        n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
+        hit = left.join(found, "__row").select("__row", "text", (F.col("lost") + n_hit).alias("lost"),
+                                               F.coalesce("words", "n_words").alias("words"), "hits")
+        left = saved(map_batches(hit, lambda: cut, left.schema), "cut-texts")
+        if left.isEmpty():
+            break
+        edits = edits.union(left)
+    last = edits.groupBy("__row").agg(F.max_by(F.struct("text", "lost", "words"), "lost").alias("__last"))
+    text = F.when(F.col("__last").isNull(), F.col(text_col)).otherwise(F.col("__last.text")).alias(text_col)
+    return rows.join(last, "__row", "left") \
+        .where(F.col("__last").isNull() | (F.col("__last.lost") <= max_share * F.col("__last.words"))) \
+        .select(*(text if c == text_col else F.col(c) for c in docs.columns))

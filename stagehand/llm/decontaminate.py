@@ -155,16 +155,20 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_
 
     Returns the id column, ``n_words``, ``hits`` (runs of words inside occurring windows, as
     first and past-last word number) and ``items`` (the tests that own these windows, as sorted
-    strings).  Null and empty texts have no words.  Tests with a null id count for ``hits`` only.
-    Every test is searched in every document: tests of over ``max_chars`` characters in all are
-    searched in several blocks, one pass each.  Ids must be unique if there are several.  Empty
-    tables of tests find nothing.
+    strings), one row for each row of ``docs``.  Null and empty texts have no words.  Tests with a
+    null id count for ``hits`` only.  Every test is searched in every document: tests of over
+    ``max_chars`` characters in all are searched in several blocks, one pass each.  Empty tables of
+    tests find nothing.
     """
     docs = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
     blocks = _blocks(tests, item_col, item_text_col, max_chars)
     if len(blocks) == 1:
         return _search(docs, blocks[0], window)
-    return _search_all(docs, blocks, window)
+    # Stored, so that every pass sees the same row numbers.
+    rows = saved(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
+                             .alias("key"), "text"), "texts")
+    return _search_all(rows, blocks, window) \
+        .select(F.col("key.id").alias(id_col), "n_words", "hits", "items")
 
 
 def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "text",

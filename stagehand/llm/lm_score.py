@@ -30,13 +30,14 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 class Bigrams:
     """Turns a text into 64-bit hashes of its words and of its pairs of neighbours.
 
-    Hashes of words are even, those of pairs odd.
+    Hashes of words are even, those of pairs odd.  ``texts`` are those that will be asked for.
     """
 
-    def __init__(self):
+    def __init__(self, texts: pa.ChunkedArray):
+        size = min(4 * _STEP, pc.max(pc.binary_length(texts)).as_py() or 0)
         with np.errstate(over="ignore"):
-            self.up = np.cumprod(np.full(4 * _STEP, _BASE, np.uint64))
-            self.down = np.cumprod(np.full(4 * _STEP, pow(_BASE, -1, 1 << 64), np.uint64))
+            self.up = np.cumprod(np.full(size, _BASE, np.uint64))
+            self.down = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
 
     def _hashes(self, text: str) -> np.ndarray:
         """A 64-bit hash of each run of characters above the space, with A-Z lower-cased."""
@@ -78,7 +79,7 @@ def _chunk_counts(docs: DataFrame, target: DataFrame, chunks: int) -> DataFrame:
     """For each chunk and range of hashes: the distinct grams in order, with their counts in target
     documents and in all.  A chunk has a row for every range."""
     def count(texts: pa.Table, targets: pa.Table) -> pa.Table:
-        bigrams = Bigrams()
+        bigrams = Bigrams(texts["text"])
         chosen = pc.is_in(texts["id"], value_set=targets["id"].combine_chunks()).to_pylist()
         found: tuple[list, list] = ([np.empty(0, np.uint64)], [np.empty(0, np.uint64)])
         for text, is_target in zip(texts["text"], chosen):
@@ -135,7 +136,7 @@ def _losses(docs: DataFrame, counts: DataFrame, weight: float) -> DataFrame:
     without words have losses of 0.  ``target_words`` is how many words were counted there in all.
     """
     def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
-        bigrams, sums = Bigrams(), sums.sort_by("range")
+        bigrams, sums = Bigrams(texts["text"]), sums.sort_by("range")
         n, *totals = np.sum(sums["size"].to_pylist(), axis=0).tolist()
         table = [np.concatenate([_unpacked(c.as_py(), np.int64) for c in sums[name]]) for name in "tb"]
         scale = totals[0] / totals[1] if totals[0] else 1.0
@@ -171,7 +172,7 @@ def _losses(docs: DataFrame, counts: DataFrame, weight: float) -> DataFrame:
 
 
 def score_documents(docs: DataFrame, target_ids: DataFrame, *, id_col: str = "doc_id",
-                    text_col: str = "text", weight: float = 5.0, chunk_bytes: int = 12_000_000) -> DataFrame:
+                    text_col: str = "text", weight: float = 5.0, chunk_bytes: int = 8_000_000) -> DataFrame:
     """The id column, ``n_words``, ``target_loss``, ``corpus_loss`` and their difference, ``score``.
 
     ``target_ids`` has the ids of the target documents in its only column.  A document's own words

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,3 +62,12 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
                 yield f(batch.slice(start, ROWS))
 
     return map_arrow(df, run, schema)
+
+
+def packed_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers with their first bytes together, then their second: small ones compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked_numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(8, -1).T.tobytes(), kind)

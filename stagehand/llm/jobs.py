@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.llm import (decontaminate, language_id, line_dedup, lm_score, merkle, packing,
-                           personal_data, secrets, simhash, url_filter)
+from stagehand.llm import (collocations, decontaminate, hard_negatives, language_id, line_dedup, lm_score, merkle,
+                           mixing, packing, personal_data, secrets, simhash, url_filter)
 from stagehand.llm.common import read_table
 
 
@@ -101,3 +101,27 @@ def documents_with_personal_data(spark: SparkSession, path: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal_data.KINDS),
                         F.sha2(span_list(known), 256).alias("base_sha256"), span_list("spans").alias("spans"))
+
+
+def hard_negative_rows(spark: SparkSession, path: str) -> DataFrame:
+    """For embedded anchors and their nearest rows of the same label, rows of other labels that score almost as high.
+
+    Components count in whole 256ths.  Every seventh row's label is moved on by one, as wrongly labelled
+    rows are what such a search often brings up.
+    """
+    rows = read_table(spark, path, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives.mine_hard_negatives(rows.where(finite).select(
+        "vec_id", label.alias("label"), whole.alias("vector")))
+
+
+def mixed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """How many words a training mix takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    return mixing.mix_sources(read_table(spark, path, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, path: str) -> DataFrame:
+    """The 2000 most closely bound phrases of two or three words in each language."""
+    return collocations.mine_phrases(read_table(spark, path, "documents"))

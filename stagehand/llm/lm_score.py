@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import ship_package
+from stagehand.llm.common import packed_numbers, ship_package, unpacked_numbers
 
 _STEP = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -66,15 +66,6 @@ class Bigrams:
         return np.stack((h & ~np.uint64(1), pair * np.uint64(_BASE) | np.uint64(1)))
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes together, then their second: small ones compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(data, np.uint8).reshape(8, -1).T.tobytes(), kind)
-
-
 def _chunk_counts(docs: DataFrame, target: DataFrame, chunks: int) -> DataFrame:
     """For each chunk and range of hashes: the distinct grams in order, with their counts in target
     documents and in all.  A chunk has a row for every range."""
@@ -93,8 +84,8 @@ def _chunk_counts(docs: DataFrame, target: DataFrame, chunks: int) -> DataFrame:
         counts[1] += counts[0]
         ranges = (grams >> np.uint64(32)) * np.uint64(chunks) >> np.uint64(32)
         edges = np.searchsorted(ranges, np.arange(chunks + 1, dtype=np.uint64))
-        rows = [(texts["chunk"][0].as_py(), k, _packed(np.diff(grams[a:b], prepend=np.uint64(0))),
-                 _packed(counts[0, a:b]), _packed(counts[1, a:b]))
+        rows = [(texts["chunk"][0].as_py(), k, packed_numbers(np.diff(grams[a:b], prepend=np.uint64(0))),
+                 packed_numbers(counts[0, a:b]), packed_numbers(counts[1, a:b]))
                 for k, (a, b) in enumerate(zip(edges, edges[1:]))] if len(texts) else []
         return pa.table([pa.array(c, t) for c, t in zip(
             list(zip(*rows)) or [[]] * 5, (pa.int64(), pa.int64(), *[pa.binary()] * 3))],
@@ -111,15 +102,15 @@ def _corpus_counts(sent: DataFrame) -> DataFrame:
     documents and in all.
     """
     def add(rows: pa.Table) -> pa.Table:
-        parts = [np.cumsum(_unpacked(g.as_py(), np.uint64), dtype=np.uint64) for g in rows["grams"]]
+        parts = [np.cumsum(unpacked_numbers(g.as_py(), np.uint64), dtype=np.uint64) for g in rows["grams"]]
         edges = np.cumsum([len(p) for p in parts])[:-1]
         grams, at = np.unique(np.concatenate(parts), return_inverse=True)
         words, sums, size = grams % np.uint64(2) == 0, [], []
         for name in "tb":
-            each = np.concatenate([_unpacked(c.as_py(), np.int64) for c in rows[name]])
+            each = np.concatenate([unpacked_numbers(c.as_py(), np.int64) for c in rows[name]])
             total = np.bincount(at, each, len(grams)).astype(np.int64)
             size.append(int(total[words].sum()))
-            sums.append([_packed(p) for p in np.split(total[at], edges)])
+            sums.append([packed_numbers(p) for p in np.split(total[at], edges)])
         return pa.table([rows["chunk"], rows["range"], pa.array(sums[0], pa.binary()), pa.array(sums[1], pa.binary()),
                          pa.array([[int(words.sum()), *size]] * len(rows), pa.list_(pa.int64()))],
                         ["chunk", "range", "t", "b", "size"])
@@ -138,7 +129,7 @@ def _losses(docs: DataFrame, counts: DataFrame, weight: float) -> DataFrame:
     def score(texts: pa.Table, sums: pa.Table) -> pa.Table:
         bigrams, sums = Bigrams(texts["text"]), sums.sort_by("range")
         n, *totals = np.sum(sums["size"].to_pylist(), axis=0).tolist()
-        table = [np.concatenate([_unpacked(c.as_py(), np.int64) for c in sums[name]]) for name in "tb"]
+        table = [np.concatenate([unpacked_numbers(c.as_py(), np.int64) for c in sums[name]]) for name in "tb"]
         scale = totals[0] / totals[1] if totals[0] else 1.0
         each = [bigrams.grams(t.as_py()) for t in texts["text"]]
         lengths = [g.shape[1] for g in each]

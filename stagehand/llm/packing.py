@@ -9,10 +9,10 @@ sequence that still has room for it; a piece that fits nowhere whole is cut.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import map_arrow
+from stagehand.llm.common import kept, map_arrow
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
@@ -31,14 +31,17 @@ class WordTokenizer:
 
     For vocabularies that drop white space and never join tokens across it, a text's ids are
     its words' ids in a row.  Each different word is tokenised once and remembered; the memory
-    is emptied when it holds ``remember`` words.  Strings that look like control tokens are
-    ordinary text.
+    is emptied when it holds ``remember`` words.  Control tokens written out in a text, such as
+    ``<|endoftext|>``, have the ids that the vocabulary gives them.
     """
 
     def __init__(self, definition: str, remember: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.control = {t.content: array("I", [i]).tobytes() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.split_control = re.compile("(" + "|".join(map(re.escape, sorted(self.control, key=len, reverse=True))) + ")")
+        # They are looked up before words are lower-cased; a word that is one only then is ordinary text.
         self.tokenizer.encode_special_tokens = True
         self.remember = remember
         self.known: dict[bytes, bytes] = {}
@@ -71,6 +74,14 @@ class WordTokenizer:
                 last = cut
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        marked = {i: self.split_control.split(t) for i, t in enumerate(texts) if t and any(c in t for c in self.control)}
+        found = self._encode([None if i in marked else t for i, t in enumerate(texts)])
+        for i, parts in marked.items():
+            between = self._encode(parts[::2])
+            found[i] = b"".join(x for pair in zip(between, [*map(self.control.get, parts[1::2]), b""]) for x in pair)
+        return found
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         # The vocabulary is lower case; folding A-Z first makes more words alike.
         split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
         if len(self.known) > self.remember:
@@ -91,12 +102,6 @@ class WordTokenizer:
         return [b"".join(ids) for ids in found]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so that words are learnt once."""
-    return WordTokenizer(definition)
-
-
 class Packer:
     """Packs the pieces of one task block by block and keeps what is left over for the next."""
 
@@ -162,9 +167,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
     kind = docs.schema[0].dataType
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     end = int(end_id).to_bytes(4, "little")
+    memory = f"words of {tokenizer}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(definition.value)
+        words = kept(memory, lambda: WordTokenizer(definition.value))
         packer = Packer(capacity, width, TaskContext.get().partitionId() << 40)
         id_type = None
 
@@ -189,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
         if rows := list(packer.pack(last=True)):
             yield batch(rows)
 
-    return map_arrow(docs, run, f"`{id_col}` {kind.simpleString()}, {PIECES}")
+    return map_arrow(docs, run, f"`{id_col}` {kind.simpleString()}, {PIECES}", keeps=memory)
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

@@ -146,7 +146,7 @@ def possibly_frequent(docs: DataFrame, total: int, threshold: int, part_bytes: i
     those that do are counted as one here, which can only keep more of them.
     """
     ranges = min((total // part_bytes).bit_length(), filter_bits - 3)
-    bits = min(max(total.bit_length() + 16, filter_bits), 64)
+    bits = min(max(total.bit_length() + 10, filter_bits), 64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in _chunks(batches):
@@ -180,12 +180,12 @@ def possibly_frequent(docs: DataFrame, total: int, threshold: int, part_bytes: i
 
     sent = map_arrow(docs, count, "range long, keys binary, counts binary")
     found = np.zeros((1 << ranges, 1 << filter_bits - ranges - 3), np.uint8)
-    for k, slots in sent.groupBy("range").applyInArrow(add, "range long, slots binary").toLocalIterator():
+    for k, slots in sent.groupBy("range").applyInArrow(add, "range long, slots binary").collect():
         found[k] = np.frombuffer(slots, np.uint8)
     return found.ravel(), bits
 
 
-def frequent_grams(docs: DataFrame, *, threshold: int = 10, part_bytes: int = 16_000_000,
+def frequent_grams(docs: DataFrame, *, threshold: int = 10, part_bytes: int = 8_000_000,
                    most_bits: int = 27) -> DataFrame:
     """``lang, phrase, n``: all n-grams of one to three words that occur ``threshold`` times or more.
 
@@ -244,6 +244,9 @@ def mine_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
         .groupBy("lang", "phrase").agg(F.max("a").alias("longest"))
     kept = scored.join(longer, ["lang", "phrase"], "left") \
         .where(F.col("longest").isNull() | (F.col("longest") * 100 < F.col("a") * inside))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(words, "lang").select(
+    # Parts of a language first choose their own best, so that no task ranks all phrases of a large one.
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(256))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return kept.join(words, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("n_words").alias("n"), "score")

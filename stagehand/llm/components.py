@@ -23,10 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("v", "u")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # Stored, so that the joins have their own shuffles and can split a node with very many neighbours.
+        least = saved(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
         edges = (both.where("v > u").join(least, "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        edges = saved(edges, "links")
+        least = saved(edges.groupBy("u").agg(F.min("v").alias("m")), "least")
         edges = saved(edges.join(least, "u")
                       .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
                                                 F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))

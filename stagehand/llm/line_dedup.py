@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import map_batches, saved
+from stagehand.llm.common import let, map_batches, saved
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -217,12 +217,12 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     Adds ``lines_removed``.  Every line stays in the first document that has it (by id).  A text
     may become empty; null and short texts stay as they are.  A row that is repeated as a whole is
     cleaned alike each time, texts that share an id are not compared with each other, and rows with
-    a null id are left alone.
+    a null id are left alone.  An empty table gives no rows.
     """
     found = repeated_lines(docs, id_col=id_col, text_col=text_col, rare=rare, least=least) \
         .select(F.col(id_col).alias("__id"), F.col("version").alias("__version"), F.col("lines").alias("__lines"))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1),
-                                 lambda _, i: ~F.array_contains("__lines", i)), "\n")
+    kept = let(F.split(F.col(text_col), "\n", -1), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__lines")), lambda i: lines[i]), "\n"))
     removed = F.coalesce(F.size("__lines"), F.lit(0))
     columns = [F.when(F.col("__lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col
                else F.col(c) for c in docs.columns if c != "lines_removed"]

@@ -49,7 +49,8 @@ def holds(kind: str, text: str) -> bool:
     """Whether what a pattern matched is of that kind, by its digits."""
     number = digits(text)
     if kind == "ip":
-        return all(len(p) < 40 and int(p) <= 255 for p in text.split("."))
+        parts = [p.lstrip("0") for p in text.split(".")]
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         return 12 <= len(number) <= 19 and passes_luhn(number)
     return 9 <= len(number) <= 15
@@ -136,9 +137,12 @@ def labelled_examples(texts: list[str], n: int = 1500, seed: int = 0) -> tuple[n
 
 
 def train_tagger(docs: DataFrame, *, text_col: str = "text", max_texts: int = 500, steps: int = 250) -> Tagger:
-    """A tagger trained on the driver, with the beginnings of at most ``max_texts`` texts as context."""
+    """A tagger trained on the driver, with the beginnings of at most ``max_texts`` texts as context.
+
+    These are chosen by their hashes, so that the same texts always give the same tagger.
+    """
     texts = [r[0] for r in docs.select(F.substring(F.col(text_col).cast("string"), 1, 2000).alias("t"))
-             .where("t != ''").limit(max_texts).collect()]
+             .where("t != ''").orderBy(F.xxhash64("t"), "t").limit(max_texts).collect()]
     tagger = Tagger(128, 2 * len(KINDS) + 1)
     tagger.train(*labelled_examples(sorted(texts)), steps=steps)
     return tagger
@@ -199,7 +203,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, id_col: str = "doc_id
     """The id column and ``spans``: ``start``, ``kind``, ``end`` (code points) and ``by_pattern``.
 
     Whole texts are searched.  The tagger adds only spans that overlap none of the patterns' finds.
-    Null texts count as empty and get an empty list; repeated rows are each returned.
+    Null texts count as empty and get an empty list; repeated rows are each returned, and an empty table
+    gives no rows.
     """
     docs = docs.select(id_col, F.col(text_col).cast("string"))
     fields = [("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("by_pattern", pa.bool_())]

@@ -92,7 +92,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     groups = connected_components(linked_fingerprints(prints.select("bits"), max_bits))
     prints = prints.join(groups, F.col("bits") == F.col("node"), "left") \
         .select("bits", "least", F.coalesce("component", "bits").alias("component"))
-    firsts = prints.groupBy("component").agg(F.min("least").alias("first"))
+    # Stored, so that the join below has its own shuffle and can split a very large group.
+    firsts = saved(prints.groupBy("component").agg(F.min("least").alias("first")), "groups")
     prints = prints.join(firsts, "component").select(F.col("bits").alias("b"), "first")
     return (found.join(prints, F.col("bits") == F.col("b"))
             .select(id_col, "bits", F.col("first").alias("component")))

@@ -89,9 +89,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], *, id_col: s
     mined = mine_rules(url.where("fixed is not null").select("tokens", "fixed.verdict"), **mining)
     rest = url.where("fixed is null").groupBy("host", "path").agg(F.first("tokens").alias("tokens")) \
         .select("host", "path", "tokens", F.explode("tokens").alias("key"))
-    best = (rest.join(mined, "key").where(F.size(F.array_except("antecedent", "tokens")) == 0)
-            .groupBy("host", "path").agg(F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best")))
-    return url.join(best, ["host", "path"], "left").select(
+    # Stored, so that the join below has its own shuffle and can split a URL that very many pages have.
+    best = saved(rest.join(mined, "key").where(F.size(F.array_except("antecedent", "tokens")) == 0)
+                 .groupBy("host", "path").agg(F.max(F.struct("confidence", "support", "verdict", "antecedent")).alias("best"))
+                 .select(F.col("host").alias("its_host"), F.col("path").alias("its_path"), "best"), "judged-urls")
+    same = F.col("fixed").isNull() & (F.col("host") == F.col("its_host")) & (F.col("path") == F.col("its_path"))
+    return url.join(best, same, "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("fixed.rule").alias("rule"),
         F.coalesce("fixed.verdict", "best.verdict", F.lit(default)).alias("verdict"),
         F.col("best.antecedent").alias("mined"))

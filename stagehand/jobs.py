@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagehand.operators import audits, capacity, customers, finance, lineups
+from stagehand.operators import audits, capacity, customers, finance, lineups, related
 from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
-from stagehand.sources import export, generate
+from stagehand.sources import dump, export, generate
 from stagehand import streaming
 from stagehand.sources import tables as tables_io
 from stagehand.model import Tables
@@ -90,6 +90,11 @@ def headliner_loyalty_by_year(spark: SparkSession, path: str) -> DataFrame:
     return customers.headliner_loyalty_by_year(_t(spark, path))
 
 
+def related_headliners(spark: SparkSession, path: str) -> DataFrame:
+    """For each headliner name, the five others with whom it shares the most customers."""
+    return related.related_headliners(_t(spark, path))
+
+
 def customer_directory(spark: SparkSession, path: str) -> DataFrame:
     """Build the table of ticket buyers, save it to a fresh folder and return it."""
     t = _t(spark, path)
@@ -342,6 +347,16 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return table_counts(_t(spark, out))
 
 
+def publish_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Write the rows that the booking application's database accepts as a text dump in a fresh
+    folder; return their lines."""
+    out = new_work_dir(spark, "publish_dump")
+    maintenance.publishable_lines(_t(spark, path)).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    dump.write_copy_dump(lines, f"{out}/dump")
+    return lines
+
+
 def export_report(spark: SparkSession, path: str) -> DataFrame:
     """Write gig_lineup as ordered text lines to a fresh folder and return the numbered lines."""
     lines = export.lineup_lines(lineups.gig_lineup(_t(spark, path)))

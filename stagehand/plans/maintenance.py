@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagehand.model import KEYS, Tables
+from stagehand.model import BASE_SCHEMAS, KEYS, RULES, Rules, Tables
 from stagehand.operators.audits import column_checks, row_key
+from stagehand.sources.dump import dump_line
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def venues_without_capacity(t: Tables) -> DataFrame:
     return t.venue.where(F.col("capacity") <= 0).select("venueid")
 
 
-# References checked by quarantine: child table -> [(child columns, parent table, parent columns)].
+# References between tables: child table -> [(child columns, parent table, parent columns)].
 _REFERENCES = {
     "gig": [(["venueid"], "venue", ["venueid"])],
     "act_gig": [(["actid"], "act", ["actid"]), (["gigid"], "gig", ["gigid"])],
@@ -169,3 +170,28 @@ def quarantine_bad_rows(t: Tables, chunk: int = COPY_CHUNK) -> Quarantine:
         set_aside[name] = copies.select("row", "row_key", F.col("copy").cast("long").alias("copy"),
                                         reasons.alias("reasons"))
     return Quarantine(Tables(**clean), set_aside)
+
+
+def loadable_tables(t: Tables, rules: Rules = RULES) -> Tables:
+    """The rows that a database with the declared column rules, keys and references accepts.
+
+    Rows that break a column rule, last too long or too short, or start too early are left out, and so are all
+    copies but one of identical rows.  Tables are taken in the order of their references, each keeping only
+    rows whose parents were kept, so a lost gig takes its sets, tiers and tickets along.
+    """
+    allowed = {"gig": F.hour("gigdatetime") >= rules.earliest_start_hour,
+               "act_gig": F.col("duration").between(rules.min_set, rules.max_set)}
+    kept: dict[str, DataFrame] = {}
+    for name in BASE_SCHEMAS:
+        fine = F.size(F.array_compact(F.array(*column_checks(name)))) == 0
+        rows = getattr(t, name).where(fine & allowed.get(name, F.lit(True))).distinct()
+        for columns, parent, _ in _REFERENCES.get(name, []):
+            rows = rows.join(kept[parent].select(*columns), columns, "left_semi")
+        kept[name] = rows
+    return Tables(**kept)
+
+
+def publishable_lines(t: Tables, rules: Rules = RULES) -> DataFrame:
+    """(table_name, line): every row of ``loadable_tables`` as its line in a text dump."""
+    return reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), dump_line(df).alias("line"))
+                                          for name, df in loadable_tables(t, rules).items()])

@@ -12,25 +12,25 @@ The header names the table and its column order; rows are tab-separated,
 exactly ``\\.`` ends the block.  Blocks may come in any order and spread over
 any number of files; several blocks may fill one table.
 
-Spark reads the files with the block terminator as its record separator, so
-each record is one whole block and the blocks of a big file are spread over
-many tasks (Hadoop's line reader splits files at separators).  A single block
-must fit in one task, which a dump writer ensures by writing many blocks.
-Nothing is checked against the rules while loading.
+Files are read line by line, in as many splits as their size asks for, so a block may be far larger
+than what one task holds.  Each split finds its own headers and block ends, and the header that is
+open at its end is carried to the splits after it.  Nothing is checked against the rules while loading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagehand.model import BASE_SCHEMAS, Tables
+from stagehand.session import new_work_dir
 from stagehand.sources.tables import load_tables, table_counts, write_tables
 
-# A block ends at a line holding only a backslash and a dot.
-BLOCK_END = "\n\\.\n"
-_HEADER = r"(?m)^COPY\s+(?:\"?\w+\"?\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s*FROM\s+stdin;?\s*$"
-_BODY = r"(?s)(?:^|\n)COPY\s[^\n]*\n(.*)$"
+#: The line that ends a block.
+BLOCK_END = "\\."
+_HEADER = r"^COPY\s+(?:\"?\w+\"?\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s*FROM\s+stdin;?\s*$"
 
 
 def _unescape(field: Column) -> Column:
@@ -46,22 +46,49 @@ def _unescape(field: Column) -> Column:
     return F.when(field == F.lit("\\N"), F.lit(None)).otherwise(F.array_join(plain, "\\"))
 
 
+def _open_headers(splits: DataFrame) -> DataFrame:
+    """(file, start, open): the header of the block that a split begins in, or NULL.
+
+    ``splits`` has, for each split of a file, whether it ``ended`` a block and ``header``: the first one
+    after its last block end.
+    """
+    order = Window.partitionBy("file").orderBy("start")
+    since_end = Window.partitionBy("file", "ends").orderBy("start")
+    after = (splits.withColumn("ends", F.count_if("ended").over(order))
+             .withColumn("after", F.first("header", ignorenulls=True).over(since_end)))
+    return after.select("file", "start", F.lag("after").over(order).alias("open"))
+
+
 def dump_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(table_name, columns, fields): one row per data line of every block, fields unescaped.
 
     ``columns`` is the block header's column list and ``fields`` the line's
-    values in that order (NULL for ``\\N``).
+    values in that order (NULL for ``\\N``).  Lines outside blocks are left out.  Within a block, a line is
+    data even if it looks like a header.
     """
-    blocks = spark.read.option("lineSep", BLOCK_END).text(paths)
-    parsed = blocks.select(
-        F.regexp_extract("value", _HEADER, 1).alias("table_name"),
-        F.split(F.trim(F.regexp_extract("value", _HEADER, 2)), r"\s*,\s*").alias("columns"),
-        F.regexp_extract("value", _BODY, 1).alias("body"))
-    lines = (parsed.where(F.col("table_name") != "")
-             .select("table_name", "columns", F.explode(F.split("body", "\n", -1)).alias("line"))
-             .where((F.col("line") != "") & (F.col("line") != "\\.")))
-    return lines.select("table_name", "columns",
-                        F.transform(F.split("line", "\t", -1), _unescape).alias("fields"))
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"))
+    header = F.when(F.col("value").rlike(_HEADER), F.col("value"))
+    ended = F.rtrim("value") == BLOCK_END
+
+    # Whether each split ends a block, and the first header after its last block end.
+    marks = F.array_sort(F.collect_list(F.when(header.isNotNull() | ended, F.struct("line", header.alias("header")))))
+    splits = lines.groupBy("file", "start").agg(marks.alias("marks")).select(
+        "file", "start", F.exists("marks", lambda m: m["header"].isNull()).alias("ended"),
+        F.aggregate("marks", F.lit(None).cast("string"),
+                    lambda held, m: F.when(m["header"].isNotNull(), F.coalesce(held, m["header"]))).alias("header"))
+
+    order = Window.partitionBy("file", "start").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("file", "start", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.when(F.col("block") == 0, F.col("open"))
+    data = (lines.join(_open_headers(splits), ["file", "start"])
+            .withColumn("block", F.coalesce(F.count_if(ended).over(order), F.lit(0)))
+            .withColumn("header", F.coalesce(carried, F.first(header, ignorenulls=True).over(in_block)))
+            .where(F.col("header").isNotNull() & ~ended & (F.col("value") != "")))
+    columns = F.split(F.trim(F.regexp_extract("header", _HEADER, 2)), r"\s*,\s*")
+    return data.select(F.regexp_extract("header", _HEADER, 1).alias("table_name"), columns.alias("columns"),
+                       F.transform(F.split("value", "\t", -1), _unescape).alias("fields"))
 
 
 def read_copy_dump(spark: SparkSession, paths: str | list[str]) -> Tables:
@@ -69,10 +96,13 @@ def read_copy_dump(spark: SparkSession, paths: str | list[str]) -> Tables:
 
     Columns are matched by name through a per-line map from the header, so
     blocks of one table may list its columns in different orders.  A column a
-    header does not list is NULL.
+    header does not list is NULL.  The files are read once; the lines are kept by table in a
+    fresh folder, from which each table is then read.
     """
-    rows = dump_rows(spark, paths).select(
-        "table_name", F.map_from_arrays("columns", "fields").alias("m"))
+    work = new_work_dir(spark, "dump_lines")
+    rows = dump_rows(spark, paths).select("table_name", F.map_from_arrays("columns", "fields").alias("m"))
+    rows.where(F.col("table_name").isin(*BASE_SCHEMAS)).write.partitionBy("table_name").parquet(work)
+    rows = spark.read.schema("m map<string,string>, table_name string").parquet(work)
     out = {}
     for name, schema in BASE_SCHEMAS.items():
         mine = rows.where(F.col("table_name") == name)
@@ -102,3 +132,24 @@ def convert_copy_dump(spark: SparkSession, paths: str | list[str], out: str,
     (table_name, row_count) counted from the written tables."""
     write_tables(read_copy_dump(spark, paths), out, fmt)
     return table_counts(load_tables(spark, out, fmt))
+
+
+def write_copy_dump(lines: DataFrame, out: str, rows_per_block: int = 1_000_000) -> None:
+    """Write (table_name, line) rows of the base tables as dump files in the new folder ``out``.
+
+    Every block is whole in one file, with about ``rows_per_block`` rows.  The files' names follow
+    the order in which the tables refer to each other, so loading them in that order never meets a
+    row before its parent.
+    """
+    counts = {r["table_name"]: r["count"] for r in lines.groupBy("table_name").count().collect()}
+    spark, blocks = lines.sparkSession, []
+    for i, (name, schema) in enumerate(BASE_SCHEMAS.items()):
+        n = counts.get(name, 0) // rows_per_block + 1
+        each = spark.range(n).select(F.lit(i).alias("_table"), F.col("id").alias("_block"))
+        for place, text in ((0, dump_header(name, schema.fieldNames())), (2, BLOCK_END)):
+            blocks.append(each.select("*", F.lit(place).alias("_place"), F.lit(text).alias("value")))
+        blocks.append(lines.where(F.col("table_name") == name).select(
+            F.lit(i).alias("_table"), F.pmod(F.xxhash64("line"), F.lit(n)).alias("_block"), F.lit(1).alias("_place"),
+            F.col("line").alias("value")))
+    (reduce(DataFrame.unionByName, blocks).repartitionByRange("_table", "_block")
+     .sortWithinPartitions("_table", "_block", "_place").select("value").write.text(out))

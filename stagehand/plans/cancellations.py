@@ -9,7 +9,6 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stagehand.functions import band_join, is_blank, minutes_between, plus_minutes, set_end
 from stagehand.model import RULES, Rules, Tables
@@ -224,6 +223,80 @@ def _travel_clashes(moved: DataFrame, others: DataFrame, rules: Rules) -> DataFr
     return reduce(DataFrame.unionByName, hits).distinct()
 
 
+def _with_trials(sets: DataFrame, ready: DataFrame) -> DataFrame:
+    """``sets`` with what the ``ready`` requests (one for a gig) would change, as ``reschedule`` does.
+
+    Adds ``request_id`` and ``start`` of the gig's request, ``removed`` for the act's own sets, and
+    ``trial_ontime``, when the set would start.
+    """
+    cuts = (sets.join(ready.select("gigid", "actid"), ["gigid", "actid"], "left_semi")
+            .groupBy("gigid").agg(F.collect_list(F.struct("ontime", "duration")).alias("cuts")))
+    asked = ready.select("gigid", "request_id", F.col("_start").alias("start"), F.col("actid").alias("asked_act"))
+    shift = F.aggregate(F.filter("cuts", lambda c: c["ontime"] < F.col("ontime")), F.lit(0),
+                        lambda n, c: n + c["duration"])
+    return (sets.join(asked.join(cuts, "gigid", "left"), "gigid", "left")
+            .withColumn("removed", F.coalesce(F.col("actid") == F.col("asked_act"), F.lit(False)))
+            .withColumn("trial_ontime", plus_minutes("ontime", -F.coalesce(shift, F.lit(0))))
+            .drop("asked_act", "cuts"))
+
+
+def _after(sets: DataFrame, judged: DataFrame) -> DataFrame:
+    """The sets once the trials of gigs with outcome 'act_dropped' are real.
+
+    ``changed`` marks their gigs; ``live`` ends with the gig's cancellation, which keeps the line-up.
+    """
+    dropped = F.coalesce(F.col("outcome") == "act_dropped", F.lit(False))
+    cancelled = F.coalesce(F.col("outcome") == "gig_cancelled", F.lit(False))
+    return (sets.join(judged.select("gigid", "outcome"), "gigid", "left").where(~(dropped & F.col("removed")))
+            .select("actid", "gigid", "actgigfee", F.when(dropped, F.col("trial_ontime")).otherwise(F.col("ontime")).alias("ontime"),
+                    "duration", (F.col("live") & ~cancelled).alias("live"), (F.col("changed") | dropped).alias("changed")))
+
+
+def _ready(pending: DataFrame, edges: DataFrame) -> DataFrame:
+    """The first pending request of each gig that no earlier one of a neighbouring gig can affect."""
+    first = pending.groupBy("gigid").agg(F.min("request_id").alias("request_id"))
+    blocked = (edges.join(first.select(F.col("gigid").alias("other"), F.col("request_id").alias("earlier")), "other")
+               .join(first, "gigid").where("earlier < request_id").select("request_id").distinct())
+    return pending.join(first, ["gigid", "request_id"], "left_semi").join(blocked, "request_id", "left_anti")
+
+
+def _judged(sets: DataFrame, rules: Rules) -> DataFrame:
+    """(gigid, by_request, outcome) for every request in ``sets``, which come from ``_with_trials``."""
+    asked = sets.where("request_id is not null")
+    end = set_end()
+    gigs = asked.groupBy("gigid").agg(F.first("request_id").alias("by_request"), F.first("start").alias("_start"),
+                                      F.max(end).alias("gig_end"), F.max(F.when(F.col("removed"), end)).alias("act_end"))
+    trial = asked.where(~F.col("removed")).select("actid", "gigid", "duration", F.col("trial_ontime").alias("ontime"),
+                                                  (F.col("trial_ontime") != F.col("ontime")).alias("moved"))
+    bad = _lineup_breaks(trial, gigs.select("gigid", "_start"), rules).unionByName(
+        _travel_clashes(trial.where("moved"), sets.where("live"), rules)).distinct().withColumn("bad", F.lit(True))
+    return gigs.join(bad, "gigid", "left").select(
+        "gigid", "by_request", F.when(F.col("act_end").isNull(), F.lit("rejected"))
+        .when((F.col("act_end") == F.col("gig_end")) | F.col("bad"), F.lit("gig_cancelled"))
+        .otherwise(F.lit("act_dropped")).alias("outcome"))
+
+
+def _settle(asks: DataFrame, judged: DataFrame, round_no: int) -> DataFrame:
+    """``asks`` with the outcome of those judged, and of others that can now only be rejected.
+
+    These name a gig just cancelled or an act just dropped from it.
+    """
+    own = F.col("request_id") == F.col("by_request")
+    same_act = F.col("judged_act") == F.col("actid")
+    acts = asks.select(F.col("request_id").alias("by_request"), F.col("actid").alias("judged_act"))
+    j = judged.join(acts, "by_request").withColumnRenamed("outcome", "judged")
+    new = F.col("outcome").isNull() & F.col("by_request").isNotNull()
+    gone, left_bill = F.col("judged") == "gig_cancelled", (F.col("judged") == "act_dropped") & same_act
+    return asks.join(j, "gigid", "left").select(
+        "request_id", "gigid", "actid", "_start",
+        F.when(new & own, F.col("judged")).when(new & (gone | left_bill), F.lit("rejected"))
+        .otherwise(F.col("outcome")).alias("outcome"),
+        F.when(new & ~own & gone, F.lit("cancelled_gig"))
+        .when(new & (~own & left_bill | own & (F.col("judged") == "rejected")), F.lit("not_on_bill"))
+        .otherwise(F.col("reason")).alias("reason"),
+        F.when(new & own, F.lit(round_no)).otherwise(F.col("round")).alias("round"))
+
+
 def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES) -> ActCancellation:
     """Apply act cancellations with the result of taking them one at a time in request_id order.
 
@@ -236,13 +309,12 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES) -> ActCanc
     going-ahead gig) are processed in rounds.  A request joins a round when no
     earlier unprocessed request concerns its gig or a gig that shares an act
     with it within travel time; such requests cannot see each other's effects,
-    so judging them together gives the serial result.  State between rounds
-    (cancelled gigs, changed line-ups) is small and cut from the lineage with
-    ``checkpoint()``.  Other requests can only be rejected; their reason is
-    settled at the end from when their gig was cancelled.
+    so judging them together gives the serial result.  Two tables hold the state: the sets, with what the
+    round's requests would change, and the requests with their outcomes.  Each round writes both once
+    with ``checkpoint()`` and reads only the last ones, so plans do not grow.  Other requests can only
+    be rejected; their reason is settled at the end from when their gig was cancelled.
     """
-    spark = t.gig.sparkSession
-    ensure_checkpointing(spark)
+    ensure_checkpointing(t.gig.sparkSession)
     sets = sets_of(t.act_gig)
     full_sets = t.act_gig.select("actid", "gigid", "actgigfee", "ontime", "duration").distinct()
     gigs = t.gig.select("gigid", "gigstatus", F.col("gigdatetime").alias("_start"))
@@ -254,112 +326,46 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES) -> ActCanc
               .when(F.col("gigid").isNull() | F.col("gigstatus").isNull(), F.lit("unknown_gig"))
               .when(F.col("gigstatus") != "G", F.lit("cancelled_gig")))
     r = r.withColumn("_static", static).checkpoint()
-    fixed = r.where(F.col("_static").isNotNull()).select(
-        "request_id", "gigid", F.lit("rejected").alias("outcome"), F.col("_static").alias("reason"))
+    rejected = F.lit("rejected").alias("outcome")
+    fixed = r.where(F.col("_static").isNotNull()).select("request_id", "gigid", rejected, F.col("_static").alias("reason"))
     live = r.where(F.col("_static").isNull())
-    active = live.where(F.col("_on").isNotNull()).select("request_id", "gigid", "actid", "_start")
-    passive_parts = [live.where(F.col("_on").isNull()).select(
-        "request_id", "gigid", F.when(F.col("actid").isNull(), F.lit("unknown_act"))
-        .otherwise(F.lit("not_on_bill")).alias("_late_reason"))]
+    no_effect = live.where(F.col("_on").isNull()).select("request_id", "gigid", rejected, F.when(
+        F.col("actid").isNull(), F.lit("unknown_act")).otherwise(F.lit("not_on_bill")).alias("reason"))
+    none = F.lit(None)
+    asks = live.where(F.col("_on").isNotNull()).select(
+        "request_id", "gigid", "actid", "_start", none.cast("string").alias("outcome"), none.cast("string").alias("reason"),
+        none.cast("int").alias("round"))
 
     # Everything a round can touch: sets of the requested gigs and, for the
     # travel checks, the going-ahead sets of the acts that play in them.
-    asked = active.select("gigid").distinct()
+    asked = asks.select("gigid").distinct()
     edges = _interaction_edges(sets, asked, rules).checkpoint()
-    live_gigs = t.gig.where(F.col("gigstatus") == "G").select("gigid")
     asked_sets = full_sets.join(asked, "gigid", "left_semi")
-    nearby = (full_sets.join(live_gigs, "gigid", "left_semi")
-              .join(asked_sets.select("actid").distinct(), "actid", "left_semi")).checkpoint()
-
-    lineup_parts: list[DataFrame] = []
-    judged_parts: list[DataFrame] = []
-    pending = active.checkpoint()
-
-    def latest_lineups() -> DataFrame:
-        if not lineup_parts:
-            return spark.createDataFrame(
-                [], T.StructType(full_sets.schema.fields + [T.StructField("_round", T.IntegerType())]))
-        allv = reduce(DataFrame.unionByName, lineup_parts)
-        last = allv.groupBy("gigid").agg(F.max("_round").alias("_round"))
-        return allv.join(last, ["gigid", "_round"], "left_semi")
-
-    def cancelled_so_far() -> DataFrame:
-        if not judged_parts:
-            return spark.createDataFrame([], "gigid bigint, by_request bigint")
-        return (reduce(DataFrame.unionByName, judged_parts)
-                .where(F.col("outcome") == "gig_cancelled")
-                .select("gigid", F.col("request_id").alias("by_request")))
+    other_gigs = t.gig.where(F.col("gigstatus") == "G").select("gigid").join(asked, "gigid", "left_anti")
+    state = (full_sets.join(other_gigs, "gigid", "left_semi")
+             .join(asked_sets.select("actid").distinct(), "actid", "left_semi").unionByName(asked_sets)
+             .withColumn("live", F.lit(True)).withColumn("changed", F.lit(False)))
 
     for round_no in count():  # each round settles at least one request
+        pending = asks.where(F.col("outcome").isNull())
         if pending.isEmpty():
             break
-        lineups = latest_lineups().drop("_round")
-        changed = lineups.select("gigid").distinct()
-        cancelled = cancelled_so_far()
-        first_per_gig = pending.groupBy("gigid").agg(F.min("request_id").alias("_first"))
-        blocked_by = (edges.join(first_per_gig.withColumnRenamed("gigid", "other"), "other")
-                      .groupBy("gigid").agg(F.min("_first").alias("_blocker")))
-        ready = (pending.join(first_per_gig, "gigid").where(F.col("request_id") == F.col("_first"))
-                 .join(blocked_by, "gigid", "left")
-                 .where(F.col("_blocker").isNull() | (F.col("request_id") < F.col("_blocker")))
-                 .drop("_first", "_blocker")).checkpoint()
-        current = nearby.join(changed, "gigid", "left_anti").unionByName(lineups)
-        g_sets = (asked_sets.join(changed, "gigid", "left_anti").unionByName(lineups)
-                  .join(ready.select("gigid"), "gigid", "left_semi")).checkpoint()
-        playing = g_sets.select("gigid", "actid").distinct().withColumn("_playing", F.lit(True))
-        ends = g_sets.withColumn("endtime", set_end())
-        gig_end = ends.groupBy("gigid").agg(F.max("endtime").alias("_gig_end"))
-        act_end = (ends.join(ready.select("gigid", "actid"), ["gigid", "actid"], "left_semi")
-                   .groupBy("gigid").agg(F.max("endtime").alias("_act_end")))
-        trial = reschedule(g_sets, ready.select("gigid", "actid")).checkpoint()
-        breaks = _lineup_breaks(trial.drop("orig_ontime"), ready.select("gigid", "_start"), rules)
-        moved = trial.where(F.col("ontime") != F.col("orig_ontime"))
-        others = current.join(cancelled, "gigid", "left_anti")
-        clashes = _travel_clashes(moved, others, rules)
-        bad = breaks.unionByName(clashes).distinct().withColumn("_bad", F.lit(True))
-        judged = (ready.join(playing, ["gigid", "actid"], "left")
-                  .join(gig_end, "gigid", "left").join(act_end, "gigid", "left")
-                  .join(bad, "gigid", "left")
-                  .withColumn("reason", F.when(F.col("_playing").isNull(), F.lit("not_on_bill")))
-                  .withColumn("outcome", F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-                              .when((F.col("_act_end") == F.col("_gig_end")) | F.col("_bad"),
-                                    F.lit("gig_cancelled"))
-                              .otherwise(F.lit("act_dropped")))
-                  .select("request_id", "gigid", "actid", "outcome", "reason")).checkpoint()
-        judged_parts.append(judged.drop("actid"))
-        dropped = judged.where(F.col("outcome") == "act_dropped")
-        lineup_parts.append(
-            trial.join(dropped.select("gigid"), "gigid", "left_semi").drop("orig_ontime")
-            .withColumn("_round", F.lit(round_no)).checkpoint())
-        # Requests left on a gig just cancelled can only be rejected for that;
-        # requests for an act just dropped can only be rejected (their reason
-        # is settled at the end).  Neither changes data, so neither waits.
-        remaining = pending.join(judged.select("request_id"), "request_id", "left_anti")
-        gone = judged.where(F.col("outcome") == "gig_cancelled").select("gigid")
-        judged_parts.append(remaining.join(gone, "gigid", "left_semi").select(
-            "request_id", "gigid", F.lit("rejected").alias("outcome"),
-            F.lit("cancelled_gig").alias("reason")))
-        remaining = remaining.join(gone, "gigid", "left_anti")
-        left_bill = dropped.select("gigid", "actid")
-        passive_parts.append(remaining.join(left_bill, ["gigid", "actid"], "left_semi").select(
-            "request_id", "gigid", F.lit("not_on_bill").alias("_late_reason")))
-        pending = remaining.join(left_bill, ["gigid", "actid"], "left_anti").checkpoint()
-
-    cancelled = cancelled_so_far()
-    late = (reduce(DataFrame.unionByName, passive_parts).join(cancelled, "gigid", "left")
-            .select("request_id", "gigid", F.lit("rejected").alias("outcome"),
-                    F.when(F.col("by_request") < F.col("request_id"), F.lit("cancelled_gig"))
-                    .otherwise(F.col("_late_reason")).alias("reason")))
-    decided = (reduce(DataFrame.unionByName, judged_parts) if judged_parts else spark.createDataFrame(
-        [], "request_id bigint, gigid bigint, outcome string, reason string"))
-    outcomes = reduce(DataFrame.unionByName, [fixed, late, decided])
-
-    lineups = latest_lineups().drop("_round")
-    changed = lineups.select("gigid").distinct()
-    act_gig = (t.act_gig.join(changed, "gigid", "left_anti")
+        trials = _with_trials(state, _ready(pending, edges)).checkpoint()
+        asks = _settle(asks, _judged(trials, rules), round_no).checkpoint()
+        state = _after(trials, asks.where(F.col("round") == round_no))
+
+    cancelled = asks.where(F.col("outcome") == "gig_cancelled").select("gigid", F.col("request_id").alias("by_request"))
+    open_reason = F.col("reason").isin("unknown_act", "not_on_bill") & (F.col("by_request") < F.col("request_id"))
+    settled = (no_effect.unionByName(asks.select(*no_effect.columns)).join(cancelled, "gigid", "left")
+               .select("request_id", "gigid", "outcome",
+                       F.when(open_reason, F.lit("cancelled_gig")).otherwise(F.col("reason")).alias("reason")))
+    outcomes = fixed.unionByName(settled)
+
+    lineups = state.where("changed")
+    act_gig = (t.act_gig.join(lineups.select("gigid").distinct(), "gigid", "left_anti")
                .unionByName(lineups.select(*t.act_gig.columns)))
     gone = cancelled.select("gigid")
     new = apply_gig_cancellations(t.with_(act_gig=act_gig), gone)
-    dropped_gigs = decided.where(F.col("outcome") == "act_dropped").select("gigid").distinct()
+    dropped_gigs = asks.where(F.col("outcome") == "act_dropped").select("gigid").distinct()
     lineup_rows = gig_lineup(new.with_(act_gig=new.act_gig.join(dropped_gigs, "gigid", "left_semi")))
     return ActCancellation(new, outcomes, lineup_rows, customers_of(new, gone))

@@ -162,36 +162,44 @@ def proposal_conflicts(t: Tables, proposals: DataFrame, rules: Rules = RULES) ->
     return _conflicts_with_stored(t, _screened(proposals, screen), rules)
 
 
-def _batch_edges(cands: DataFrame, rules: Rules) -> DataFrame:
-    """(first, second) request ids of candidate proposals that clash with each other."""
-    spans = cands.select("venueid", "request_id", "start", "end")
-    venue = near_pairs(spans, spans, "venueid", rules.turnaround).select("request_id_l", "request_id_r")
-    sets = proposed_sets(cands).select("actid", "request_id", "ontime", "endtime").distinct()
-    acts = near_pairs(sets, sets, "actid", rules.travel, "ontime", "endtime")
-    act_pairs = (acts.where(_set_conflicts(acts, rules).isNotNull())
-                 .select("request_id_l", "request_id_r"))
-    both = venue.unionByName(act_pairs).where(F.col("request_id_l") != F.col("request_id_r"))
-    return both.select(F.least("request_id_l", "request_id_r").alias("first"),
-                       F.greatest("request_id_l", "request_id_r").alias("second")).distinct()
-
-
-def _lost_clashes(edges: DataFrame) -> DataFrame:
-    """Request ids of proposals that clash with an accepted earlier one.
-
-    ``edges`` has each clash as (first, second).  A proposal without undecided earlier neighbours
-    is accepted, and all its later neighbours are lost; both leave the graph, and so on until no
-    clash is left.  Every round decides at least the smallest request id of each group of clashes.
+def _clashing(cands: DataFrame, accepted: DataFrame, rules: Rules) -> DataFrame:
+    """Request ids of candidates that clash with another, accepted proposal."""
+    def spans(p: DataFrame) -> DataFrame:
+        return p.select("venueid", "request_id", "start", "end")
+
+    def sets(p: DataFrame) -> DataFrame:
+        return proposed_sets(p).select("actid", "request_id", "ontime", "endtime").distinct()
+
+    venue = near_pairs(spans(cands), spans(accepted), "venueid", rules.turnaround)
+    acts = near_pairs(sets(cands), sets(accepted), "actid", rules.travel, "ontime", "endtime")
+    both = venue.select("request_id_l", "request_id_r").unionByName(
+        acts.where(_set_conflicts(acts, rules).isNotNull()).select("request_id_l", "request_id_r"))
+    return both.where("request_id_l != request_id_r").select(F.col("request_id_l").alias("request_id")).distinct()
+
+
+def _accepted_in_order(cands: DataFrame, rules: Rules) -> DataFrame:
+    """Request ids of the proposals that clash with no accepted earlier one.
+
+    Proposals can only clash if they share a venue or an act on one date.  In each round those
+    that come first, of all undecided ones, at their venue and with all their acts are accepted, and
+    what clashes with them is lost.  So undecided proposals are only ever paired with the few that were just
+    accepted, never with each other.  Every round decides at least the smallest request id left.
     """
-    lost = edges.select(F.col("second").alias("request_id")).limit(0)
-    while not edges.isEmpty():
-        accepted = edges.select("first").distinct().join(
-            edges.select(F.col("second").alias("first")), "first", "left_anti")
-        new = edges.join(accepted, "first", "left_semi").select("second").distinct().checkpoint()
-        lost = lost.unionByName(new.select(F.col("second").alias("request_id")))
-        edges = (edges.join(new, "second", "left_anti")
-                 .join(new.select(F.col("second").alias("first")), "first", "left_anti")
-                 .select("first", "second").checkpoint())
-    return lost
+    places = F.concat(F.array(F.struct(F.lit("venue").alias("kind"), F.col("venueid").alias("id"))),
+                      F.transform("sets", lambda s: F.struct(F.lit("act").alias("kind"), s["actid"].alias("id"))))
+    claims = cands.select("request_id", F.to_date("start").alias("date"), F.explode(F.array_distinct(places)).alias("place"))
+    accepted = claims.select("request_id").limit(0)
+    undecided = cands
+    while not undecided.isEmpty():
+        open_claims = claims.join(undecided.select("request_id"), "request_id", "left_semi")
+        firsts = open_claims.groupBy("date", "place").agg(F.min("request_id").alias("request_id"), F.lit(1).alias("first"))
+        behind = (open_claims.join(firsts, ["date", "place", "request_id"], "left").where(F.col("first").isNull())
+                  .select("request_id").distinct())
+        new = undecided.join(behind, "request_id", "left_anti").checkpoint()
+        accepted = accepted.unionByName(new.select("request_id"))
+        left = undecided.join(new.select("request_id"), "request_id", "left_anti")
+        undecided = left.join(_clashing(left, new, rules), "request_id", "left_anti").checkpoint()
+    return accepted
 
 
 @dataclass(frozen=True)
@@ -215,11 +223,8 @@ def create_gigs(t: Tables, proposals: DataFrame, rules: Rules = RULES) -> GigCre
     screen = screen_gig_proposals(t, p, rules).checkpoint()
     screened = _screened(p, screen)
     stored = _conflicts_with_stored(t, screened, rules).select("request_id").distinct().checkpoint()
-    cands = screened.join(stored, "request_id", "left_anti")
-    edges = _batch_edges(cands, rules).checkpoint()
-    lost = _lost_clashes(edges)
-    batch_ok = cands.select("request_id").join(lost, "request_id", "left_anti")
-    accepted = assign_ids(cands.join(batch_ok, "request_id", "left_semi")
+    cands = screened.join(stored, "request_id", "left_anti").checkpoint()
+    accepted = assign_ids(cands.join(_accepted_in_order(cands, rules), "request_id", "left_semi")
                           .select("request_id", "venueid"), t.gig, "gigid", "gigid")
     outcome = (F.when(F.col("reason").isNotNull(), F.col("reason"))
                .when(F.col("_stored").isNotNull(), F.lit("clash_stored"))

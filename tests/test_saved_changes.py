@@ -1,5 +1,6 @@
 """Jobs that change data save the new tables, and clashing proposals are settled in request order."""
 
+import datetime as dt
 import random
 from pathlib import Path
 
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from stagehand import jobs
 from stagehand.model import BASE_SCHEMAS
-from stagehand.plans.proposals import _lost_clashes
+from stagehand.plans.proposals import create_gigs
 from stagehand.session import checkpoint_root
 from stagehand.sources.tables import load_tables
+from tests.builders import proposals, tables, ts
 
 
 def run(spark, job, path):
@@ -62,15 +64,35 @@ def test_rows_set_aside_are_kept_whole(spark, sf0001):
         assert both.count() == table.count(), name
 
 
-def test_clashes_on_one_crowded_date(spark):
-    draw = random.Random(3)
-    edges = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(150)} | {(i, i + 1) for i in range(100, 112)}
-    accepted = set()
-    for i in sorted({x for e in edges for x in e}):
-        if not any((j, i) in edges for j in accepted):
-            accepted.add(i)
-    got = {r[0] for r in _lost_clashes(spark.createDataFrame(sorted(edges), "first long, second long")).collect()}
-    assert got == {x for e in edges for x in e} - accepted
+def clash(p, q):
+    """Whether two proposals are too close at their venue, or one of their acts is in two places."""
+    def near(a, b, pad):
+        return a[0] < b[1] + pad and b[0] < a[1] + pad
+
+    return (p["venue"] == q["venue"] and near(p["span"], q["span"], 180)) or any(
+        act == other and near(at, its, 60) for act, at in p["sets"] for other, its in q["sets"])
+
+
+def test_crowded_dates_are_settled_in_request_order(spark):
+    """2000 proposals for one venue and date, and others that share acts, taken as if one at a time."""
+    draw, start, made = random.Random(3), ts("2024-05-01 00:00"), []
+    for i in range(2400):
+        day, at = (0, draw.randrange(9 * 60, 21 * 60)) if i % 6 else (draw.randrange(3), draw.randrange(9 * 60, 21 * 60))
+        at += day * 1440
+        acts = draw.sample(range(500), 2)
+        made.append({"id": i, "venue": 1 if i % 6 else draw.randrange(2, 40), "at": at, "span": (at, at + 120),
+                     "sets": [(acts[0], (at, at + 50)), (acts[1], (at + 60, at + 120))]})
+    t = tables(spark, act=[(a, f"a{a}", None, 1) for a in range(500)], venue=[(v, f"v{v}", 1, 10) for v in range(1, 40)])
+    minutes = lambda m: start + dt.timedelta(minutes=m)
+    batch = proposals(spark, [(p["id"], f"v{p['venue']}", "t", minutes(p["at"]), 5, [
+        (act, 1, minutes(a), b - a) for act, (a, b) in p["sets"]]) for p in draw.sample(made, len(made))])
+    accepted = []
+    for p in made:
+        if not any(clash(p, q) for q in accepted):
+            accepted.append(p)
+    got = {r.request_id: r.outcome for r in create_gigs(t, batch).outcomes.collect()}
+    assert set(got.values()) == {"accepted", "clash_batch"}
+    assert {i for i, o in got.items() if o == "accepted"} == {p["id"] for p in accepted}
 
 
 def test_precheck_names_no_reason_for_intervals(spark, sf0001):

@@ -11,7 +11,7 @@ from stagehand.functions import is_bad_text, ordinal
 from stagehand.model import Tables
 from stagehand.operators.capacity import tickets_per_gig
 from stagehand.plans.ids import assign_ids_from, next_id_base
-from stagehand.session import ensure_checkpointing
+from stagehand.session import ensure_checkpointing, stored
 
 
 def dedupe_purchase_requests(requests: DataFrame) -> DataFrame:
@@ -44,6 +44,20 @@ def tier_prices(gig_ticket: DataFrame) -> DataFrame:
     return gig_ticket.groupBy("gigid", "pricetype").agg(F.min("price").alias("price"))
 
 
+def with_early_outcome(requests: DataFrame, seats: DataFrame, tiers: DataFrame) -> DataFrame:
+    """``requests`` with seats, price and ``_early``: the outcome that needs no count of seats, or NULL."""
+    j = (requests.join(seats, "gigid", "left")
+         .join(tiers.withColumn("_tier", F.lit(True)), ["gigid", "pricetype"], "left"))
+    bad = (is_bad_text("customername") | is_bad_text("customeremail")
+           | F.col("pricetype").isNull() | (F.length("pricetype") != 1))
+    early = (F.when(bad, F.lit("bad_input"))
+             .when(F.col("gigid").isNull() | F.col("gigstatus").isNull(), F.lit("unknown_gig"))
+             .when(F.col("gigstatus") != "G", F.lit("cancelled_gig"))
+             .when(F.col("_tier").isNull(), F.lit("unknown_tier")))
+    return j.withColumn("_early", early).select(
+        "request_id", "gigid", "customername", "customeremail", "pricetype", "seats", "price", "_early")
+
+
 def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
                     id_base: DataFrame) -> DataFrame:
     """Outcome, cost and new ticket id of each (already de-duplicated) purchase request.
@@ -61,20 +75,12 @@ def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
     The judged requests and the seat decisions are each read by several
     branches (counts per id range, the join back, the two outcome kinds), so
     both are materialised with ``checkpoint()``: the request table is then
-    scanned and de-duplicated once, not once per branch.
+    scanned and de-duplicated once, not once per branch.  ``seats`` and ``tiers`` should be stored tables: Spark
+    can split a very popular gig's requests over tasks only if the other side was not just
+    aggregated by gig.
     """
     ensure_checkpointing(requests.sparkSession)
-    j = (requests.join(seats, "gigid", "left")
-         .join(tiers.withColumn("_tier", F.lit(True)), ["gigid", "pricetype"], "left"))
-    bad = (is_bad_text("customername") | is_bad_text("customeremail")
-           | F.col("pricetype").isNull() | (F.length("pricetype") != 1))
-    early = (F.when(bad, F.lit("bad_input"))
-             .when(F.col("gigid").isNull() | F.col("gigstatus").isNull(), F.lit("unknown_gig"))
-             .when(F.col("gigstatus") != "G", F.lit("cancelled_gig"))
-             .when(F.col("_tier").isNull(), F.lit("unknown_tier")))
-    judged = j.withColumn("_early", early).select(
-        "request_id", "gigid", "customername", "customeremail", "pricetype", "seats", "price",
-        "_early").checkpoint()
+    judged = with_early_outcome(requests, seats, tiers).checkpoint()
     rejected = judged.where(F.col("_early").isNotNull()).withColumn("outcome", F.col("_early"))
     candidates = ordinal(judged.where(F.col("_early").isNull()), "request_id", ["gigid"], "_pos")
     decided = candidates.withColumn(
@@ -101,8 +107,8 @@ def sell_tickets(t: Tables, requests: DataFrame) -> SaleResult:
     ticket ids above max(10000, the largest id in use), ascending in request
     order, and are charged the tier's list price.
     """
-    full = judge_purchases(dedupe_purchase_requests(requests), gig_seats(t),
-                           tier_prices(t.gig_ticket), next_id_base(t.ticket, "ticketid"))
+    full = judge_purchases(dedupe_purchase_requests(requests), stored(gig_seats(t), "seats"),
+                           stored(tier_prices(t.gig_ticket), "tiers"), next_id_base(t.ticket, "ticketid"))
     outcomes = full.select(*OUTCOME_COLUMNS)
     new_tickets = full.where(F.col("outcome") == "accepted").select(*TICKET_COLUMNS)
     return SaleResult(t.with_(ticket=t.ticket.unionByName(new_tickets)), outcomes, new_tickets)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale.  AQE coalesces small shuffles,
 # splits skewed join partitions (one stadium gig can hold a large share of
@@ -49,6 +49,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    Unlike ``checkpoint()``, this also forgets how the rows were dealt to tasks, so that a later join shuffles both
+    sides and can split a key with very many rows.
+    """
+    out = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder of the session."""
     if spark.sparkContext.getCheckpointDir() is None:

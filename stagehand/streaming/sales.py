@@ -53,7 +53,7 @@ def purchase_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -67,16 +67,16 @@ def _prepare_base(t: Tables, out: str) -> None:
     """
     spark = t.gig.sparkSession
     seats_path, tiers_path, id_path = f"{out}/base/seats", f"{out}/base/tiers", f"{out}/base/id"
-    if not _exists(spark, f"{seats_path}/_SUCCESS"):
+    if not path_exists(spark, f"{seats_path}/_SUCCESS"):
         (t.gig.select("gigid", "venueid", "gigstatus")
          .join(t.venue.select("venueid", "capacity"), "venueid", "left")
          .join(tickets_per_gig(t.ticket), "gigid", "left")
          .select("gigid", "gigstatus", "capacity",
                  F.coalesce("sold", F.lit(0)).cast("long").alias("sold"))
          .write.mode("overwrite").parquet(seats_path))
-    if not _exists(spark, f"{tiers_path}/_SUCCESS"):
+    if not path_exists(spark, f"{tiers_path}/_SUCCESS"):
         tier_prices(t.gig_ticket).write.mode("overwrite").parquet(tiers_path)
-    if not _exists(spark, f"{id_path}/_SUCCESS"):
+    if not path_exists(spark, f"{id_path}/_SUCCESS"):
         next_id_base(t.ticket, "ticketid").write.mode("overwrite").parquet(id_path)
 
 
@@ -211,7 +211,7 @@ def sell_tickets_stream(t: Tables, requests: DataFrame, out: str, checkpoint: st
 
 def _read_state(spark: SparkSession, out: str, name: str, empty_schema: str) -> DataFrame:
     path = f"{out}/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], empty_schema)
     return spark.read.parquet(path)
 
@@ -229,8 +229,11 @@ def stream_tickets(spark: SparkSession, out: str) -> DataFrame:
             .select(*TICKET_COLUMNS))
 
 
-def _completed_rollups(spark: SparkSession, out: str) -> list[int]:
-    """Batch ids after which a complete roll-up was written (one folder per roll-up)."""
+def completed_rollups(spark: SparkSession, out: str, last: str) -> list[int]:
+    """Batch ids after which a complete roll-up was written (one folder per roll-up).
+
+    ``last`` is the table that a roll-up writes last.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(f"{out}/rollup")
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -238,16 +241,16 @@ def _completed_rollups(spark: SparkSession, out: str) -> list[int]:
         return []
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
            if st.getPath().getName().startswith("batch_id=")]
-    return sorted(i for i in ids if _exists(spark, f"{out}/rollup/batch_id={i}/batches/_SUCCESS"))
+    return sorted(i for i in ids if path_exists(spark, f"{out}/rollup/batch_id={i}/{last}/_SUCCESS"))
 
 
 def _counts_so_far(spark: SparkSession, out: str) -> DataFrame:
     """Counts of every batch so far: the latest complete roll-up plus the batches after it,
     found by probing their folders one by one (at most one roll-up interval of them)."""
-    done = _completed_rollups(spark, out)
+    done = completed_rollups(spark, out, "batches")
     rollup = done[-1] if done else None
     upto = 0 if rollup is None else rollup + 1
-    while _exists(spark, f"{out}/batches/batch_id={upto}/_SUCCESS"):
+    while path_exists(spark, f"{out}/batches/batch_id={upto}/_SUCCESS"):
         upto += 1
     _, counts = _state(spark, out, rollup, upto)
     if counts is None:

@@ -6,6 +6,9 @@ import re
 import pytest
 
 from stagehand import jobs
+from stagehand.plans.sales import gig_seats, tier_prices, with_early_outcome
+from stagehand.session import stored
+from tests.builders import tables, ts
 from tests.conftest import data_root
 
 PURE_JOBS = [
@@ -40,3 +43,28 @@ def test_scan_reads_only_used_columns(spark):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     ticket = [s for s in schemas if "cost" in s]
     assert ticket and all(s == "gigid:bigint,cost:bigint" for s in ticket), schemas
+
+
+def test_a_very_popular_gig_is_split_over_tasks(spark):
+    """One gig draws half of all requests."""
+    gigs = range(1, 400)
+    t = tables(spark, venue=[(1, "v", 1, 10)], gig=[(g, 1, "t", ts("2024-05-01 19:00"), "G") for g in gigs],
+               gig_ticket=[(g, k, 5) for g in gigs for k in "AC"], ticket=[(g, g, "c", "e", "A", 5) for g in gigs])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        requests = spark.range(200_000).repartition(16).selectExpr(
+            "id request_id", "if(id % 2 = 0, 7, id % 399 + 1) gigid", "sha2(string(id), 256) customername", "'e' customeremail",
+            "if(id % 10 = 1, 'C', 'A') pricetype", "timestamp_ntz'2024-01-01 00:00:00' requested_at")
+        judged = with_early_outcome(requests, stored(gig_seats(t), "seats"), stored(tier_prices(t.gig_ticket), "tiers"))
+        assert judged.where("_early is null").toPandas().gigid.value_counts()[7] > 100_000
+        judged.collect()
+        assert _plan(judged).count("SortMergeJoin(skew=true)") >= 2
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -117,6 +117,19 @@ def test_demand_counts_late_and_repeated_requests_once(spark):
         (10, ts("2024-04-01 12:00"), 1)]
 
 
+def test_demand_is_merged_every_few_batches(spark):
+    work = tempfile.mkdtemp(prefix="demand-test-")
+    for i in range(5):
+        day = ts(f"2024-04-0{1 + i % 2} 10:00")
+        purchases(spark, [(10 * i + k, 7, " ", None, "A", day) for k in range(i + 1)]).write.parquet(f"{work}/in/{i}")
+        demand_by_hour_stream(purchase_stream(spark, f"{work}/in/*"), f"{work}/out", f"{work}/checkpoint",
+                              rollup_every=2).awaitTermination()
+    counts = demand_by_hour_live(spark, f"{work}/out")
+    assert rows(counts, "hour") == [(7, ts("2024-04-01 10:00"), 9), (7, ts("2024-04-02 10:00"), 6)]
+    folders = {f.rsplit("/", 1)[0] for f in counts.inputFiles()}
+    assert len(folders) <= 2
+
+
 def test_differences_between_two_sales(spark):
     kind = "request_id bigint, gigid bigint, outcome string, cost bigint, ticketid bigint"
     a = [(1, 10, "accepted", 5, 7), (2, None, "unknown", None, None), (3, 10, "accepted", 5, 8), (4, 1, "x", 1, 1)]

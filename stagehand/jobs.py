@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stagehand.operators import audits, capacity, customers, finance, lineups, related
-from stagehand.plans import cancellations, daily, ids, maintenance, proposals, sales
+from stagehand.plans import cancellations, changes, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
 from stagehand.sources import dump, export, generate
 from stagehand import streaming
@@ -384,3 +384,10 @@ def daily_change_run(spark: SparkSession, path: str) -> DataFrame:
                                  f"{work}/published")
     run.audit.write.parquet(f"{work}/audit")
     return run.outcomes
+
+
+def publish_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Run the daily changes and write only the rows they added, altered or removed to a fresh folder."""
+    work, t = new_work_dir(spark, "publish_changes"), _t(spark, path)
+    daily.daily_change_run(t, load_requests(spark, path), f"{work}/steps", f"{work}/published")
+    return _saved(spark, "changes", t, (), changes=changes.changes_between(t, _t(spark, f"{work}/published")))

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stagehand.operators.audits import audit_all
 from stagehand.plans.cancellations import cancel_acts
 from stagehand.plans.daily import daily_change_run
 from stagehand.plans.proposals import create_gigs
@@ -34,4 +35,4 @@ def test_daily_run_equals_chained_steps(spark):
     published = load_tables(spark, f"{work}/published")
     for name, df in sold.tables.items():
         assert _same(getattr(published, name), df), name
-    assert run.audit.count() >= 0
+    assert _same(run.audit, audit_all(published)) and run.audit.count() > 0

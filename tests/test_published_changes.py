@@ -9,7 +9,7 @@ from stagehand.plans.changes import changes_between
 from stagehand.session import checkpoint_root
 from stagehand.sources.dump import dump_line
 from stagehand.sources.tables import load_tables
-from tests.builders import rows, sets_of_gig, tables, ts
+from tests.builders import rows, sets_of_gig, tables
 
 
 def test_each_kind_of_change(spark):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagehand.operators import audits, capacity, customers, finance, lineups, related
+from stagehand.operators import audits, capacity, customers, finance, full_audit, lineups, related
 from stagehand.plans import cancellations, changes, daily, ids, maintenance, proposals, sales
 from stagehand.session import new_work_dir
 from stagehand.sources import dump, export, generate
@@ -188,11 +188,11 @@ def audit_capacity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def audit_all(spark: SparkSession, path: str) -> DataFrame:
-    return audits.audit_all(_t(spark, path))
+    return full_audit.audit_all(_t(spark, path))
 
 
 def violation_summary(spark: SparkSession, path: str) -> DataFrame:
-    return audits.violation_summary(_t(spark, path))
+    return full_audit.violation_summary(_t(spark, path))
 
 
 # Purchases and ids

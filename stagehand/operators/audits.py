@@ -2,7 +2,7 @@
 
 Each scheduling rule is checked over all rows at once with aggregates,
 windows split into time buckets, and band joins, instead of row-by-row
-checks on every write.  ``audit_all`` reports every violation of every rule.
+checks on every write.  ``full_audit.audit_all`` applies all rules at once.
 """
 
 from __future__ import annotations
@@ -22,29 +22,17 @@ from stagehand.operators.lineups import gig_spans, going_ahead, last_set_end
 DAY = 1440
 HOUR = 60
 
-# Which gig a row of each base table concerns (NULL for act and venue rows).
-_GIG_OF = {"act": None, "venue": None, "gig": "gigid", "act_gig": "gigid",
-           "gig_ticket": "gigid", "ticket": "gigid"}
-
-
 def row_key(table: str) -> Column:
     """A row's key values as text joined by '|', in key order."""
     return key_text(*KEYS[table])
 
 
-def _gig_col(table: str) -> Column:
-    g = _GIG_OF[table]
-    return F.col(g) if g else F.lit(None).cast("long")
-
-
-def column_checks(table: str) -> list[Column]:
-    """One expression per declared column rule of ``table``: a struct(column_name, check)
-    when the row breaks it, else NULL."""
-    checks: list[Column] = []
+def column_rules(table: str) -> list[tuple[Column, str, str]]:
+    """Each declared column rule of ``table``: when a row breaks it, the column and the check."""
+    checks: list[tuple[Column, str, str]] = []
 
     def add(cond: Column, column: str, check: str) -> None:
-        checks.append(F.when(cond, F.struct(F.lit(column).alias("column_name"),
-                                            F.lit(check).alias("check"))))
+        checks.append((cond, column, check))
 
     for f in BASE_SCHEMAS[table].fields:
         c = F.col(f.name)
@@ -63,41 +51,31 @@ def column_checks(table: str) -> list[Column]:
     return checks
 
 
-def column_violations(table: str, df: DataFrame) -> DataFrame:
-    """(row_key, gigid, column_name, check) for every declared column rule a row breaks."""
-    found = F.explode(F.array_compact(F.array(*column_checks(table)))).alias("v")
-    return (df.select(row_key(table).alias("row_key"), _gig_col(table).alias("gigid"), found)
-            .select("row_key", "gigid", "v.column_name", "v.check"))
+def broken_rule(cond: Column, column: str, check: str) -> Column:
+    """struct(column_name, check) where ``cond`` holds, else NULL."""
+    return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check")))
 
 
-def _columns_detail(t: Tables) -> DataFrame:
-    parts = [column_violations(n, df).withColumn("table_name", F.lit(n)) for n, df in t.items()]
-    return reduce(DataFrame.unionByName, parts).distinct()
+def column_checks(table: str) -> list[Column]:
+    """One expression per declared column rule of ``table``: a struct(column_name, check)
+    when the row breaks it, else NULL."""
+    return [broken_rule(*rule) for rule in column_rules(table)]
 
 
 def audit_columns(t: Tables) -> DataFrame:
     """(table_name, row_key, column_name, check): NULLs, negative money, capacity <= 0,
     unknown status and over-long text, one row per distinct violation."""
-    return _columns_detail(t).select("table_name", "row_key", "column_name", "check").distinct()
-
-
-def _primary_key_detail(t: Tables) -> DataFrame:
-    parts = []
-    for n, df in t.items():
-        g = _GIG_OF[n]
-        parts.append(
-            df.groupBy(*KEYS[n])
-            .agg(F.count(F.lit(1)).alias("occurrences"),
-                 (F.min(g) if g and g not in KEYS[n] else F.lit(None).cast("long")).alias("_g"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"), "occurrences",
-                    (F.col(g) if g in KEYS[n] else F.col("_g")).alias("gigid")))
-    return reduce(DataFrame.unionByName, parts)
+    parts = [df.select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"),
+                       F.inline(F.array_compact(F.array(*column_checks(n))))) for n, df in t.items()]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def audit_primary_keys(t: Tables) -> DataFrame:
     """(table_name, row_key, occurrences) for key values held by two or more rows."""
-    return _primary_key_detail(t).select("table_name", "row_key", "occurrences")
+    parts = [df.groupBy(*KEYS[n]).agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1")
+             .select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"), "occurrences")
+             for n, df in t.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_misses(t: Tables) -> list[tuple[str, str, DataFrame]]:
@@ -116,22 +94,21 @@ def foreign_key_misses(t: Tables) -> list[tuple[str, str, DataFrame]]:
     ]
 
 
-def _foreign_key_detail(t: Tables) -> DataFrame:
-    parts = [rows.select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"),
-                         F.lit(ref).alias("reference"), _gig_col(n).alias("gigid"))
+def audit_foreign_keys(t: Tables) -> DataFrame:
+    """(table_name, row_key, reference) for child rows whose parent row is missing."""
+    parts = [rows.select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"), F.lit(ref).alias("reference"))
              for n, ref, rows in foreign_key_misses(t)]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def audit_foreign_keys(t: Tables) -> DataFrame:
-    """(table_name, row_key, reference) for child rows whose parent row is missing."""
-    return _foreign_key_detail(t).select("table_name", "row_key", "reference").distinct()
+def bad_length(rules: Rules) -> Column:
+    """Whether a set is too short or too long."""
+    return (F.col("duration") < rules.min_set) | (F.col("duration") > rules.max_set)
 
 
 def audit_set_length(t: Tables, rules: Rules = RULES) -> DataFrame:
     """Distinct sets shorter than 15 or longer than 90 minutes."""
-    d = F.col("duration")
-    return (t.act_gig.where((d < rules.min_set) | (d > rules.max_set))
+    return (t.act_gig.where(bad_length(rules))
             .select("actid", "gigid", "ontime", "duration").distinct())
 
 
@@ -197,11 +174,15 @@ def interval_gaps(sets: DataFrame) -> DataFrame:
     return ordered.withColumn("gap_minutes", minutes_between("prev_end", "ontime"))
 
 
+def bad_gap(rules: Rules) -> Column:
+    """Whether the ``gap_minutes`` before a set are too few or too many; none at all is fine."""
+    g = F.col("gap_minutes")
+    return ((g > 0) & (g < rules.min_interval)) | (g > rules.max_interval)
+
+
 def audit_intervals(t: Tables, rules: Rules = RULES) -> DataFrame:
     """Sets preceded by a positive gap outside 10..30 minutes (gap 0 is allowed)."""
-    g = F.col("gap_minutes")
-    bad = ((g > 0) & (g < rules.min_interval)) | (g > rules.max_interval)
-    return (interval_gaps(_sets(t)).where(bad)
+    return (interval_gaps(_sets(t)).where(bad_gap(rules))
             .select("gigid", "actid", "ontime", "gap_minutes"))
 
 
@@ -323,20 +304,25 @@ def audit_single_fee(t: Tables) -> DataFrame:
             .where(F.col("min_fee") != F.col("max_fee")))
 
 
-def audit_ticket_cost(t: Tables) -> DataFrame:
-    """Tickets for a tier the gig lacks ('no_tier'), or charged other than the list price
-    ('wrong_cost'); on a cancelled gig a cost of 0 or the price passes."""
-    tiers = (t.gig_ticket.groupBy("gigid", "pricetype").agg(F.min("price").alias("price"))
+def priced(tickets: DataFrame, gig_ticket: DataFrame, gigs: DataFrame) -> DataFrame:
+    """``tickets`` with the list ``price`` of their tier, the columns of ``gigs``, and ``problem``:
+    'no_tier', 'wrong_cost' or NULL."""
+    tiers = (gig_ticket.groupBy("gigid", "pricetype").agg(F.min("price").alias("price"))
              .withColumn("_tier", F.lit(True)))
-    status = t.gig.select("gigid", "gigstatus")
-    j = (t.ticket.select("ticketid", "gigid", "pricetype", "cost")
-         .join(tiers, ["gigid", "pricetype"], "left").join(status, "gigid", "left"))
     cancelled_ok = (F.col("gigstatus") == "C") & ((F.col("cost") == 0)
                                                   | (F.col("cost") == F.col("price")))
     problem = (F.when(F.col("_tier").isNull(), F.lit("no_tier"))
                .when(~F.col("cost").eqNullSafe(F.col("price")) & ~F.coalesce(cancelled_ok, F.lit(False)),
                      F.lit("wrong_cost")))
-    return (j.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return (tickets.join(tiers, ["gigid", "pricetype"], "left").join(gigs, "gigid", "left")
+            .withColumn("problem", problem))
+
+
+def audit_ticket_cost(t: Tables) -> DataFrame:
+    """Tickets for a tier the gig lacks ('no_tier'), or charged other than the list price
+    ('wrong_cost'); on a cancelled gig a cost of 0 or the price passes."""
+    tickets = t.ticket.select("ticketid", "gigid", "pricetype", "cost")
+    return (priced(tickets, t.gig_ticket, t.gig.select("gigid", "gigstatus")).where("problem is not null")
             .select("ticketid", "gigid", "pricetype", "cost", "price", "problem"))
 
 
@@ -347,64 +333,3 @@ def audit_capacity(t: Tables) -> DataFrame:
             .join(sold, "gigid", "left")
             .select("gigid", F.coalesce("tickets", F.lit(0)).alias("tickets"), "capacity")
             .where(F.col("tickets") > F.col("capacity")))
-
-
-def _tag(df: DataFrame, rule: str, table: Column, gigid: Column, key: Column,
-         detail: Column) -> DataFrame:
-    return df.select(F.lit(rule).alias("rule"), table.alias("table_name"),
-                     gigid.cast("long").alias("gigid"), key.alias("row_key"),
-                     detail.cast("string").alias("detail"))
-
-
-def audit_all(t: Tables, rules: Rules = RULES) -> DataFrame:
-    """Every violation of every rule: (rule, table_name, gigid, row_key, detail).
-
-    Nothing stops at the first failure; row counts per rule equal the row
-    counts of the single audits.
-    """
-    c = F.col
-    s = F.lit
-    parts = [
-        _tag(_columns_detail(t), "columns", c("table_name"), c("gigid"),
-             key_text("table_name", "row_key", "column_name", "check"), c("check")),
-        _tag(_primary_key_detail(t), "primary_keys", c("table_name"), c("gigid"),
-             key_text("table_name", "row_key"), c("occurrences")),
-        _tag(_foreign_key_detail(t), "foreign_keys", c("table_name"), c("gigid"),
-             key_text("table_name", "row_key", "reference"), c("reference")),
-        _tag(audit_set_length(t, rules), "set_length", s("act_gig"), c("gigid"),
-             key_text("actid", "gigid", "ontime"), c("duration")),
-        _tag(audit_start_window(t, rules), "start_window", s("gig"), c("gigid"),
-             key_text("gigid"), c("gigdatetime")),
-        _tag(audit_first_set(t), "first_set", s("gig"), c("gigid"), key_text("gigid"),
-             c("first_ontime")),
-        _tag(audit_set_overlap(t), "set_overlap", s("act_gig"), c("gigid"),
-             key_text("gigid", "actid_a", "ontime_a", "actid_b", "ontime_b"), s(None)),
-        _tag(audit_intervals(t, rules), "intervals", s("act_gig"), c("gigid"),
-             key_text("gigid", "actid", "ontime"), c("gap_minutes")),
-        _tag(audit_same_act_break(t), "same_act_break", s("act_gig"), c("gigid"),
-             key_text("gigid", "actid", "ontime"), s(None)),
-        _tag(audit_act_double_booking(t), "act_double_booking", s("act_gig"), c("gigid_a"),
-             key_text("actid", "gigid_a", "ontime_a", "gigid_b", "ontime_b"), s(None)),
-        _tag(audit_act_travel(t, rules), "act_travel", s("act_gig"), c("gigid_a"),
-             key_text("actid", "gigid_a", "ontime_a", "gigid_b", "ontime_b"), c("gap_minutes")),
-        _tag(audit_venue_turnaround(t, rules), "venue_turnaround", s("gig"), c("gigid_a"),
-             key_text("venueid", "gigid_a", "gigid_b"), c("gap_minutes")),
-        _tag(audit_min_length(t, rules), "min_length", s("gig"), c("gigid"), key_text("gigid"),
-             c("minutes")),
-        _tag(audit_curfew(t, rules), "curfew", s("gig"), c("gigid"), key_text("gigid"),
-             c("endtime")),
-        _tag(audit_single_fee(t), "single_fee", s("act_gig"), c("gigid"),
-             key_text("gigid", "actid"), F.concat_ws("..", "min_fee", "max_fee")),
-        _tag(audit_ticket_cost(t), "ticket_cost", s("ticket"), c("gigid"), key_text("ticketid"),
-             c("problem")),
-        _tag(audit_capacity(t), "capacity", s("gig"), c("gigid"), key_text("gigid"),
-             F.concat_ws("/", "tickets", "capacity")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def violation_summary(t: Tables, rules: Rules = RULES) -> DataFrame:
-    """(rule, table_name, violations, gigs) for each rule and table with violations."""
-    return (audit_all(t, rules).groupBy("rule", "table_name")
-            .agg(F.count(F.lit(1)).alias("violations"),
-                 F.count_distinct("gigid").alias("gigs")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.model import BASE_SCHEMAS, Requests, Tables
-from stagehand.operators.audits import audit_all
+from stagehand.operators.full_audit import audit_all
 from stagehand.plans.cancellations import cancel_acts
 from stagehand.plans.proposals import create_gigs
 from stagehand.plans.sales import sell_tickets

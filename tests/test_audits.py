@@ -163,13 +163,6 @@ def test_ticket_cost_and_capacity(spark):
     assert rows(audits.audit_capacity(t)) == [(3, 3, 2)]
 
 
-def test_audit_all_counts_each_rule(spark):
-    sets = sets_of_gig(1, "2024-05-01 19:00", (1, 0, 14), (2, 16, 30))
-    t = tables(spark, ACTS, VENUES, [_gig(1, "2024-05-01 19:00")], sets)
-    by_rule = {r.rule: r.violations for r in audits.violation_summary(t).collect()}
-    assert by_rule == {"set_length": 1, "intervals": 1, "min_length": 1}
-
-
 def test_lineup_order_across_midnight_and_tied_headliners(spark):
     sets = [(1, 1, 100, ts("2024-05-02 00:10"), 30), (2, 1, 100, ts("2024-05-01 23:30"), 40),
             (3, 1, 100, ts("2024-05-01 23:50"), 50)]

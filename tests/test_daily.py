@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stagehand.operators.audits import audit_all
+from stagehand.operators.full_audit import audit_all
 from stagehand.plans.cancellations import cancel_acts
 from stagehand.plans.daily import daily_change_run
 from stagehand.plans.proposals import create_gigs

@@ -1,7 +1,8 @@
 """Find and remove passages of benchmark tests in training documents.
 
 Every window of ten consecutive words of a test is looked up in every document.  The windows are
-held as a hash set in each task; hits are verified word by word.
+held as a hash set in each task; hits are verified word by word.  If the tests are too many for that, tasks
+hold only a filter of fixed size, and what passes it is joined with the tests' windows.
 """
 
 from __future__ import annotations
@@ -12,21 +13,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.common import map_arrow, map_batches, saved
+from stagehand.llm.common import ROWS, map_arrow, map_batches, saved
 
 #: Words are runs of a-z, digits and characters beyond ASCII, after lower-casing A-Z.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 _PRIME = 0x9E3779B97F4A7C15
+#: Size of the filter for very many tests: 2^27 bits, or 16 MB.  Beyond some 10^8 windows it lets more texts' windows
+#: through to the join than needed.
+_FILTER_BITS = 27
+#: Windows that a task writes out at a time.
+_WINDOWS = 1 << 16
 
 
 def lower(text: str) -> str:
     return text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
 
 
+def _window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each window of ``size`` ids."""
+    n = len(ids) - size + 1
+    h = np.zeros(n, np.uint64)
+    for i in range(size):
+        h = h * np.uint64(_PRIME) + ids[i:n + i]
+    return h ^ (h >> np.uint64(29))
+
+
 class TestWindows:
     """The windows of a set of tests, ready to be found in texts.
 
@@ -47,18 +63,9 @@ class TestWindows:
                     owners[size][tuple(ids[i:i + size])].add(item)
         self.owners = {size: dict(found) for size, found in owners.items()}
         self.hashes = {size: np.unique(np.concatenate(
-            [self._hashes(np.array(w, np.uint64), size) for w in found]))
+            [_window_hashes(np.array(w, np.uint64), size) for w in found]))
             for size, found in self.owners.items()}
 
-    @staticmethod
-    def _hashes(ids: np.ndarray, size: int) -> np.ndarray:
-        """One hash for each window of ``size`` ids."""
-        n = len(ids) - size + 1
-        h = np.zeros(n, np.uint64)
-        for i in range(size):
-            h = h * np.uint64(_PRIME) + ids[i:n + i]
-        return h ^ (h >> np.uint64(29))
-
     def find(self, words: list[str]) -> tuple[np.ndarray, set]:
         """Which words lie in an occurring window, and the tests that own such windows."""
         hit, items = np.zeros(len(words), bool), set()
@@ -71,7 +78,7 @@ class TestWindows:
             starts = np.flatnonzero(known[size:] - known[:-size] == size)
             if not len(starts):
                 continue
-            h = self._hashes(ids, size)[starts]
+            h = _window_hashes(ids, size)[starts]
             at = np.searchsorted(hashes, h)
             at[at == len(hashes)] = 0
             for i in starts[hashes[at] == h].tolist():
@@ -81,12 +88,14 @@ class TestWindows:
         return hit, items
 
 
-def _blocks(tests: DataFrame, item_col: str, text_col: str, max_chars: int) -> list[DataFrame]:
-    """The tests in blocks of about ``max_chars`` characters, which is what one task can hold."""
+def _as_text(tests: DataFrame, item_col: str, text_col: str, max_chars: int) -> tuple[DataFrame, bool]:
+    """``item`` and ``text`` of the tests, and whether they are few enough for one task to hold their windows."""
     tests = tests.select(F.col(item_col).cast("string").alias("item"),
                          F.col(text_col).cast("string").alias("text"))
-    n = (tests.agg(F.sum(F.length("text"))).first()[0] or 0) // max_chars + 1
-    return [tests if n == 1 else tests.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k) for k in range(n)]
+    return tests, (tests.agg(F.sum(F.length("text"))).first()[0] or 0) <= max_chars
+
+
+_RUNS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def _runs(hit: np.ndarray) -> list[list[int]]:
@@ -103,11 +112,10 @@ def _cut(text: str, words: list[re.Match], runs: list[list[int]]) -> str:
     return "".join(parts) + text[last:]
 
 
-def _search(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
+def _search(docs: DataFrame, tests: DataFrame, window: int) -> DataFrame:
     """``find_test_passages`` for tests that one task can hold; ``docs`` has an id and a text."""
     id_col = docs.columns[0]
-    runs_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in tests.collect()])
 
     def make():
         windows = TestWindows(shared.value, window)
@@ -121,7 +129,7 @@ def _search(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
                 hits.append([{"start": a, "end": b} for a, b in _runs(hit)])
                 items.append(sorted(i for i in found if i is not None))
             return pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, runs_type),
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(hits, _RUNS),
                  pa.array(items, pa.list_(pa.string()))], [id_col, "n_words", "hits", "items"])
         return run
 
@@ -129,22 +137,87 @@ def _search(docs: DataFrame, block: DataFrame, window: int) -> DataFrame:
                                    "hits array<struct<start:int,end:int>>, items array<string>")
 
 
-def _search_all(docs: DataFrame, blocks: list[DataFrame], window: int) -> DataFrame:
-    """``_search`` for several blocks, one pass each, with one result for each id.  Ids must be unique."""
-    every = saved(_search(docs, blocks[0], window), "passages")
-    for block in blocks[1:]:
-        every = every.union(saved(_search(docs, block, window).where("size(hits) > 0"), "passages"))
-    joined = every.groupBy(docs.columns[0]).agg(
-        F.first("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    # Runs from different blocks may overlap: a run that begins inside the last one extends it.
-    return joined.withColumn("hits", F.expr("""
-        aggregate(hits, cast(array() as array<struct<start:int,end:int>>), (done, h) ->
-          if(size(done) > 0 and h.start <= element_at(done, -1).end,
-             concat(slice(done, 1, size(done) - 1), array(named_struct(
-               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, h.end)))),
-             concat(done, array(h))))"""))
+class JoinedWindows:
+    """The windows of tests of any number: a stored table to join with, and a filter that tasks can hold."""
+
+    def __init__(self, tests: DataFrame, window: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for item, text in zip(*(c.to_pylist() for c in batch.columns)):
+                    words = WORD.findall(lower(text or ""))
+                    size = min(window, len(words))
+                    slots = self._slots(words, size) if words else []
+                    for k in range(0, len(slots), _WINDOWS):
+                        some = slots[k:k + _WINDOWS]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([" ".join(words[i:i + size]) for i in range(k, k + len(some))], pa.string()),
+                             pa.array([item] * len(some), pa.string()), pa.array(some), pa.array([size] * len(some))],
+                            ["window", "item", "slot", "size"])
+
+        found = saved(map_arrow(tests, run, "window string, item string, slot long, size long"), "test-windows")
+        self.rows = found.select("window", "item")
+        self.sizes = [r[0] for r in found.select("size").distinct().collect()]
+        # Spark's bitmaps number their bits from 1, in buckets of 32768.
+        buckets = found.groupBy(F.bitmap_bucket_number(F.col("slot") + 1).alias("n")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(F.col("slot") + 1)).alias("bits"))
+        self.bits = np.zeros((1 << _FILTER_BITS - 15, 1 << 12), np.uint8)
+        for n, bits in buckets.toLocalIterator():
+            self.bits[n - 1] = np.frombuffer(bits, np.uint8)
+
+    @staticmethod
+    def _slots(words: list[str], size: int) -> np.ndarray:
+        """Where the filter keeps each window of ``size`` words."""
+        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        return (_window_hashes(ids, size) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+
+    def search(self, docs: DataFrame) -> DataFrame:
+        """The same as ``_search``, with one row for each id, in one pass over ``docs``.  Ids must be unique."""
+        id_col, id_type = docs.columns[0], docs.schema[0].dataType.simpleString()
+        shared, sizes, slots_of = docs.sparkSession.sparkContext.broadcast(self.bits.ravel()), self.sizes, self._slots
+
+        def batch_of(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+            row, n_words, start, end, window = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row)), pa.array(n_words, pa.int64()), pa.array(start, pa.int32()),
+                 pa.array(end, pa.int32()), pa.array(window, pa.string())], [id_col, "n_words", "start", "end", "window"])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first in range(0, batch.num_rows, ROWS):
+                    ids, texts = batch.slice(first, ROWS).columns
+                    rows: list[tuple] = []
+                    for row, text in enumerate(texts):
+                        words = WORD.findall(lower(text.as_py() or ""))
+                        rows.append((row, len(words), None, None, None))
+                        for size in sizes:
+                            slots = slots_of(words, size) if len(words) >= size else np.empty(0, np.int64)
+                            for i in np.flatnonzero(shared.value[slots >> 3] >> (slots & 7) & 1).tolist():
+                                rows.append((row, None, i, i + size, " ".join(words[i:i + size])))
+                                if len(rows) >= _WINDOWS:
+                                    yield batch_of(ids, rows)
+                                    rows = []
+                    if rows:
+                        yield batch_of(ids, rows)
+
+        seen = saved(map_arrow(docs, run, f"`{id_col}` {id_type}, n_words long, start int, end int, window string"),
+                     "windows")
+        hits = seen.where("window is not null").join(self.rows, "window")
+        every = seen.where("window is null").select(id_col, "n_words", F.lit(None).alias("hit"), F.lit(None).alias("item")) \
+            .union(hits.select(id_col, F.lit(None), F.struct("start", "end"), "item"))
+        found = every.groupBy(id_col).agg(F.max("n_words").alias("n_words"), F.collect_set("hit").alias("hits"),
+                                          F.array_sort(F.collect_set("item")).alias("items"))
+
+        def joined(b: pa.RecordBatch) -> pa.RecordBatch:
+            runs = []
+            for n, hits in zip(b["n_words"].to_pylist(), b["hits"].to_pylist()):
+                hit = np.zeros(n, bool)
+                for h in hits:
+                    hit[h["start"]:h["end"]] = True
+                runs.append([{"start": a, "end": z} for a, z in _runs(hit)])
+            return pa.RecordBatch.from_arrays([b[id_col], b["n_words"], pa.array(runs, _RUNS), b["items"]],
+                                              [id_col, "n_words", "hits", "items"])
+
+        return map_batches(found, lambda: joined, found.schema)
 
 
 def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_id",
@@ -156,18 +229,15 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, *, id_col: str = "doc_
     Returns the id column, ``n_words``, ``hits`` (runs of words inside occurring windows, as
     first and past-last word number) and ``items`` (the tests that own these windows, as sorted
     strings), one row for each row of ``docs``.  Null and empty texts have no words.  Tests with a
-    null id count for ``hits`` only.  Every test is searched in every document: tests of over
-    ``max_chars`` characters in all are searched in several blocks, one pass each.  Empty tables of
-    tests find nothing.
+    null id count for ``hits`` only.  Every test is searched in every document, in one pass: with tests of over
+    ``max_chars`` characters in all, by a join, with the same result.  Empty tables of tests find nothing.
     """
     docs = docs.select(id_col, F.col(text_col).cast("string").alias("text"))
-    blocks = _blocks(tests, item_col, item_text_col, max_chars)
-    if len(blocks) == 1:
-        return _search(docs, blocks[0], window)
-    # Stored, so that every pass sees the same row numbers.
-    rows = saved(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"))
-                             .alias("key"), "text"), "texts")
-    return _search_all(rows, blocks, window) \
+    tests, few = _as_text(tests, item_col, item_text_col, max_chars)
+    if few:
+        return _search(docs, tests, window)
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")).alias("key"), "text")
+    return JoinedWindows(tests, window).search(rows) \
         .select(F.col("key.id").alias(id_col), "n_words", "hits", "items")
 
 
@@ -179,13 +249,13 @@ def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "
     From each text goes everything between the first and last word of a run of hit words, again
     until no window occurs.  Documents of which more than ``max_share`` of the words were hit are
     dropped.  All other rows stay, with all their columns; texts without hits stay as they are.
-    Tests of over ``max_chars`` characters are searched in blocks, with the same result.
+    Tests of over ``max_chars`` characters are searched by a join, with the same result.
     """
-    blocks = _blocks(tests, item_col, item_text_col, max_chars)
-    if len(blocks) > 1:
-        return _remove_in_blocks(docs, blocks, text_col, window, max_share)
+    tests, few = _as_text(tests, item_col, item_text_col, max_chars)
+    if not few:
+        return _remove_by_join(docs, JoinedWindows(tests, window), text_col, max_share)
     columns, at = docs.columns, docs.columns.index(text_col)
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in blocks[0].collect()])
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in tests.collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = TestWindows(shared.value, window)
@@ -212,11 +282,10 @@ def remove_test_passages(docs: DataFrame, tests: DataFrame, *, text_col: str = "
     return map_arrow(docs, run, docs.schema)
 
 
-def _remove_in_blocks(docs: DataFrame, blocks: list[DataFrame], text_col: str, window: int,
-                      max_share: float) -> DataFrame:
-    """``remove_test_passages`` for several blocks: a text is cut only when all have been searched.
+def _remove_by_join(docs: DataFrame, windows: JoinedWindows, text_col: str, max_share: float) -> DataFrame:
+    """``remove_test_passages`` for very many tests.
 
-    Texts that were cut are searched again, by all blocks, until no window occurs.
+    Texts that were cut are searched again until no window occurs.
     """
     rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "texts")
     left = rows.select("__row", F.col(text_col).cast("string").alias("text"),
@@ -231,7 +300,7 @@ def _remove_in_blocks(docs: DataFrame, blocks: list[DataFrame], text_col: str, w
 
     edits = left.limit(0)
     while True:
-        found = _search_all(left.select("__row", "text"), blocks, window).where("size(hits) > 0")
+        found = windows.search(left.select("__row", "text")).where("size(hits) > 0")
         n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["end"] - h["start"])
         hit = left.join(found, "__row").select("__row", "text", (F.col("lost") + n_hit).alias("lost"),
                                                F.coalesce("words", "n_words").alias("words"), "hits")

@@ -1,8 +1,11 @@
 """Loyalty, buyer and booking reports on small line-ups with known answers."""
 
+import re
+
 from stagehand.operators.customers import (
     customer_directory, every_year_customers, headliner_loyalty_by_year, repeat_customers,
 )
+from stagehand.operators import finance
 from stagehand.operators.finance import feasible_bookings
 from tests.builders import rows, sets_of_gig, tables, ts
 
@@ -46,3 +49,27 @@ def test_bookings_with_one_extreme_and_one_common_fee(spark):
     want.sort(key=lambda r: (r[1], -r[4], r[3], r[0], r[2]))
     assert rows(feasible_bookings(t)) == want
     assert rows(feasible_bookings(t, fee_ranges=2, parts=1)) == want
+
+
+def _many_bookings(spark):
+    """Venues and acts with repeated names, and every pair with its tickets at 7 each, in the reports' order."""
+    acts = [(i, f"act {i * 7 % 11}", None, i * 13 % 90) for i in range(60)]
+    venues = [(i, f"venue {i % 3}", i * 29 % 50, i % 12) for i in range(20)]
+    t = tables(spark, act=acts, venue=venues, gig=[(1, 1, "T", ts("2024-06-01 19:00"), "G")],
+               ticket=[(1, 1, "Ann", None, "A", 7)])
+    pairs = [(v, vn, a, an, -(-(fee + hire) // 7), seats) for v, vn, hire, seats in venues for a, an, _, fee in acts]
+    return t, sorted(pairs, key=lambda r: (r[1], -r[4], r[3], r[0], r[2]))
+
+
+def _shuffled_pairs(df) -> list[str]:
+    """The shuffles in the plan that deal out rows by both venue and act."""
+    return [x for x in re.findall(r"Exchange \w+\(.*", df._jdf.queryExecution().executedPlan().toString())
+            if "actid" in x and "venueid" in x]
+
+
+def test_all_bookings_are_ordered_without_a_shuffle_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(finance, "PAIRS_PER_TASK", 100)
+    t, pairs = _many_bookings(spark)
+    found = finance.booking_break_even(t)
+    assert not _shuffled_pairs(found) and found.rdd.getNumPartitions() > 3
+    assert rows(found) == [p[:5] for p in pairs]

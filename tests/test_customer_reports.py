@@ -73,3 +73,10 @@ def test_all_bookings_are_ordered_without_a_shuffle_of_pairs(spark, monkeypatch)
     found = finance.booking_break_even(t)
     assert not _shuffled_pairs(found) and found.rdd.getNumPartitions() > 3
     assert rows(found) == [p[:5] for p in pairs]
+
+
+def test_feasible_bookings_are_ordered_without_a_shuffle_of_pairs(spark):
+    t, pairs = _many_bookings(spark)
+    found = feasible_bookings(t, fee_ranges=5, parts=3)
+    assert not _shuffled_pairs(found)
+    assert rows(found) == [p[:5] for p in pairs if p[4] <= p[5]]

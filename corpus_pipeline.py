@@ -2,7 +2,7 @@
 
 Languages are told and texts in none are dropped; repeated blocks of lines go; one document of
 each group of near-duplicates stays; benchmark passages are cut out; what is left is packed into
-training sequences.
+training sequences of one language each.
 """
 
 from __future__ import annotations
@@ -55,8 +55,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    """Where each piece of each document lies in sequences of 2048 tokens, each in one language."""
+    return packing.pack_documents(docs, packing.default_tokenizer(), group_col="lang")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

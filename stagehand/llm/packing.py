@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -103,10 +104,13 @@ class WordTokenizer:
 
 
 class Packer:
-    """Packs the pieces of one task block by block and keeps what is left over for the next."""
+    """Packs pieces block by block and keeps what is left over for the next.
 
-    def __init__(self, capacity: int, width: int, first_sequence: int):
-        self.capacity, self.width, self.next = capacity, width, first_sequence
+    New sequences take their ids from ``numbers``, which a task's packers share.
+    """
+
+    def __init__(self, capacity: int, width: int, numbers: Iterator[int]):
+        self.capacity, self.width, self.numbers = capacity, width, numbers
         self.waiting: list[tuple] = []  # (length, document, start, ids, tokens of the document)
         self.tokens = 0
 
@@ -117,8 +121,7 @@ class Packer:
         """Full sequences come straight from a long document; the rest of it waits."""
         total, full = len(ids) // 4, 4 * self.capacity
         for a in range(0, len(ids) - full + 1, full):
-            yield self._row(document, a // 4, ids[a:a + full], total, self.next, 0)
-            self.next += 1
+            yield self._row(document, a // 4, ids[a:a + full], total, next(self.numbers), 0)
         if rest := len(ids) % full:
             self.waiting.append((rest // 4, document, (len(ids) - rest) // 4, ids[-rest:], total))
             self.tokens += rest // 4
@@ -128,7 +131,7 @@ class Packer:
         n = -(-self.tokens // self.capacity) if last else self.tokens // self.capacity
         if not n:
             return
-        room, cost = np.full(n, self.capacity), np.zeros(n)
+        room, cost, sequences = np.full(n, self.capacity), np.zeros(n), [*islice(self.numbers, n)]
         pieces, self.waiting = sorted(self.waiting, key=lambda p: -p[0]), []
         for length, document, start, ids, total in pieces:
             while length:
@@ -140,18 +143,17 @@ class Packer:
                 if not size:  # every sequence is full
                     self.waiting.append((length, document, start, ids, total))
                     break
-                yield self._row(document, start, ids[:4 * size], total, self.next + i,
+                yield self._row(document, start, ids[:4 * size], total, sequences[i],
                                 self.capacity - int(room[i]))
                 room[i] -= size
                 cost[i] += size + size * size / (6 * self.width)
                 length, start, ids = length - size, start + size, ids[4 * size:]
-        self.next += n
         self.tokens = sum(p[0] for p in self.waiting)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
                    text_col: str = "text", capacity: int = 2048, end_id: int = 1,
-                   width: int = 1024, block: int = 1 << 20) -> DataFrame:
+                   width: int = 1024, block: int = 1 << 20, group_col: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences.
 
     ``tokenizer`` is the path of a vocabulary file that drops white space.  A document is its
@@ -160,42 +162,56 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, id_col: str = "doc_id",
     free.  Tasks pack on their own, ``block`` tokens at a time, so memory doesn't grow with the table; sequence ids
     start at a task's number times 2^40.  Repeated rows are packed as often as they occur.
     An empty table gives no rows.  Returns the id column and ``PIECES``.
+
+    With ``group_col``, such as the language, a sequence only holds documents that are equal in it (null equals null).
+    That column comes last in the result, and a task leaves less than one sequence's room free for each group.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    docs = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    groups = [group_col] if group_col else []
+    docs = docs.select(F.col(id_col), F.col(text_col).cast("string"), *(F.col(g).cast("string") for g in groups))
     kind = docs.schema[0].dataType
-    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *groups]
     end = int(end_id).to_bytes(4, "little")
     memory = f"words of {tokenizer}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = kept(memory, lambda: WordTokenizer(definition.value))
-        packer = Packer(capacity, width, TaskContext.get().partitionId() << 40)
+        numbers = count(TaskContext.get().partitionId() << 40)
+        packers: dict[str | None, Packer] = {}
         id_type = None
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*rows))
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                names)
+                [pa.array(columns[0], id_type), *(pa.array(c, pa.int64()) for c in columns[1:7]),
+                 *(pa.array(c, pa.string()) for c in columns[7:])], names)
+
+        def in_group(group: str | None, pieces: Iterator[tuple]) -> Iterator[tuple]:
+            return (p + (group,) for p in pieces) if groups else pieces
+
+        def packed(last: bool = False) -> list[tuple]:
+            return [row for group, packer in packers.items() for row in in_group(group, packer.pack(last))]
 
         for b in batches:
             id_type = b.schema.types[0]
             for at in range(0, b.num_rows, 256):
                 part = b.slice(at, 256)
                 rows = []
-                for document, ids in zip(part.column(0).to_pylist(),
-                                         words.encode(part.column(1).to_pylist())):
-                    rows += packer.add(document, ids + end)
-                if packer.tokens >= block:
-                    rows += packer.pack()
+                of = part.column(2).to_pylist() if groups else [None] * part.num_rows
+                for document, group, ids in zip(part.column(0).to_pylist(), of, words.encode(part.column(1).to_pylist())):
+                    if group not in packers:
+                        packers[group] = Packer(capacity, width, numbers)
+                    rows += in_group(group, packers[group].add(document, ids + end))
+                if sum(p.tokens for p in packers.values()) >= block + capacity * (len(packers) - 1):
+                    rows += packed()
                 if rows:
                     yield batch(rows)
-        if rows := list(packer.pack(last=True)):
+        if rows := packed(last=True):
             yield batch(rows)
 
-    return map_arrow(docs, run, f"`{id_col}` {kind.simpleString()}, {PIECES}", keeps=memory)
+    schema = ", ".join([f"`{id_col}` {kind.simpleString()}", PIECES, *(f"`{g}` string" for g in groups)])
+    return map_arrow(docs, run, schema, keeps=memory)
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

@@ -22,6 +22,9 @@ GENRES = ("rock", "pop", "jazz", "folk", "Music")
 FIRST_DAY = "2019-01-01"
 DAYS = 8 * 365
 ADULT_PRICE = 40
+#: Tickets that one task makes, and seats of a gig that are dealt to tasks together.
+TICKETS_PER_TASK = 1_000_000
+SEATS = 4096
 
 
 def _h(seed: int, purpose: str, modulus: Column | int, *cols: Column) -> Column:
@@ -109,10 +112,14 @@ def generate_dataset(spark: SparkSession, n_gigs: int, seed: int = 0,
     most = F.greatest(F.lit(0), F.col("capacity"))
     j = F.col("j")
     who = _h(seed, "customer", customers, g, j)
-    tickets = (gigs.select("gigid", "gigstatus",
-                           F.explode(F.sequence(F.lit(0).cast("long"), _h(seed, "sold", most + 1, g)))
-                           .alias("j"))
-               .where(j > 0)
+    # A few gigs make very many tickets, so ranges of seats are dealt out before their tickets are made.
+    sold = gigs.select("gigid", "gigstatus", _h(seed, "sold", most + 1, g).alias("sold"))
+    tasks = (sold.agg(F.sum("sold")).first()[0] or 0) // TICKETS_PER_TASK + 1
+    seats = (sold.where("sold > 0")
+             .select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("sold"), F.lit(SEATS).cast("long"))).alias("first"))
+             .repartition(tasks, "gigid", "first"))
+    tickets = (seats.select("gigid", "gigstatus", F.explode(F.sequence(
+        "first", F.least(F.col("first") + SEATS - 1, F.col("sold")))).alias("j"))
                .select(F.shiftleft(g, 32).bitwiseOR(j).alias("ticketid"), "gigid",
                        F.concat(F.lit("Customer "), who.cast("string")).alias("customername"),
                        F.concat(F.lit("customer"), who.cast("string"), F.lit("@example.com"))

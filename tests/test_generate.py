@@ -3,6 +3,7 @@ sets follow the generator's timing, and no gig sells more than its venue holds."
 
 from pyspark.sql import functions as F
 
+from stagehand.sources import generate
 from stagehand.functions import set_end
 from stagehand.operators.audits import audit_foreign_keys, audit_primary_keys
 from stagehand.sources.generate import generate_dataset
@@ -35,3 +36,12 @@ def test_generated_with_given_pools(spark):
     t = generate_dataset(spark, 50, seed=2, acts=acts, venues=venues, n_acts=3, n_venues=2)
     assert t.act_gig.select("actid").distinct().join(acts, "actid", "left_anti").count() == 0
     assert t.gig.select("venueid").distinct().join(venues, "venueid", "left_anti").count() == 0
+
+
+def test_more_tickets_make_more_tasks_and_the_same_rows(spark, monkeypatch):
+    usual = generate.generate_dataset(spark, 40, seed=3).ticket
+    monkeypatch.setattr(generate, "TICKETS_PER_TASK", 500)
+    monkeypatch.setattr(generate, "SEATS", 7)
+    dealt = generate.generate_dataset(spark, 40, seed=3).ticket
+    assert dealt.rdd.getNumPartitions() == usual.count() // 500 + 1 > 3
+    assert sorted(dealt.collect()) == sorted(usual.collect())

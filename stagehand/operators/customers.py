@@ -12,6 +12,8 @@ from stagehand.model import RULES, Tables
 from stagehand.operators.lineups import headline_acts
 
 NONE_LABEL = "[None]"
+#: Tickets that one task brings into their buyers' compared form.
+TICKETS_PER_TASK = 500_000
 
 
 def _headlined_gigs(t: Tables) -> DataFrame:
@@ -108,9 +110,12 @@ def customer_directory(t: Tables) -> DataFrame:
     """One row per ticket buyer, however name and email were spelled, with what they bought.
 
     Tickets are first summed per stored spelling and gig, so a text is brought into its
-    compared form once for each of those and not for each ticket.
+    compared form once for each of those and not for each ticket.  The number of tasks follows
+    the number of tickets, so that a task's memory does not.
     """
-    bought = t.ticket.groupBy("customername", "customeremail", "gigid").agg(
+    bought_by = ["customername", "customeremail", "gigid"]
+    tasks = t.ticket.count() // TICKETS_PER_TASK + 1
+    bought = t.ticket.select(*bought_by, "cost").repartition(tasks, *bought_by).groupBy(*bought_by).agg(
         F.count(F.lit(1)).alias("n"), F.sum("cost").alias("paid"))
     return (bought.withColumn("name_key", _compared("customername"))
             .withColumn("email_key", _compared("customeremail"))

@@ -5,7 +5,7 @@ import re
 from stagehand.operators.customers import (
     customer_directory, every_year_customers, headliner_loyalty_by_year, repeat_customers,
 )
-from stagehand.operators import finance
+from stagehand.operators import customers, finance
 from stagehand.operators.finance import feasible_bookings
 from tests.builders import rows, sets_of_gig, tables, ts
 
@@ -38,6 +38,16 @@ def test_buyers_by_any_spelling(spark):
                    ("zo\u00eb li", "z@x", 2, 3, 2, 12)]
 
 
+def test_more_tickets_make_more_tasks_for_the_buyers(spark, monkeypatch):
+    monkeypatch.setattr(customers, "TICKETS_PER_TASK", 10)
+    t = tables(spark, ticket=[(i, i % 5, f"Buyer {i % 4}" + " " * (i % 2), None, "A", 1) for i in range(60)])
+    found = customer_directory(t)
+    assert re.search(r"hashpartitioning\(customername.*, 7\), REPARTITION_BY_NUM",
+                     found._jdf.queryExecution().executedPlan().toString())
+    assert rows(found.select("name_key", "spellings", "tickets", "gigs", "amount_paid"), "name_key") == [
+        (f"buyer {i}", 1, 15, 5, 15) for i in range(4)]
+
+
 def test_bookings_with_one_extreme_and_one_common_fee(spark):
     acts = [(i, f"act {i}", None, 500) for i in range(30)]
     acts += [(30 + i, f"act {30 + i}", None, 10 * i) for i in range(20)] + [(99, "star", None, 10**9)]

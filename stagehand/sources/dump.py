@@ -13,8 +13,8 @@ exactly ``\\.`` ends the block.  Blocks may come in any order and spread over
 any number of files; several blocks may fill one table.
 
 Files are read line by line, in as many splits as their size asks for, so a block may be far larger
-than what one task holds.  Each split finds its own headers and block ends, and the header that is
-open at its end is carried to the splits after it.  Nothing is checked against the rules while loading.
+than what one task holds.  Each run of lines in a split finds its own headers and block ends, and the header that is
+open at its end is carried to the runs after it.  Nothing is checked against the rules while loading.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from stagehand.sources.tables import load_tables, table_counts, write_tables
 
 #: The line that ends a block.
 BLOCK_END = "\\."
+#: Lines of a split that are looked at together.
+RUN = 1 << 16
 _HEADER = r"^COPY\s+(?:\"?\w+\"?\.)?\"?(\w+)\"?\s*\(([^)]*)\)\s*FROM\s+stdin;?\s*$"
 
 
@@ -46,17 +48,17 @@ def _unescape(field: Column) -> Column:
     return F.when(field == F.lit("\\N"), F.lit(None)).otherwise(F.array_join(plain, "\\"))
 
 
-def _open_headers(splits: DataFrame) -> DataFrame:
-    """(file, start, open): the header of the block that a split begins in, or NULL.
+def _open_headers(runs: DataFrame) -> DataFrame:
+    """(file, start, run, open): the header of the block that a run of lines begins in, or NULL.
 
-    ``splits`` has, for each split of a file, whether it ``ended`` a block and ``header``: the first one
+    ``runs`` has, for each run in a split of a file, whether it ``ended`` a block and ``header``: the first one
     after its last block end.
     """
-    order = Window.partitionBy("file").orderBy("start")
-    since_end = Window.partitionBy("file", "ends").orderBy("start")
-    after = (splits.withColumn("ends", F.count_if("ended").over(order))
+    order = Window.partitionBy("file").orderBy("start", "run")
+    since_end = Window.partitionBy("file", "ends").orderBy("start", "run")
+    after = (runs.withColumn("ends", F.count_if("ended").over(order))
              .withColumn("after", F.first("header", ignorenulls=True).over(since_end)))
-    return after.select("file", "start", F.lag("after").over(order).alias("open"))
+    return after.select("file", "start", "run", F.lag("after").over(order).alias("open"))
 
 
 def dump_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -68,21 +70,22 @@ def dump_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"))
+        F.monotonically_increasing_id().alias("line")).withColumn("run", F.call_function("div", F.col("line"), F.lit(RUN)))
     header = F.when(F.col("value").rlike(_HEADER), F.col("value"))
     ended = F.rtrim("value") == BLOCK_END
 
-    # Whether each split ends a block, and the first header after its last block end.
+    # Whether each run ends a block, and the first header after its last block end.
     marks = F.array_sort(F.collect_list(F.when(header.isNotNull() | ended, F.struct("line", header.alias("header")))))
-    splits = lines.groupBy("file", "start").agg(marks.alias("marks")).select(
-        "file", "start", F.exists("marks", lambda m: m["header"].isNull()).alias("ended"),
+    runs = lines.groupBy("file", "start", "run").agg(marks.alias("marks")).select(
+        "file", "start", "run", F.exists("marks", lambda m: m["header"].isNull()).alias("ended"),
         F.aggregate("marks", F.lit(None).cast("string"),
                     lambda held, m: F.when(m["header"].isNotNull(), F.coalesce(held, m["header"]))).alias("header"))
 
-    order = Window.partitionBy("file", "start").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    in_block = Window.partitionBy("file", "start", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("file", "start", "run").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = (Window.partitionBy("file", "start", "run", "block").orderBy("line")
+                .rowsBetween(Window.unboundedPreceding, -1))
     carried = F.when(F.col("block") == 0, F.col("open"))
-    data = (lines.join(_open_headers(splits), ["file", "start"])
+    data = (lines.join(_open_headers(runs), ["file", "start", "run"])
             .withColumn("block", F.coalesce(F.count_if(ended).over(order), F.lit(0)))
             .withColumn("header", F.coalesce(carried, F.first(header, ignorenulls=True).over(in_block)))
             .where(F.col("header").isNotNull() & ~ended & (F.col("value") != "")))

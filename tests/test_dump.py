@@ -3,6 +3,7 @@
 import tempfile
 from pathlib import Path
 
+from stagehand.sources import dump
 from stagehand.model import BASE_SCHEMAS
 from stagehand.plans.maintenance import loadable_tables, publishable_lines
 from stagehand.sources.dump import dump_header, dump_line, dump_rows, read_copy_dump, write_copy_dump
@@ -111,3 +112,15 @@ def test_published_dump_loads_to_the_kept_rows(spark):
                 opened.append(order.index(state))
         assert state is None  # every block is closed in its file
     assert opened == sorted(opened) and len(opened) > 20
+
+
+def test_headers_are_carried_over_runs_of_lines(spark, tmp_path, monkeypatch):
+    """A task looks at few lines together, however large its part of a file is."""
+    monkeypatch.setattr(dump, "RUN", 3)
+    lines = [dump_header("venue", ["venueid", "venuename", "hirecost", "capacity"]), *(f"{i}\tv\t1\t2" for i in range(10)), "\\.",
+             "outside", "a block", dump_header("act", ["actname", "actid"]), *(f"a\t{i}" for i in range(5)), "\\.", "outside"]
+    (tmp_path / "all.txt").write_text("\n".join(lines) + "\n")
+    found = dump_rows(spark, str(tmp_path))
+    assert ", run#" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.table_name, len(r.columns), int(r.fields[r.columns.index(f"{r.table_name}id")])) for r in found.collect()) \
+        == [("act", 2, i) for i in range(5)] + [("venue", 4, i) for i in range(10)]

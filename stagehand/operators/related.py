@@ -1,25 +1,28 @@
 """Which headliners share the most customers.
 
-Most customers follow a few headliner names, so their pairs of names can be listed and counted.  A
-customer of very many names, such as a reseller, would make a quadratic number of pairs.  Names keep
-a bitmap of these customers instead; names with the same bitmap are compared as one.
+Most customers follow a small part of the headliner names, so their pairs of names can be listed and counted.
+A customer of very many names, such as a reseller, would make a quadratic number of pairs.  The names of these
+customers are compared in blocks instead: the product of two tables of zeros and ones (name by customer) counts
+the customers that any two names share.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagehand.functions import ordinal
 from stagehand.model import Tables
 from stagehand.operators.lineups import headline_acts
-from stagehand.session import ensure_checkpointing
+from stagehand.session import stored
 
-#: Groups of names with equal bitmaps that one task compares with another group at a time.
-BLOCK = 1024
-
-
-def _shared_bits(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda n, x: n + x)
+#: Names that one task compares with another block of names at a time.
+BLOCK = 2048
+#: Customers in one product of two blocks; their numbers fit a smallint.
+CUSTOMERS = 4096
 
 
 def _best(df: DataFrame, keys: list[str], order: list[Column], top: int, name: str = "rank") -> DataFrame:
@@ -27,74 +30,112 @@ def _best(df: DataFrame, keys: list[str], order: list[Column], top: int, name: s
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(name) <= top)
 
 
+def _numbered(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the place of each row, from 0, by the integers of ``column``."""
+    return ordinal(df, column, (), name).withColumn(name, F.col(name) - 1)
+
+
 def _listed_pairs(fans: DataFrame) -> DataFrame:
-    """(actname, other, shared) of all pairs of names that customers have in common, both ways."""
-    def with_later(names: Column) -> Column:
-        return F.flatten(F.transform(names, lambda a, i: F.transform(
-            F.slice(names, i + 2, F.size(names)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-
-    pairs = (fans.groupBy("customername").agg(F.array_sort(F.collect_list("actname")).alias("names"))
-             .select(F.explode(with_later(F.col("names"))).alias("p"))
-             .groupBy("p").agg(F.count(F.lit(1)).alias("shared")))
-    both = F.explode(F.array(F.struct(F.col("p.a").alias("actname"), F.col("p.b").alias("other")),
-                             F.struct(F.col("p.b").alias("actname"), F.col("p.a").alias("other"))))
-    return pairs.select(both.alias("p"), "shared").select("p.*", "shared")
-
-
-def _bitmaps(fans: DataFrame, customers: DataFrame, words: int) -> DataFrame:
-    """(actname, bits): which of ``customers`` (customername, number) each name has, 64 to a word."""
-    word, bit = F.call_function("div", F.col("number"), F.lit(64)), (F.col("number") % 64).cast("int")
-    each = (fans.join(customers, "customername").groupBy("actname", word.cast("int").alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")))
-    held = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
-    return each.groupBy("actname").agg(held.alias("held")).select("actname", F.transform(
-        F.sequence(F.lit(0), F.lit(words - 1)), lambda w: F.coalesce(F.col("held")[w], F.lit(0).cast("long"))).alias("bits"))
-
-
-def _nearest_by_bitmap(bitmaps: DataFrame, top: int) -> DataFrame:
-    """(actname, other): for each name the ``top`` names, itself included, that share most by bitmap."""
-    firsts = (_best(bitmaps, ["bits"], [F.col("actname")], top)
-              .groupBy("bits").agg(F.collect_list("actname").alias("names"))).checkpoint()
-    blocks = firsts.count() // BLOCK + 1
-    block = F.pmod(F.xxhash64("bits"), F.lit(blocks))
-    groups = firsts.groupBy(block.alias("block")).agg(F.collect_list(F.struct("bits", "names")).alias("groups"))
-
-    def ranked(g: Column) -> Column:
-        shared = _shared_bits(F.col("bits"), g["bits"])
-        return F.transform(F.when(shared > 0, g["names"]).otherwise(F.array().cast("array<string>")),
-                           lambda n: F.struct((-shared).alias("order"), n.alias("other")))
-
-    near = (firsts.select("bits", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
-            .join(groups, "block")
-            .select("bits", F.explode(F.slice(F.array_sort(F.flatten(F.transform("groups", ranked))), 1, top)).alias("o"))
-            .select("bits", "o.*"))
-    return bitmaps.join(_best(near, ["bits"], [F.col("order"), F.col("other")], top), "bits").select("actname", "other")
-
-
-def related_headliners(t: Tables, top: int = 5, many: int = 200) -> DataFrame:
+    """(a, b, shared): how many customers any two names a < b have in common."""
+    return (fans.groupBy("customername").agg(F.array_sort(F.collect_list("name")).alias("names"))
+            .select("names", F.posexplode("names").alias("i", "a"))
+            .select("a", F.explode(F.slice("names", F.col("i") + 2, F.size("names"))).alias("b"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+
+
+def _nearest(top: int, size: int):
+    """A function that gives, of two blocks of ``size`` names, the ``top`` names of one that share most with each of the other."""
+    def zeros_and_ones(held: pa.Table, block: int) -> np.ndarray:
+        found = np.zeros((size, CUSTOMERS), np.float32)
+        lists = held.filter(pc.equal(held["block"], block)).combine_chunks()
+        if len(lists):
+            customers = lists["customers"].combine_chunks()
+            place = np.repeat(lists["place"].to_numpy() % size, customers.value_lengths().to_numpy())
+            found[place, customers.flatten().to_numpy()] = 1
+        return found
+
+    def best(shared: np.ndarray, block: int, other: int) -> pa.Table:
+        order = np.arange(size) - shared * size  # most customers first, then the earlier name
+        near = np.argpartition(order, min(top, size) - 1, axis=1)[:, :top]
+        counts = np.take_along_axis(shared, near, axis=1)
+        row, at = np.nonzero(counts)
+        return pa.table({"place": block * size + row, "other_place": other * size + near[row, at], "shared": counts[row, at]})
+
+    def nearest(key: tuple, held: pa.Table, listed: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key)
+        shared = np.zeros((size, size), np.int64)
+        shared[listed["place"].to_numpy() % size, listed["other_place"].to_numpy() % size] = listed["shared"].to_numpy()
+        if i == j:
+            shared += shared.T
+        for part in pc.unique(held["part"]):
+            one = held.filter(pc.equal(held["part"], part))
+            x = zeros_and_ones(one, i)
+            shared += (x @ (x if i == j else zeros_and_ones(one, j)).T).astype(np.int64)
+        if i == j:
+            np.fill_diagonal(shared, 0)
+            return best(shared, i, i)
+        return pa.concat_tables([best(shared, i, j), best(shared.T, j, i)])
+
+    return nearest
+
+
+def _compared_in_blocks(fans: DataFrame, listed: DataFrame, top: int) -> DataFrame:
+    """(a, b, shared), both ways: the names that can be among the ``top`` of a name.
+
+    ``fans`` (name, number) has the customers of very many names, and ``listed`` is ``_listed_pairs`` of all others.
+    """
+    size = BLOCK
+    held = stored(_numbered(fans.select("name").distinct(), "name", "place"), "related_names")
+    blocks = -(-held.count() // size)
+
+    def places(name: str, place: str) -> DataFrame:
+        return held.select(F.col("name").alias(name), F.col("place").alias(place))
+
+    block = F.call_function("div", F.col("place"), F.lit(size))
+    lists = (fans.join(places("name", "place"), "name")
+             .groupBy("place", F.call_function("div", F.col("number"), F.lit(CUSTOMERS)).alias("part"))
+             .agg(F.collect_list((F.col("number") % CUSTOMERS).cast("smallint")).alias("customers"))
+             .withColumn("block", block)
+             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+             .select(F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
+                     "block", "place", "part", "customers"))
+    pairs = listed.join(places("a", "place"), "a", "left").join(places("b", "other_place"), "b", "left")
+    in_blocks = F.col("place").isNotNull() & F.col("other_place").isNotNull()
+    both = pairs.where(in_blocks).select(
+        block.alias("i"), F.call_function("div", F.col("other_place"), F.lit(size)).alias("j"), "place", "other_place", "shared")
+    near = (lists.groupBy("i", "j").cogroup(both.groupBy("i", "j"))
+            .applyInArrow(_nearest(top, size), "place long, other_place long, shared long")
+            .join(places("a", "place"), "place").join(places("b", "other_place"), "other_place").select("a", "b", "shared"))
+    return near.unionByName(_both_ways(pairs.where(~in_blocks).select("a", "b", "shared")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
+
+
+def related_headliners(t: Tables, top: int = 5, many: int | None = None) -> DataFrame:
     """(actname, rank, other_actname, shared_customers): the ``top`` other headliner names with whom each
     name shares the most customers, then by name.
 
     A customer is a name as stored who holds a ticket to a gig that the headliner heads.  Customers of more
-    than ``many`` headliner names are compared by bitmaps; the result does not depend on ``many``.  Of the
-    names that a name shares listed customers with, all are candidates.  Of the others, only the ``top``
-    by bitmap can be among its best.
+    than ``many`` headliner names are compared in blocks; the result does not depend on ``many``.  By default it is
+    one in 256 of the names, from where on listing a customer's pairs costs more than a column in the blocks.
     """
-    ensure_checkpointing(t.ticket.sparkSession)
-    fans = (headline_acts(t).select("actname", "gigid").distinct()
-            .join(t.ticket.select("gigid", "customername").where("customername is not null").distinct(), "gigid")
-            .select("actname", "customername").distinct()).checkpoint()
-    # At most one in ``many`` of the rows of ``fans``: few enough to number in one task.
-    resellers = (fans.groupBy("customername").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > many)
-                 .select("customername", (F.row_number().over(Window.orderBy("customername")) - 1).alias("number"))).checkpoint()
-    n = resellers.count()
-    shared = _listed_pairs(fans.join(resellers, "customername", "left_anti"))
-    if n:
-        bitmaps = _bitmaps(fans, resellers, (n - 1) // 64 + 1).checkpoint()
-        candidates = (shared.unionByName(_nearest_by_bitmap(bitmaps, top + 1).withColumn("shared", F.lit(0).cast("long")))
-                      .where("actname != other").groupBy("actname", "other").agg(F.sum("shared").alias("shared")))
-        shared = (candidates.join(bitmaps, "actname", "left")
-                  .join(bitmaps.select(F.col("actname").alias("other"), F.col("bits").alias("other_bits")), "other", "left")
-                  .withColumn("shared", F.col("shared") + F.coalesce(_shared_bits(F.col("bits"), F.col("other_bits")), F.lit(0))))
-    return _best(shared, ["actname"], [F.desc("shared"), F.col("other")], top).select(
-        "actname", "rank", F.col("other").alias("other_actname"), F.col("shared").cast("long").alias("shared_customers"))
+    bought = stored(headline_acts(t).select("actname", "gigid").distinct()
+                    .join(t.ticket.select("gigid", "customername").where("customername is not null").distinct(), "gigid")
+                    .select("actname", "customername").distinct(), "related_fans")
+    # These numbers ascend with the names.
+    names = stored(bought.select("actname").distinct().orderBy("actname")
+                   .select(F.monotonically_increasing_id().alias("name"), "actname"), "related_headliners")
+    many = max(1, names.count() // 256) if many is None else many
+    fans = bought.join(names, "actname").select("name", "customername")
+    resellers = stored(fans.groupBy("customername").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > many)
+                       .select("customername", F.monotonically_increasing_id().alias("id")), "related_resellers")
+    pairs = _listed_pairs(fans.join(resellers, "customername", "left_anti"))
+    shared = _both_ways(pairs) if resellers.isEmpty() else _compared_in_blocks(
+        fans.join(stored(_numbered(resellers, "id", "number"), "related_numbers"), "customername").select("name", "number"),
+        pairs, top)
+    return (_best(shared, ["a"], [F.desc("shared"), F.col("b")], top)
+            .join(names.select(F.col("name").alias("a"), "actname"), "a")
+            .join(names.select(F.col("name").alias("b"), F.col("actname").alias("other_actname")), "b")
+            .select("actname", "rank", "other_actname", F.col("shared").alias("shared_customers")))

@@ -36,3 +36,18 @@ def test_equal_to_brute_force(spark, monkeypatch, many, everywhere):
         for act in {g, 1} if g == 0 else {g} - {5}:
             fans[names[act]].add(c)
     assert rows(related.related_headliners(t, many=many), "actname", "rank") == plain(fans)
+
+
+def test_pairs_are_listed_only_for_customers_of_few_names(spark, monkeypatch):
+    """40 customers of 30 out of 60 headliners each would make 17,400 pairs."""
+    listed = []
+    plainly = related._listed_pairs
+    monkeypatch.setattr(related, "_listed_pairs", lambda fans: listed.append(fans) or plainly(fans))
+    start = ts("2024-05-01 19:00")
+    bought = [(g, f"c{c}") for c in range(40) for g in range(60) if (g + c) % 2]
+    t = tables(spark, act=[(i, f"act {i:02}", None, 1) for i in range(60)], venue=[(1, "v", 1, 10)],
+               gig=[(g, 1, "t", start, "G") for g in range(60)], act_gig=[(g, g, 1, start, 60) for g in range(60)],
+               ticket=[(i, g, c, None, "A", 1) for i, (g, c) in enumerate(bought)])
+    fans = {f"act {g:02}": {c for h, c in bought if h == g} for g in range(60)}
+    assert rows(related.related_headliners(t), "actname", "rank") == plain(fans)
+    assert listed[0].isEmpty()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.model import Tables
+from stagehand.session import stored
 from stagehand.streaming.sales import purchase_stream, sell_tickets_stream
 
 COMPARED = ("gigid", "outcome", "cost", "ticketid")
@@ -31,8 +32,17 @@ def stream_in_slices(t: Tables, requests: DataFrame, work: str, slices: int = 3)
 def outcome_differences(stream: DataFrame, batch: DataFrame) -> DataFrame:
     """(request_id, column_name, stream_value, batch_value) wherever two sales' outcomes differ.
 
-    A request with different numbers of rows gives one difference, named ``rows``.
+    A request with different numbers of rows gives one difference, named ``rows``.  Both sales are first counted row by
+    row, which needs no sorting; only requests whose counts differ are then compared column by column.
     """
+    stream, batch = (df.select("request_id", *COMPARED) for df in (stream, batch))
+    batch = stored(batch, "replay_batch")
+    unequal = stored(
+        stream.withColumn("n", F.lit(1)).unionByName(batch.withColumn("n", F.lit(-1)))
+        .groupBy("request_id", *COMPARED).agg(F.sum("n").alias("n")).where("n != 0")
+        .select("request_id").distinct(), "replay_unequal")
+    stream, batch = (df.join(unequal, "request_id", "left_semi") for df in (stream, batch))
+
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("request_id").agg(F.struct(
             F.count(F.lit(1)).alias("rows"), F.min(F.struct(*COMPARED)).alias("row")).alias(name))

@@ -139,3 +139,11 @@ def test_differences_between_two_sales(spark):
     assert rows(got, "request_id", "column_name") == [
         (3, "outcome", "accepted", "sold_out"), (3, "ticketid", "8", None),
         (4, "rows", "1", "2"), (5, "rows", "0", "1")]
+
+
+def test_requests_with_equal_outcomes_are_not_compared_by_column(spark):
+    sale = spark.createDataFrame([(1, 10, "accepted", 5, 7), (2, None, "unknown_gig", None, None)],
+                                 "request_id bigint, gigid bigint, outcome string, cost bigint, ticketid bigint")
+    got = outcome_differences(sale, sale)
+    assert got.isEmpty()
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2

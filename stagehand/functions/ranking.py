@@ -38,8 +38,22 @@ def ordinal(
     aggregate) are turned into running offsets, joined back, and a ``row_number``
     inside each (group, bucket) adds the local position.  Sparse ids make many
     buckets, so offsets run within spans of ``span`` buckets, and over the spans.
+    A group with at most ``bucket_width`` rows is not bucketed at all.
     """
     groups = list(group_cols)
+    if not groups:
+        return _bucketed_ordinal(df, order_col, groups, name, bucket_width, span)
+    # At most one group for every ``bucket_width`` rows is large, so these are few.
+    large = F.broadcast(df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > bucket_width).select(*groups))
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(order_col))
+    small = df.dropna(subset=groups).join(large, groups, "left_anti").withColumn(name, position)
+    return small.unionByName(_bucketed_ordinal(df.join(large, groups, "left_semi"), order_col, groups, name, bucket_width, span))
+
+
+def _bucketed_ordinal(df: DataFrame, order_col: str, groups: Sequence[str], name: str, bucket_width: int,
+                      span: int) -> DataFrame:
+    """``ordinal`` with every group split into buckets."""
     b = df.withColumn("_bucket", F.call_function("div", F.col(order_col), F.lit(bucket_width)))
     counts = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn("_span", F.call_function("div", F.col("_bucket"), F.lit(span)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stagehand.functions import band_join, is_blank, minutes_between, plus_minutes, set_end
 from stagehand.model import RULES, Rules, Tables
-from stagehand.session import ensure_checkpointing
+from stagehand.session import ensure_checkpointing, stored
 from stagehand.operators.audits import (
     DAY, double_bookings, interval_gaps, overlapping_sets, same_act_breaks, sets_of, travel_gaps,
 )
@@ -364,7 +364,8 @@ def cancel_acts(t: Tables, requests: DataFrame, rules: Rules = RULES) -> ActCanc
     lineups = state.where("changed")
     act_gig = (t.act_gig.join(lineups.select("gigid").distinct(), "gigid", "left_anti")
                .unionByName(lineups.select(*t.act_gig.columns)))
-    gone = cancelled.select("gigid")
+    # Stored, these few gigs are known to be few, and the tickets need no shuffle to meet them.
+    gone = stored(cancelled.select("gigid"), "cancelled-gigs")
     new = apply_gig_cancellations(t.with_(act_gig=act_gig), gone)
     dropped_gigs = asks.where(F.col("outcome") == "act_dropped").select("gigid").distinct()
     lineup_rows = gig_lineup(new.with_(act_gig=new.act_gig.join(dropped_gigs, "gigid", "left_semi")))

@@ -11,7 +11,7 @@ from stagehand.functions import is_bad_text, ordinal
 from stagehand.model import Tables
 from stagehand.operators.capacity import tickets_per_gig
 from stagehand.plans.ids import assign_ids_from, next_id_base
-from stagehand.session import ensure_checkpointing, stored
+from stagehand.session import stored
 
 
 def dedupe_purchase_requests(requests: DataFrame) -> DataFrame:
@@ -19,6 +19,19 @@ def dedupe_purchase_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def _requests_once(requests: DataFrame) -> DataFrame:
+    """``dedupe_purchase_requests`` of a stored table in which few requests were delivered again.
+
+    Picking one of several whole rows sorts them.  Here only ids are counted, and only rows whose id is repeated
+    are sorted.
+    """
+    again = stored(requests.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and request_id is not null")
+                   .select("request_id"), "repeated-requests")
+    once = requests.where("request_id is not null").join(again, "request_id", "left_anti")
+    repeated = requests.join(again, "request_id", "left_semi").unionByName(requests.where("request_id is null"))
+    return once.unionByName(dedupe_purchase_requests(repeated))
+
+
 @dataclass(frozen=True)
 class SaleResult:
     tables: Tables          # ticket holds the old tickets plus the accepted ones
@@ -67,25 +80,24 @@ def judge_purchases(requests: DataFrame, seats: DataFrame, tiers: DataFrame,
     ids start.  The first failing check names the outcome: bad_input,
     unknown_gig, cancelled_gig, unknown_tier, sold_out; else accepted.  Seats go
     to the earliest requests that pass the other checks.  That position is
-    counted per gig with ``ordinal``, which splits a gig's requests into id
+    counted per gig with ``ordinal``, which splits a popular gig's requests into id
     ranges, so one stadium gig drawing a large share of all requests is still
     spread over many tasks.  Returns the request columns plus outcome, cost and
     ticketid.
 
     The judged requests and the seat decisions are each read by several
-    branches (counts per id range, the join back, the two outcome kinds), so
-    both are materialised with ``checkpoint()``: the request table is then
-    scanned and de-duplicated once, not once per branch.  ``seats`` and ``tiers`` should be stored tables: Spark
+    branches (counts per gig and id range, the join back, the two outcome kinds), so
+    both are ``stored``: the request table is then scanned and de-duplicated once, not once per
+    branch, and each branch reads only the columns it needs.  ``seats`` and ``tiers`` should be stored tables: Spark
     can split a very popular gig's requests over tasks only if the other side was not just
     aggregated by gig.
     """
-    ensure_checkpointing(requests.sparkSession)
-    judged = with_early_outcome(requests, seats, tiers).checkpoint()
+    judged = stored(with_early_outcome(requests, seats, tiers), "judged-requests")
     rejected = judged.where(F.col("_early").isNotNull()).withColumn("outcome", F.col("_early"))
     candidates = ordinal(judged.where(F.col("_early").isNull()), "request_id", ["gigid"], "_pos")
-    decided = candidates.withColumn(
+    decided = stored(candidates.withColumn(
         "outcome", F.when(F.col("_pos") <= F.col("seats"), F.lit("accepted"))
-        .otherwise(F.lit("sold_out"))).checkpoint()
+        .otherwise(F.lit("sold_out"))).drop("seats", "_early", "_pos"), "seat-decisions")
     accepted = assign_ids_from(decided.where(F.col("outcome") == "accepted"), id_base, "ticketid")
     cols = ["request_id", "gigid", "customername", "customeremail", "pricetype"]
     sold = accepted.select(*cols, "outcome", F.col("price").alias("cost"), "ticketid")
@@ -107,7 +119,7 @@ def sell_tickets(t: Tables, requests: DataFrame) -> SaleResult:
     ticket ids above max(10000, the largest id in use), ascending in request
     order, and are charged the tier's list price.
     """
-    full = judge_purchases(dedupe_purchase_requests(requests), stored(gig_seats(t), "seats"),
+    full = judge_purchases(_requests_once(requests), stored(gig_seats(t), "seats"),
                            stored(tier_prices(t.gig_ticket), "tiers"), next_id_base(t.ticket, "ticketid"))
     outcomes = full.select(*OUTCOME_COLUMNS)
     new_tickets = full.where(F.col("outcome") == "accepted").select(*TICKET_COLUMNS)

@@ -6,9 +6,10 @@ import re
 import pytest
 
 from stagehand import jobs
+from stagehand.plans.cancellations import cancel_acts
 from stagehand.plans.sales import gig_seats, tier_prices, with_early_outcome
 from stagehand.session import stored
-from tests.builders import tables, ts
+from tests.builders import cancellations, sets_of_gig, tables, ts
 from tests.conftest import data_root
 
 PURE_JOBS = [
@@ -68,3 +69,12 @@ def test_a_very_popular_gig_is_split_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_tickets_are_not_shuffled_to_cancel_a_few_gigs(spark):
+    t = tables(spark, act=[(1, "a", None, 5)], venue=[(1, "v", 1, 10)], gig=[(7, 1, "t", ts("2024-05-01 19:00"), "G")],
+               act_gig=sets_of_gig(7, "2024-05-01 19:00", (1, 0, 60)), ticket=[(1, 7, "c", "e", "A", 5), (2, 8, "c", "e", "A", 5)])
+    ticket = cancel_acts(t, cancellations(spark, [(1, 7, "a")])).tables.ticket
+    plan = _plan(ticket)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.ticketid: r.cost for r in ticket.collect()} == {1: 0, 2: 5}

@@ -26,6 +26,16 @@ def test_ordinal_across_buckets(spark):
     assert got == want
 
 
+def test_ordinal_of_small_and_large_groups(spark):
+    df = spark.createDataFrame([(i * 1000, i % 10 and 1) for i in range(100)] + [(5, 2), (1 << 40, 2)], "id bigint, k bigint")
+    got = {(r.k, r.id): r.pos for r in ordinal(df, "id", ["k"], "pos", bucket_width=20).collect()}
+    want = {}
+    for k in (0, 1, 2):  # 10, 90 and 2 rows
+        ids = sorted(r.id for r in df.collect() if r.k == k)
+        want |= {(k, i): n for n, i in enumerate(ids, 1)}
+    assert got == want
+
+
 def test_ordinal_over_very_sparse_ids(spark):
     ids = [0, 5, 1 << 20, (1 << 20) + 1, 3 << 40, (1 << 62) + 7, (1 << 63) - 1]
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")

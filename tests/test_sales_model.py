@@ -69,3 +69,13 @@ def test_sale_equals_serial_model(spark):
         got = {r.request_id: (r.gigid, r.outcome, r.cost, r.ticketid)
                for r in sell_tickets(t, purchases(spark, reqs)).outcomes.collect()}
         assert got == serial_sale(gigs, venues, tiers, tickets, reqs), seed
+
+
+def test_requests_delivered_again_count_once(spark):
+    """Repeated and missing ids; the requests are made up for the test."""
+    at = ts("2024-05-01 19:00")
+    t = tables(spark, venue=[(1, "v", 1, 9)], gig=[(7, 1, "t", at, "G")], gig_ticket=[(7, "A", 5)])
+    asked = [(i, 7, f"name {i}", "e", "A", at) for i in (1, 2, 3, 2, 3, 3)] + [(None, 7, "", "e", "A", at)] * 2
+    got = sell_tickets(t, purchases(spark, asked)).outcomes.select("request_id", "outcome", "ticketid").collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1, "accepted", 10001), (2, "accepted", 10002), (3, "accepted", 10003), (None, "bad_input", None)]

read_copy_dump: look up each line's block without sorting the lines

Symptom: Loading large dumps spilled to disk, as each task held and sorted its lines three times: by run, by block and by table.
Evidence: With 12 million lines (60 times sf0.1, local[8], 4 GB heap) the event log showed 1427 MB spilled to disk, 1133 MB shuffled, 1208 MB peak execution memory in a task and 805 CPU seconds.
Fix: Lines are stored once with their numbers, only headers and block ends are put in order, and each line looks up its block by number; tables are written with one open file each instead of sorted rows.
Effect: at 1 GB of input CPU 987 -> 795 s, shuffle 1.95 -> 0.86 GB, spill 0.24 -> 0.00 GB, read 3.74 -> 3.34 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 1544 -> 268 MB; at 6 GB of input CPU 4901 -> 3900 s, shuffle 12.54 -> 5.54 GB, spill 0.17 -> 0.00 GB, read 23.75 -> 21.55 GB, longest task 32 -> 47 s, peak JVM execution memory of a task 1476 -> 604 MB; with hot keys, at 1 GB of input CPU 1019 -> 781 s, shuffle 1.95 -> 0.87 GB, spill 0.22 -> 0.00 GB, read 3.72 -> 3.32 GB, longest task 35 -> 23 s, peak JVM execution memory of a task 1544 -> 268 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +62,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(out)
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """One of the session's SQL settings changed for the enclosed steps only."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder of the session."""
     if spark.sparkContext.getCheckpointDir() is None:

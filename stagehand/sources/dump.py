@@ -14,7 +14,8 @@ any number of files; several blocks may fill one table.
 
 Files are read line by line, in as many splits as their size asks for, so a block may be far larger
 than what one task holds.  Each run of lines in a split finds its own headers and block ends, and the header that is
-open at its end is carried to the runs after it.  Nothing is checked against the rules while loading.
+open at its end is carried to the runs after it.  Lines are numbered, and each looks up its block by its number.
+Nothing is checked against the rules while loading.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagehand.model import BASE_SCHEMAS, Tables
-from stagehand.session import new_work_dir
+from stagehand.session import new_work_dir, sql_setting, stored
 from stagehand.sources.tables import load_tables, table_counts, write_tables
 
 #: The line that ends a block.
@@ -61,37 +62,54 @@ def _open_headers(runs: DataFrame) -> DataFrame:
     return after.select("file", "start", "run", F.lag("after").over(order).alias("open"))
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """(run, after, upto, header): the lines of each run that stand in a block, after line ``after`` and up to ``upto``.
+
+    Only headers and block ends are put in order, not the lines between them.  The last line of a run closes
+    what is open there; the next run begins with the header carried to it.
+    """
+    keys = ["file", "start", "run"]
+    marks = F.array_sort(F.collect_list(F.when(F.col("header").isNotNull() | F.col("ended"), F.struct("line", "header"))))
+    runs = stored(lines.groupBy(*keys).agg(
+        F.min("line").alias("first"), F.max("line").alias("last"), marks.alias("marks")), "dump_runs")
+
+    # Whether each run ends a block, and the first header after its last block end.
+    carried = _open_headers(runs.select(
+        *keys, F.exists("marks", lambda m: m["header"].isNull()).alias("ended"),
+        F.aggregate("marks", F.lit(None).cast("string"),
+                    lambda held, m: F.when(m["header"].isNotNull(), F.coalesce(held, m["header"]))).alias("header")))
+
+    last = F.array(F.struct(F.col("last").alias("line"), F.lit(None).cast("string").alias("header")))
+    each = runs.join(carried, keys).select(*keys, "first", "open", F.posexplode(F.concat("marks", last)).alias("place", "mark"))
+    before = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*keys, "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return (each.withColumn("block", F.coalesce(F.count_if(F.col("mark.header").isNull()).over(before), F.lit(0)))
+            .withColumn("after", F.coalesce(F.max("mark.line").over(before), F.col("first") - 1))
+            .withColumn("header", F.coalesce(F.when(F.col("block") == 0, F.col("open")),
+                                             F.first("mark.header", ignorenulls=True).over(in_block)))
+            .where(F.col("header").isNotNull()).select("run", "after", F.col("mark.line").alias("upto"), "header"))
+
+
 def dump_rows(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(table_name, columns, fields): one row per data line of every block, fields unescaped.
 
     ``columns`` is the block header's column list and ``fields`` the line's
     values in that order (NULL for ``\\N``).  Lines outside blocks are left out.  Within a block, a line is
-    data even if it looks like a header.
+    data even if it looks like a header.  The lines are kept with their numbers in a fresh folder, and the few blocks are
+    joined to them by number, so that lines need no sorting.
     """
-    lines = spark.read.option("lineSep", "\n").text(paths).select(
+    line = F.monotonically_increasing_id()
+    lines = stored(spark.read.option("lineSep", "\n").text(paths).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line")).withColumn("run", F.call_function("div", F.col("line"), F.lit(RUN)))
-    header = F.when(F.col("value").rlike(_HEADER), F.col("value"))
-    ended = F.rtrim("value") == BLOCK_END
-
-    # Whether each run ends a block, and the first header after its last block end.
-    marks = F.array_sort(F.collect_list(F.when(header.isNotNull() | ended, F.struct("line", header.alias("header")))))
-    runs = lines.groupBy("file", "start", "run").agg(marks.alias("marks")).select(
-        "file", "start", "run", F.exists("marks", lambda m: m["header"].isNull()).alias("ended"),
-        F.aggregate("marks", F.lit(None).cast("string"),
-                    lambda held, m: F.when(m["header"].isNotNull(), F.coalesce(held, m["header"]))).alias("header"))
-
-    order = Window.partitionBy("file", "start", "run").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    in_block = (Window.partitionBy("file", "start", "run", "block").orderBy("line")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.when(F.col("block") == 0, F.col("open"))
-    data = (lines.join(_open_headers(runs), ["file", "start", "run"])
-            .withColumn("block", F.coalesce(F.count_if(ended).over(order), F.lit(0)))
-            .withColumn("header", F.coalesce(carried, F.first(header, ignorenulls=True).over(in_block)))
-            .where(F.col("header").isNotNull() & ~ended & (F.col("value") != "")))
+        line.alias("line"), F.call_function("div", line, F.lit(RUN)).alias("run"),
+        F.when(F.col("value").rlike(_HEADER), F.col("value")).alias("header"),
+        (F.rtrim("value") == BLOCK_END).alias("ended")), "dump_text")
     columns = F.split(F.trim(F.regexp_extract("header", _HEADER, 2)), r"\s*,\s*")
-    return data.select(F.regexp_extract("header", _HEADER, 1).alias("table_name"), columns.alias("columns"),
-                       F.transform(F.split("value", "\t", -1), _unescape).alias("fields"))
+    blocks = stored(_blocks(lines).select("run", "after", "upto", F.regexp_extract("header", _HEADER, 1).alias("table_name"),
+                                          columns.alias("columns")), "dump_blocks")
+    inside = (F.col("line") > F.col("after")) & (F.col("line") <= F.col("upto"))
+    data = lines.where(~F.col("ended") & (F.col("value") != "")).join(blocks, "run").where(inside)
+    return data.select("table_name", "columns", F.transform(F.split("value", "\t", -1), _unescape).alias("fields"))
 
 
 def read_copy_dump(spark: SparkSession, paths: str | list[str]) -> Tables:
@@ -104,7 +122,9 @@ def read_copy_dump(spark: SparkSession, paths: str | list[str]) -> Tables:
     """
     work = new_work_dir(spark, "dump_lines")
     rows = dump_rows(spark, paths).select("table_name", F.map_from_arrays("columns", "fields").alias("m"))
-    rows.where(F.col("table_name").isin(*BASE_SCHEMAS)).write.partitionBy("table_name").parquet(work)
+    # With a file open for each table, a task need not hold and sort its rows by table.
+    with sql_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(BASE_SCHEMAS) + 1)):
+        rows.where(F.col("table_name").isin(*BASE_SCHEMAS)).write.partitionBy("table_name").parquet(work)
     rows = spark.read.schema("m map<string,string>, table_name string").parquet(work)
     out = {}
     for name, schema in BASE_SCHEMAS.items():

@@ -3,10 +3,14 @@
 import tempfile
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from stagehand.sources import dump
 from stagehand.model import BASE_SCHEMAS
 from stagehand.plans.maintenance import loadable_tables, publishable_lines
 from stagehand.sources.dump import dump_header, dump_line, dump_rows, read_copy_dump, write_copy_dump
+from stagehand.session import sql_setting
 from stagehand.sources.tables import load_tables
 from tests.builders import rows, sets_of_gig, tables, ts
 from tests.conftest import data_root
@@ -124,3 +128,38 @@ def test_headers_are_carried_over_runs_of_lines(spark, tmp_path, monkeypatch):
     assert ", run#" in found._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.table_name, len(r.columns), int(r.fields[r.columns.index(f"{r.table_name}id")])) for r in found.collect()) \
         == [("act", 2, i) for i in range(5)] + [("venue", 4, i) for i in range(10)]
+
+
+def test_lines_find_their_block_without_being_sorted(spark, tmp_path):
+    """Lines stay where they were read; where there are too many blocks to hand out, each line still meets its own."""
+    header = dump_header("act", ["actname", "actid"])
+    # Made-up dump text for the test: an empty block, a blank line, a data line like a header, no end to the last block.
+    (tmp_path / "all.txt").write_text("\n".join(["\\.", "outside", header, "\\.", header, "a\t1", "", header, "\\N\t2", "\\.", "b\t3",
+                                                 header, "c\t4"]))
+    found = dump_rows(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange hashpartitioning", "Sort ", "Window "))
+    want = [("a", "1"), (None, "2"), ("c", "4"), (header,)]
+    assert sorted(map(str, (tuple(r.fields) for r in found.collect()))) == sorted(map(str, want))
+    with sql_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert sorted(dump_rows(spark, str(tmp_path)).collect(), key=str) == sorted(found.collect(), key=str)
+
+
+def test_one_task_reads_the_ends_of_several_files(spark, tmp_path):
+    """Each continues the block of its own file."""
+    for name in ("act", "venue", "gig"):
+        (tmp_path / name).write_text("\n".join([dump_header(name, [f"{name}id"]), *(f"{name}{i:06}" for i in range(1000))]))
+    with sql_setting(spark, "spark.sql.files.openCostInBytes", "0"):
+        parts = spark.read.text(str(tmp_path)).select(F.spark_partition_id().alias("part"), F.substring("value", 1, 3).alias("name"))
+        assert parts.groupBy("part").agg(F.count_distinct("name").alias("n")).where("n > 1").count()
+        found = dump_rows(spark, str(tmp_path)).collect()
+    assert len(found) == 3000 and all(r.fields[0].startswith(r.table_name) for r in found)
+
+
+def test_a_setting_returns_to_its_value(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), sql_setting(spark, name, "7"):
+        assert spark.conf.get(name) == "7"
+        raise ValueError
+    assert spark.conf.get(name) == before

@@ -11,18 +11,27 @@ from stagehand.model import KEYS, Tables
 from stagehand.operators.audits import row_key
 from stagehand.sources.dump import dump_line
 
+#: Rows of a table, old and new, that one task compares.
+ROWS_PER_TASK = 1 << 18
+
 
 def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """(table_name, row_key, change, line) for every key of one base table whose row differs.
 
     ``change`` is 'insert', 'delete' or 'update', and ``line`` the new row as a line of a text dump.  Both sides
     are grouped by key in one shuffle; copies of a row count once, and NULL equals NULL.
+
+    In a table with ids, hardly two rows of a side share a key.  Its rows are therefore sorted once, after the shuffle,
+    in as many tasks as they need, and not before it as well to combine copies.
     """
     def side(df: DataFrame, is_new: bool) -> DataFrame:
         return df.select(*old.columns, F.lit(is_new).alias("_new"))
 
     row = F.struct(*old.columns)
-    pairs = (side(old, False).unionByName(side(new, True)).groupBy(*KEYS[name])
+    both = side(old, False).unionByName(side(new, True))
+    if len(KEYS[name]) == 1:
+        both = both.repartition(both.count() // ROWS_PER_TASK + 1, *KEYS[name])
+    pairs = (both.groupBy(*KEYS[name])
              .agg(F.max(F.when(~F.col("_new"), row)).alias("before"), F.max(F.when(F.col("_new"), row)).alias("after"))
              .where(~F.col("before").eqNullSafe(F.col("after"))))
     change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from stagehand import jobs
 from stagehand.model import BASE_SCHEMAS
 from stagehand.operators.audits import row_key
-from stagehand.plans.changes import changes_between
+from stagehand.plans.changes import changed_rows, changes_between
 from stagehand.session import checkpoint_root
 from stagehand.sources.dump import dump_line
 from stagehand.sources.tables import load_tables
@@ -24,6 +24,18 @@ def test_each_kind_of_change(spark):
     assert changes_between(after, after).count() == 0
 
 
+def test_rows_with_ids_are_sorted_once_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    """Also rows without an id, and ids that several different rows share: the largest row of a side counts."""
+    monkeypatch.setattr("stagehand.plans.changes.ROWS_PER_TASK", 2)
+    before = tables(spark, act=[(1, "a", None, 5), (2, "b", None, 5), (2, "c", None, 5), (None, "x", None, 1)]).act
+    after = tables(spark, act=[(1, "a", None, 5), (2, "b", None, 5), (None, "y", None, 1)]).act
+    found = changed_rows("act", before, after)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and ", 4), REPARTITION_BY_NUM" in plan
+    assert sorted(r.line for r in found.collect()) == ["2\tb\t\\N\t5", "\\N\ty\t\\N\t1"]
+    assert changed_rows("act", before.limit(0), after.limit(0)).count() == 0
+
+
 def test_applied_to_the_stored_tables_they_give_the_published_ones(spark, sf0001):
     changes = jobs.publish_changes(spark, sf0001)
     assert {r.change for r in changes.select("change").distinct().collect()} == {"insert", "delete", "update"}

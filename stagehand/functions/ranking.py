@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stagehand.session import stored
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 # Buckets whose counts are carried forward in one task; ids of 63 bits make at most half as many spans.
 DEFAULT_SPAN = 1 << 24
@@ -43,11 +45,16 @@ def ordinal(
     groups = list(group_cols)
     if not groups:
         return _bucketed_ordinal(df, order_col, groups, name, bucket_width, span)
-    # At most one group for every ``bucket_width`` rows is large, so these are few.
-    large = F.broadcast(df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-                        .where(F.col("_n") > bucket_width).select(*groups))
+    # At most one group for every ``bucket_width`` rows is large, so these are few.  Stored, they are counted once,
+    # and where there are none, the rows are not read again to look for them.
+    large = stored(df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") > bucket_width).select(*groups), "large-groups")
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(order_col))
-    small = df.dropna(subset=groups).join(large, groups, "left_anti").withColumn(name, position)
+    small = df.dropna(subset=groups)
+    if large.isEmpty():
+        return small.withColumn(name, position)
+    large = F.broadcast(large)
+    small = small.join(large, groups, "left_anti").withColumn(name, position)
     return small.unionByName(_bucketed_ordinal(df.join(large, groups, "left_semi"), order_col, groups, name, bucket_width, span))
 
 

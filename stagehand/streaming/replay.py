@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagehand.model import Tables
-from stagehand.session import stored
+from stagehand.session import sql_setting, stored
 from stagehand.streaming.sales import purchase_stream, sell_tickets_stream
 
 COMPARED = ("gigid", "outcome", "cost", "ticketid")
@@ -15,16 +15,19 @@ COMPARED = ("gigid", "outcome", "cost", "ticketid")
 def stream_in_slices(t: Tables, requests: DataFrame, work: str, slices: int = 3) -> str:
     """Sell stored requests as a stream that gets them in ``slices`` deliveries, in id order.
 
-    The stream stops after each delivery and resumes with the next, as one micro-batch.
+    The stream stops after each delivery and resumes with the next, as one micro-batch.  All deliveries are
+    written in one pass over the requests; each run of the stream is shown one more of them.
     Returns the folder holding its state.
     """
     spark = requests.sparkSession
     cuts = requests.agg(F.percentile_approx(
         "request_id", [i / slices for i in range(1, slices)])).first()[0] or []
     place = sum((F.when(F.col("request_id") > c, 1).otherwise(0) for c in cuts), F.lit(0))
+    with sql_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(slices + 1)):
+        requests.withColumn("slice", place).write.partitionBy("slice").parquet(f"{work}/requests")
     for i in range(slices):
-        requests.where(place == i).write.parquet(f"{work}/requests/slice={i}")
-        sell_tickets_stream(t, purchase_stream(spark, f"{work}/requests/*"), f"{work}/state",
+        shown = ",".join(map(str, range(i + 1)))
+        sell_tickets_stream(t, purchase_stream(spark, f"{work}/requests/slice={{{shown}}}"), f"{work}/state",
                             f"{work}/checkpoint").awaitTermination()
     return f"{work}/state"
 

@@ -77,3 +77,14 @@ def test_band_join_finds_each_pair_once(spark):
     want = sorted((a, b) for a, ka, s, w in left for b, kb, p in right
                   if ka == kb and s <= p < s + w)
     assert got == want
+
+
+def test_rows_are_not_searched_for_large_groups_that_do_not_exist(spark):
+    """Rows without a group are left out either way."""
+    df = spark.createDataFrame([(3, 1), (1, 1), (2, None), (5, 2)], "id bigint, k bigint")
+    found = ordinal(df, "id", ["k"], "pos")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Union" not in plan
+    assert {(r.k, r.id): r.pos for r in found.collect()} == {(1, 1): 1, (1, 3): 2, (2, 5): 1}
+    assert {(r.k, r.id): r.pos for r in ordinal(df, "id", ["k"], "pos", bucket_width=1).collect()} \
+        == {(1, 1): 1, (1, 3): 2, (2, 5): 1}

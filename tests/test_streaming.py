@@ -10,6 +10,7 @@ from stagehand.streaming import (
     demand_by_hour_live, demand_by_hour_stream, outcome_differences, purchase_outcome_counts_live, purchase_stream, seats_remaining_live, sell_tickets_stream,
     sold_out_alerts, stream_outcomes,
 )
+from stagehand.streaming.replay import stream_in_slices
 from stagehand.streaming.sales import batches_near
 from tests.builders import purchases, rows, tables, ts
 
@@ -147,3 +148,19 @@ def test_requests_with_equal_outcomes_are_not_compared_by_column(spark):
     got = outcome_differences(sale, sale)
     assert got.isEmpty()
     assert got._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+
+
+def test_requests_are_read_once_to_be_delivered_in_slices(spark):
+    """Each slice is a batch of its own, with higher ids; no requests, or too few for each slice, do no harm."""
+    t = tables(spark, venue=[(1, "v", 1, 4)], gig=[(7, 1, "t", ts("2024-05-01 19:00"), "G")], gig_ticket=[(7, "A", 5)])
+    at, read = ts("2024-04-01 10:00"), spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda name: read.add(1) or name).asNondeterministic()
+    requests = purchases(spark, [(i, 7, "c", "e", "A", at) for i in (5, 1, 9, 2, 8, 3, 8)])
+    work = tempfile.mkdtemp(prefix="slices-test-")
+    state = stream_in_slices(t, requests.withColumn("customername", seen("customername")), f"{work}/all")
+    assert read.value == 7
+    batches = rows(spark.read.parquet(f"{state}/batches").select("batch_id", "min_request_id", "max_request_id"), "batch_id")
+    assert [b for b, _, _ in batches] == [0, 1, 2] and all(a[2] < b[1] for a, b in zip(batches, batches[1:]))
+    for some in (requests, requests.where("request_id = 5"), requests.where("request_id < 0")):
+        state = stream_in_slices(t, some, f"{work}/{some.count()}")
+        assert rows(stream_outcomes(spark, state), "request_id") == rows(sell_tickets(t, some).outcomes, "request_id")
